@@ -54,6 +54,7 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame
     ``groupBy`` and is joined back, so a hot key never sits in one window task.
     """
     best = df.groupBy(*keys).agg(F.max(order_col).alias("_best"))
-    joined = df.join(best, [df[k].eqNullSafe(best[k]) for k in keys])
-    keep = F.col("_best").isNull() | (df[order_col] == F.col("_best"))
-    return joined.where(keep).select(*[df[c] for c in df.columns])
+    best = best.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_best")
+    joined = df.join(best, [df[k].eqNullSafe(best[f"_key{i}"]) for i, k in enumerate(keys)])
+    keep = F.col("_best").isNull() | (F.col(order_col) == F.col("_best"))
+    return joined.where(keep).select(*df.columns)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.operators import dimensions as dims
-from gridlens.operators import explore, facts, reports, staging
+from gridlens.operators import explore, facts, market, quality, reports, staging
+from gridlens.plans import load, nightly
 from gridlens.plans.star import StarBuild, current_as_of
+from gridlens.schemas import FEED_DDL
 from gridlens.sources.feeds import Feeds
 from gridlens.sources.warehouse import Warehouse
 
@@ -330,3 +332,162 @@ def volatility_renewables_correlation(spark: SparkSession, source_dir: str) -> D
 def volatility_renewables_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Straight-line fit of daily volatility in renewable share."""
     return reports.volatility_renewables_regression(volatility_vs_renewables(spark, source_dir))
+
+
+# ------------------------------------------------------------------ market analytics
+
+def _latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.latest_prices(_feeds(spark, source_dir).node_prices)
+
+
+def daily_onpeak_offpeak_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean prices per market day, on-peak and off-peak, from the newest price versions."""
+    f = _feeds(spark, source_dir)
+    return market.daily_onpeak_offpeak_prices(market.latest_prices(f.node_prices), f.market_hours)
+
+
+def dart_spread_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily day-ahead minus real-time spread per node."""
+    f = _feeds(spark, source_dir)
+    return market.dart_spread_daily(market.latest_prices(f.node_prices), f.market_hours)
+
+
+def top_price_nodes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five nodes with the highest mean real-time price per market day."""
+    f = _feeds(spark, source_dir)
+    return market.top_price_nodes_daily(market.latest_prices(f.node_prices), f.market_hours)
+
+
+def negative_price_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Node-hours with negative real-time prices per zone and month."""
+    f = _feeds(spark, source_dir)
+    nodes = dims.replay_scd1(f.market_objects, DEFAULT.price_node_type)
+    return market.negative_price_hours(market.latest_prices(f.node_prices), nodes)
+
+
+def approx_daily_price_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of real-time prices per market day."""
+    f = _feeds(spark, source_dir)
+    return market.approx_daily_price_percentiles(f.node_prices, f.market_hours)
+
+
+def approx_distinct_nodes_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of priced nodes per market day."""
+    f = _feeds(spark, source_dir)
+    return market.approx_distinct_nodes_per_day(f.node_prices, f.market_hours)
+
+
+def zone_hourly_load_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One load value per zone and calendar hour, gaps as NULL."""
+    f = _feeds(spark, source_dir)
+    return market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+
+
+def zone_daily_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily peak, mean and peak hour of load per zone."""
+    f = _feeds(spark, source_dir)
+    clean = market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+    return market.zone_daily_load_profile(clean, f.market_hours)
+
+
+def load_forecast_error_by_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load forecast accuracy per zone and lead time."""
+    f = _feeds(spark, source_dir)
+    clean = market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+    return market.load_forecast_error_by_lead(f.series_forecasts, clean)
+
+
+def forecast_bias_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linear correction of the system zone's wind and solar forecasts."""
+    stg = staging.build_staging(_feeds(spark, source_dir))
+    return market.forecast_bias_fit(facts.latest_vintage(stg.load_forecast), stg.real_wind, stg.real_solar)
+
+
+def net_load_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly system net load, actual and forecast, from staging."""
+    stg = staging.build_staging(_feeds(spark, source_dir))
+    return market.net_load_hourly(stg.times, stg.real_load, stg.real_wind, stg.real_solar,
+                                  facts.latest_vintage(stg.load_forecast))
+
+
+def zone_hourly_generation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly wind and solar output per zone from its resources."""
+    f = _feeds(spark, source_dir)
+    return market.zone_hourly_generation(f.gen_readings, f.market_objects)
+
+
+# ------------------------------------------------------------------ data quality
+
+# Reporting window of the telemetry feeds (hour-ending labels, inclusive).
+TELEMETRY_WINDOW = ("2023-11-01 01:00:00", "2024-05-01 00:00:00")
+
+
+def price_node_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per node, calendar hours with a day-ahead price against the hours expected."""
+    f = _feeds(spark, source_dir)
+    return quality.price_node_coverage(f.node_prices, f.market_hours)
+
+
+def gen_reading_gaps(spark: SparkSession, source_dir: str, window: tuple[str, str] = TELEMETRY_WINDOW) -> DataFrame:
+    """Calendar hours in the window where the system zone reported no wind or solar."""
+    f = _feeds(spark, source_dir)
+    return quality.gen_reading_gaps(f.gen_readings, f.market_hours, *window)
+
+
+def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys and exact repeats in the price feed."""
+    return quality.duplicate_source_rows(_feeds(spark, source_dir).node_prices)
+
+
+def conflicting_object_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Object keys listed with conflicting attributes; written as a validation table."""
+    df = quality.conflicting_object_keys(_feeds(spark, source_dir).market_objects)
+    return _wh(spark).replace(df, "conflicting_object_keys")
+
+
+def object_snapshot_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Objects added, removed or changed between consecutive snapshots."""
+    return quality.object_snapshot_changes(_feeds(spark, source_dir).market_objects)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rows per feed and day."""
+    f = _feeds(spark, source_dir)
+    return quality.late_arrival_report(f.node_prices, f.gen_readings)
+
+
+def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, NULLs and repeats per column of every raw feed; written as source_null_profile."""
+    f = _feeds(spark, source_dir)
+    parts = [quality.null_profile(f.get(name), name) for name in FEED_DDL]
+    profile = parts[0]
+    for p in parts[1:]:
+        profile = profile.unionByName(p)
+    return _wh(spark).replace(profile, "source_null_profile")
+
+
+def quarantine_bad_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine unloadable main-market prices; accepted rows go to staging."""
+    f = _feeds(spark, source_dir)
+    wh = _wh(spark)
+    tagged = quality.quarantine_prices(f.node_prices, f.market_hours, f.market_objects).checkpoint(eager=True)
+    wh.replace(tagged.where(F.col("reason").isNull()).drop("reason", "received_at"), "stg_prices")
+    bad = tagged.where(F.col("reason").isNotNull()).drop("iso")
+    return wh.replace(bad, "quarantined_prices")
+
+
+# ------------------------------------------------------------------ loads and runs
+
+def write_fact_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the fact, store it partitioned by generation type and read it back."""
+    return load.write_fact_partitioned(_star(spark, source_dir).fact(), _wh(spark))
+
+
+def nightly_elt_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild staging, dimensions, fact and the six reports; rows per generation type."""
+    return nightly.nightly_elt_run(spark, source_dir)
+
+
+def ingest_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the time-series feed files with schema checks; rows loaded per feed."""
+    return nightly.ingest_raw_feeds(spark, source_dir)

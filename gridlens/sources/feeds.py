@@ -64,6 +64,19 @@ class Feeds:
         self.validate = validate
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> Feeds:
+        """Feeds given as DataFrames (for example a slice of the rows received so far)."""
+        feeds = cls(spark, "", validate=False)
+        feeds._cache.update(frames)
+        return feeds
+
+    def validate_all(self, names=None) -> None:
+        """Check the stored schema of every feed before anything is written."""
+        for name in names or FEED_DDL:
+            path = feed_path(self.source_dir, name)
+            check_schema(self.spark.read.parquet(path).schema, name, path)
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_feed(self.spark, self.source_dir, name, self.validate)

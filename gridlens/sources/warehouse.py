@@ -48,6 +48,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_id = run_id or new_version()
+        self.pending: list[tuple[str, list[str]]] = []
 
     @classmethod
     def for_session(cls, spark: SparkSession, run_id: str | None = None) -> Warehouse:
@@ -72,9 +73,29 @@ class Warehouse:
 
     def commit(self, name: str, paths: list[str], version: str | None = None) -> None:
         """Make ``paths`` the current contents of ``name``."""
-        row = [(name, version or paths[0].rsplit("/", 1)[-1], paths,
-                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.run_id)]
-        self.spark.createDataFrame(row, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commit_log)
+        self.commit_many([(name, paths)])
+
+    def commit_many(self, tables: list[tuple[str, list[str]]]) -> None:
+        """Publish several tables at once: one append of one file to the commit log."""
+        if not tables:
+            return
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(name, paths[0].rstrip("/").rsplit("/", 1)[-1], paths, now, self.run_id) for name, paths in tables]
+        self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commit_log)
+
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write a new version without publishing it; :meth:`publish` commits all staged tables.
+
+        Returns the written rows, so later steps of the same run can build on them.
+        """
+        path = self.write_version(df, name, partition_by)
+        self.pending.append((name, [path]))
+        return self.spark.read.parquet(path)
+
+    def publish(self) -> None:
+        """Commit every staged table together; readers see all of them or none."""
+        self.commit_many(self.pending)
+        self.pending = []
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's contents with ``df`` and return the stored rows."""
