@@ -18,10 +18,11 @@ from gridlens.plans import load, nightly
 from gridlens.plans.star import StarBuild, current_as_of
 from gridlens.schemas import FEED_DDL
 from gridlens.sources.feeds import Feeds
-from gridlens.sources.warehouse import Warehouse
+from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 
 def _feeds(spark: SparkSession, source_dir: str) -> Feeds:
+    ensure_checkpoint_dir(spark)
     return Feeds(spark, source_dir)
 
 

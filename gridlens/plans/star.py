@@ -19,7 +19,7 @@ from gridlens.operators import dimensions as dims
 from gridlens.operators import facts
 from gridlens.operators.staging import Staging, build_staging
 from gridlens.sources.feeds import Feeds
-from gridlens.sources.warehouse import Warehouse
+from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 
 class StarBuild:
@@ -50,6 +50,7 @@ class StarBuild:
     def _materialise(self, df: DataFrame, name: str) -> DataFrame:
         if self.warehouse is not None:
             return self.warehouse.replace(df, name)
+        ensure_checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
     @cached_property

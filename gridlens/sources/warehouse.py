@@ -13,6 +13,7 @@ the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,19 +24,35 @@ COMMIT_DDL = "table_name string, version string, paths array<string>, committed_
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints of this session."""
+    """The shared folder for tables and checkpoints of this session.
+
+    Taken from ``gridlens.warehouse.dir`` or the cluster's ``spark.checkpoint.dir``.
+    Only a session with a local master and neither setting gets a fresh
+    temporary folder of its own, because there every task runs on this machine.
+    """
     root = spark.conf.get("gridlens.warehouse.dir", None)
     if root:
         return root.rstrip("/")
-    ck = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    ck = sc.getConf().get("spark.checkpoint.dir", None)
     if ck:
         return ck.rstrip("/") + "/gridlens"
-    ck = spark.sparkContext.getCheckpointDir()
+    ck = sc.getCheckpointDir()
     if ck:
         return ck.rstrip("/") + "/gridlens"
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-") + "/checkpoints")
+        return sc.getCheckpointDir().rstrip("/") + "/gridlens"
     raise RuntimeError("set spark.checkpoint.dir (or gridlens.warehouse.dir) to a folder every executor can reach")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: the shared folder holds the checkpoints."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+
+
 def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{now}-{uuid.uuid4().hex[:8]}"
