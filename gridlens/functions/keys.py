@@ -12,24 +12,25 @@ def dense_ids(df: DataFrame, order_by: Sequence[str], start: int | Column = 1, i
               buckets: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without a single-task global sort.
 
-    Rows are spread over hash buckets of their ordering columns.  A tiny table
-    of per-bucket counts (at most ``buckets`` rows) gives each bucket its
+    Rows are spread over hash buckets of their ordering columns.  The row count
+    of each bucket (at most ``buckets`` small numbers) gives each bucket its
     offset, and a ``row_number`` inside each bucket finishes the numbering.
     Ids are dense and deterministic whenever ``order_by`` identifies a row.
     """
     spark = df.sparkSession
     nb = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = [F.col(c) for c in order_by]
-    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(nb)))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(nb)).cast("int"))
+    counts = dict(tagged.groupBy("_bucket").count().collect())
+    offsets, running = [], 0
+    for b in range(nb):
+        offsets.append(running)
+        running += counts.get(b, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
     within = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_first(c) for c in order_by])
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        id_col, (start_col + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint")
-    )
-    return numbered.drop("_bucket", "_offset")
+    numbered = tagged.withColumn(id_col, (start_col + offset + F.row_number().over(within) - 1).cast("bigint"))
+    return numbered.drop("_bucket")
 
 
 def row_ids(df: DataFrame, start: int | Column = 1, stride: int = 1, lane: int = 0,

@@ -35,8 +35,12 @@ def build_dim_datetime(stg_times: DataFrame) -> DataFrame:
     rows = stg_times.select(
         "datetime", "marketday", *date_parts("datetime"), "onpeak", "offpeak", "wepeak", "wdpeak"
     ).distinct()
-    ordered = ["datetime", "marketday", "onpeak", "offpeak", "wepeak", "wdpeak"]
-    return dense_ids(rows, ordered).select(*[c.split()[0] for c in DIM_DDL["dim_datetime"].split(", ")])
+    # The calendar has one row per market hour, so it is bounded by the length of
+    # the time span, not by the data volume: one ordered numbering is cheap.
+    ordered = Window.orderBy(*[F.asc_nulls_first(c) for c in
+                               ["datetime", "marketday", "onpeak", "offpeak", "wepeak", "wdpeak"]])
+    numbered = rows.withColumn("id", F.row_number().over(ordered).cast("bigint"))
+    return numbered.select(*[c.split()[0] for c in DIM_DDL["dim_datetime"].split(", ")])
 
 
 def dim_generation_type(spark: SparkSession, cfg: MarketConfig = DEFAULT) -> DataFrame:

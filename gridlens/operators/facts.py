@@ -59,25 +59,25 @@ def resolve_price_keys(prices: DataFrame, calendar: DataFrame, nodes: DataFrame)
     )
 
 
-def current_zone_versions(load_zone: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """Current versions of the system zone: one row normally, none or more if the dimension says so."""
-    return load_zone.where((F.col("objectid") == cfg.zone_objectid) & F.col("is_current")).select(
-        F.col("objectid").alias("_zone_key"), F.col("id").alias("load_zone_id")
-    )
+def current_zone_ids(load_zone: DataFrame, cfg: MarketConfig = DEFAULT) -> list[int]:
+    """Ids of the system zone's current versions: one normally, none or more if the dimension says so.
+
+    These are the versions of a single key, so the list is tiny whatever the data size.
+    """
+    rows = load_zone.where((F.col("objectid") == cfg.zone_objectid) & F.col("is_current")).select("id").collect()
+    return sorted(r["id"] for r in rows)
 
 
 def attach_current_zone(resolved: DataFrame, load_zone: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Pair each resolved price with each current version of the system zone.
 
-    No current version empties the result and two double it.  This is a key
-    lookup (equi-join on the zone's objectid) against the rows of one key.
+    No current version empties the result and two double it.  The version ids
+    are attached as a literal array and exploded, so the large side is neither
+    shuffled nor joined.
     """
-    zones = current_zone_versions(load_zone, cfg)
-    return (
-        resolved.withColumn("_zone_key", F.lit(cfg.zone_objectid).cast("bigint"))
-        .join(F.broadcast(zones), "_zone_key")
-        .drop("_zone_key")
-    )
+    ids = current_zone_ids(load_zone, cfg)
+    versions = F.array(*[F.lit(i).cast("bigint") for i in ids]) if ids else F.array().cast("array<bigint>")
+    return resolved.withColumn("load_zone_id", F.explode(versions))
 
 
 def latest_vintage(forecasts: DataFrame) -> DataFrame:
@@ -103,6 +103,7 @@ def hour_context(calendar: DataFrame, parts: list[DataFrame]) -> DataFrame:
 
 
 def load_context(calendar: DataFrame, stg: Staging, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Per calendar hour, every combination of load/wind/solar forecast vintages and load rows."""
     return hour_context(calendar, [
         stg.forecast(cfg.load_forecast_series).select("datetime", F.col("value").alias("lf")),
         stg.forecast(cfg.wind_forecast_series).select("datetime", F.col("value").alias("wf")),
@@ -114,12 +115,36 @@ def load_context(calendar: DataFrame, stg: Staging, cfg: MarketConfig = DEFAULT)
 
 
 def generation_context(calendar: DataFrame, forecast: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per calendar hour, every forecast vintage of one series beside the hourly actual."""
     return hour_context(calendar, [
         forecast.select("datetime", F.col("value").alias("fc")),
         actual.select("datetime", F.col("mean_value").alias("act")),
     ])
 
 
+CONTEXT_COLUMNS = ["lf", "wf", "sf", "ld", "w", "s"]
+
+
+def fact_context(calendar: DataFrame, stg: Staging, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """The hour context of all three slices in one table, tagged by ``generation_type_id``.
+
+    Wind rows carry ``wf`` and ``w``, solar rows ``sf`` and ``s``, load rows
+    all six.  Joining prices to this one table builds every slice in a single
+    pass over the prices.
+    """
+    load = load_context(calendar, stg, cfg).withColumn("generation_type_id", F.lit(cfg.load_type_id))
+    wind = generation_context(calendar, stg.forecast(cfg.wind_forecast_series), stg.real_wind).select(
+        "datetime", F.col("fc").alias("wf"), F.col("act").alias("w")
+    ).withColumn("generation_type_id", F.lit(cfg.wind_type_id))
+    solar = generation_context(calendar, stg.forecast(cfg.solar_forecast_series), stg.real_solar).select(
+        "datetime", F.col("fc").alias("sf"), F.col("act").alias("s")
+    ).withColumn("generation_type_id", F.lit(cfg.solar_type_id))
+    out = load.unionByName(wind, allowMissingColumns=True).unionByName(solar, allowMissingColumns=True)
+    return out.withColumn("generation_type_id", F.col("generation_type_id").cast("bigint")).select(
+        "datetime", "generation_type_id", *CONTEXT_COLUMNS
+    )
+
+
 def context_weights(ctx: DataFrame) -> DataFrame:
     """How many combined rows each price row of an hour becomes."""
     return ctx.groupBy("datetime").agg(F.count(F.lit(1)).alias("_w"))
@@ -161,38 +186,44 @@ def monthly_volatility(moments: DataFrame, month_key: str = "month") -> DataFram
     return volatility_by(with_parts, "month")
 
 
-def load_slice_rows(zoned: DataFrame, ctx: DataFrame, month_key: str = "month") -> DataFrame:
-    """Combined rows of the load slice with all eight measures, unrounded.
-
-    ``month_key="year_month"`` keeps the monthly volatility apart per year.
-    """
-    moments = daily_moments(zoned, ctx)
+def volatility_tables(zoned: DataFrame, load_ctx: DataFrame, month_key: str = "month"):
+    """Daily and monthly volatility, each one row per day or month (broadcast back)."""
+    moments = daily_moments(zoned, load_ctx)
     daily = daily_volatility(moments).withColumnRenamed("dalmp_stddev", "daily_sd")
     monthly = monthly_volatility(moments, month_key).withColumnRenamed("dalmp_stddev", "monthly_sd")
-    rows = zoned.join(F.broadcast(ctx), "datetime").join(F.broadcast(daily), "marketday")
-    rows = rows.withColumn("month", F.month("marketday").cast("int"))
+    return daily, monthly
+
+
+def combined_rows(zoned: DataFrame, ctx: DataFrame, daily: DataFrame, monthly: DataFrame,
+                  cfg: MarketConfig = DEFAULT, month_key: str = "month") -> DataFrame:
+    """Every combined row of the slices in ``ctx`` with all measures, unrounded.
+
+    Measures a slice does not carry are NULL; volatilities belong to the load slice.
+    """
+    rows = zoned.join(F.broadcast(ctx), "datetime")
+    rows = rows.join(F.broadcast(daily), "marketday", "left").withColumn("month", F.month("marketday").cast("int"))
     if month_key == "year_month":
-        rows = rows.withColumn("year", F.year("marketday").cast("int"))
-        rows = rows.join(F.broadcast(monthly), ["year", "month"])
+        rows = rows.withColumn("year", F.year("marketday").cast("int")).join(
+            F.broadcast(monthly), ["year", "month"], "left")
     else:
-        rows = rows.join(F.broadcast(monthly), "month")
+        rows = rows.join(F.broadcast(monthly), "month", "left")
+    t = F.col("generation_type_id")
+    is_load, is_wind, is_solar = t == cfg.load_type_id, t == cfg.wind_type_id, t == cfg.solar_type_id
     return rows.select(
         *KEY_COLS,
+        "generation_type_id",
         "dalmp",
         "rtlmp",
-        F.col("daily_sd").alias("daily_dalmp_stddev"),
-        F.col("monthly_sd").alias("monthly_dalmp_stddev"),
-        F.col("lf").alias("load_forecast"),
-        net_load("lf", "wf", "sf").alias("net_load_forecast"),
-        F.col("ld").alias("rt_load"),
-        net_load("ld", "w", "s").alias("net_load_rt"),
-    )
-
-
-def generation_slice_rows(zoned: DataFrame, ctx: DataFrame, forecast_name: str, actual_name: str) -> DataFrame:
-    """Combined rows of the wind or solar slice, unrounded."""
-    return zoned.join(F.broadcast(ctx), "datetime").select(
-        *KEY_COLS, "dalmp", "rtlmp", F.col("fc").alias(forecast_name), F.col("act").alias(actual_name)
+        F.when(is_load, F.col("daily_sd")).alias("daily_dalmp_stddev"),
+        F.when(is_load, F.col("monthly_sd")).alias("monthly_dalmp_stddev"),
+        F.when(is_load, F.col("lf")).alias("load_forecast"),
+        F.when(is_load, net_load("lf", "wf", "sf")).alias("net_load_forecast"),
+        F.when(is_load, F.col("ld")).alias("rt_load"),
+        F.when(is_wind, F.col("wf")).alias("wind_gen_forecast"),
+        F.when(is_wind, F.col("w")).alias("wind_gen_real"),
+        F.when(is_solar, F.col("sf")).alias("solar_gen_forecast"),
+        F.when(is_solar, F.col("s")).alias("solar_gen_real"),
+        F.when(is_load, net_load("ld", "w", "s")).alias("net_load_rt"),
     )
 
 
@@ -201,16 +232,11 @@ def rounded(rows: DataFrame, measures: list[str], keys: list[str]) -> DataFrame:
     return rows.select(*keys, *[to_measure(m).alias(m) for m in measures])
 
 
-def fact_rows(rows: DataFrame, measures: list[str], type_id: int) -> DataFrame:
-    """Rows of one slice in the fact's column layout, other measures NULL, no id yet."""
-    present = set(measures)
+def fact_rows(rows: DataFrame) -> DataFrame:
+    """Combined rows in the fact's column layout, measures rounded, no id yet."""
     return rows.select(
-        "datetime_id", "price_nodes_id", "load_zone_id",
-        F.lit(type_id).cast("bigint").alias("generation_type_id"),
-        *[
-            (to_measure(m) if m in present else F.lit(None).cast("decimal(10,2)")).alias(m)
-            for m in MEASURE_COLUMNS
-        ],
+        "datetime_id", "price_nodes_id", "load_zone_id", "generation_type_id",
+        *[to_measure(m).alias(m) for m in MEASURE_COLUMNS],
     )
 
 

@@ -1,7 +1,7 @@
 WITH latest AS (
   SELECT objectid, datetime, iso,
-    arg_max(dalmp, (received_at, coalesce(dalmp, -1e30), coalesce(rtlmp, -1e30))) AS dalmp,
-    arg_max(rtlmp, (received_at, coalesce(dalmp, -1e30), coalesce(rtlmp, -1e30))) AS rtlmp
+    arg_max_null(dalmp, (received_at, coalesce(dalmp, -1e30), coalesce(rtlmp, -1e30))) AS dalmp,
+    arg_max_null(rtlmp, (received_at, coalesce(dalmp, -1e30), coalesce(rtlmp, -1e30))) AS rtlmp
   FROM node_prices WHERE iso = 'E' GROUP BY ALL
 ),
 days AS (SELECT DISTINCT datetime, marketday FROM market_hours WHERE iso = 'ERCOT'),

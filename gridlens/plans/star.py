@@ -48,10 +48,16 @@ class StarBuild:
 
     # ---------------------------------------------------------- dimensions
     def _materialise(self, df: DataFrame, name: str) -> DataFrame:
+        """Compute a small table once for this run.
+
+        With a warehouse the table is stored (and read back).  Otherwise it is
+        cached: its ids are deterministic functions of the input, so a cache
+        block lost with an executor is recomputed to the same rows.
+        """
         if self.warehouse is not None:
             return self.warehouse.replace(df, name)
         ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return df.cache()
 
     @cached_property
     def dim_datetime(self) -> DataFrame:
@@ -85,63 +91,56 @@ class StarBuild:
         return facts.attach_current_zone(self.resolved, self.dim_load_zone, self.cfg)
 
     @cached_property
-    def load_context(self) -> DataFrame:
-        return facts.load_context(self.dim_datetime, self.staging, self.cfg)
-
-    def load_rows(self, month_key: str = "month") -> DataFrame:
-        return facts.load_slice_rows(self.zoned, self.load_context, month_key)
-
-    def wind_rows(self) -> DataFrame:
-        ctx = facts.generation_context(self.dim_datetime, self.staging.forecast(self.cfg.wind_forecast_series),
-                                       self.staging.real_wind)
-        return facts.generation_slice_rows(self.zoned, ctx, "wind_gen_forecast", "wind_gen_real")
+    def context(self) -> DataFrame:
+        """Hour context of all slices; bounded by calendar hours times vintages, so cached."""
+        return facts.fact_context(self.dim_datetime, self.staging, self.cfg).cache()
 
-    def solar_rows(self) -> DataFrame:
-        ctx = facts.generation_context(self.dim_datetime, self.staging.forecast(self.cfg.solar_forecast_series),
-                                       self.staging.real_solar)
-        return facts.generation_slice_rows(self.zoned, ctx, "solar_gen_forecast", "solar_gen_real")
+    @property
+    def load_context(self) -> DataFrame:
+        return self.context.where(F.col("generation_type_id") == self.cfg.load_type_id).select(
+            "datetime", *facts.CONTEXT_COLUMNS
+        )
 
     def daily_moments(self) -> DataFrame:
         return facts.daily_moments(self.zoned, self.load_context)
 
-    def slice_rows(self, type_id: int) -> DataFrame:
-        """Unrounded combined rows of the slice with this generation type."""
-        if type_id == self.cfg.load_type_id:
-            return self.load_rows()
-        if type_id == self.cfg.wind_type_id:
-            return self.wind_rows()
-        if type_id == self.cfg.solar_type_id:
-            return self.solar_rows()
-        raise ValueError(f"unknown generation type {type_id}")
-
-    def slice_fact_rows(self, type_id: int) -> DataFrame:
-        """One slice in the fact's layout, rounded, without ids."""
-        measures = {
-            self.cfg.load_type_id: facts.LOAD_MEASURES,
-            self.cfg.wind_type_id: facts.WIND_MEASURES,
-            self.cfg.solar_type_id: facts.SOLAR_MEASURES,
-        }[type_id]
-        return facts.fact_rows(self.slice_rows(type_id), measures, type_id)
+    @cached_property
+    def volatility(self) -> tuple[DataFrame, DataFrame]:
+        """Daily and monthly volatility (a row per day, a row per month number)."""
+        moments = self.daily_moments().cache()
+        daily = facts.daily_volatility(moments).withColumnRenamed("dalmp_stddev", "daily_sd")
+        monthly = facts.monthly_volatility(moments).withColumnRenamed("dalmp_stddev", "monthly_sd")
+        return daily, monthly
+
+    def rows(self, types: list[int] | None = None) -> DataFrame:
+        """Unrounded combined rows of the given slices (all by default)."""
+        ctx = self.context
+        if types is not None:
+            ctx = ctx.where(F.col("generation_type_id").isin(*types))
+        daily, monthly = self.volatility
+        return facts.combined_rows(self.zoned, ctx, daily, monthly, self.cfg)
 
     @property
     def slice_types(self) -> list[int]:
         """Slices in load order: load, wind, solar."""
         return [self.cfg.load_type_id, self.cfg.wind_type_id, self.cfg.solar_type_id]
 
+    def slice_fact_rows(self, type_id: int) -> DataFrame:
+        """One slice in the fact's layout, rounded, without ids."""
+        return facts.fact_rows(self.rows([type_id]))
+
     def fact(self) -> DataFrame:
-        """The whole fact: the three slices in one frame with distinct ids."""
-        parts = [self.slice_fact_rows(t) for t in self.slice_types]
-        union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-        return facts.with_fact_ids(union)
+        """The whole fact: all slices from one pass over the prices, with distinct ids."""
+        return facts.with_fact_ids(facts.fact_rows(self.rows()))
 
     def load_slice(self) -> DataFrame:
-        return facts.rounded(self.load_rows(), facts.LOAD_MEASURES, ["datetime", "objectid"])
+        return facts.rounded(self.rows([self.cfg.load_type_id]), facts.LOAD_MEASURES, ["datetime", "objectid"])
 
     def wind_slice(self) -> DataFrame:
-        return facts.rounded(self.wind_rows(), facts.WIND_MEASURES, ["datetime", "objectid"])
+        return facts.rounded(self.rows([self.cfg.wind_type_id]), facts.WIND_MEASURES, ["datetime", "objectid"])
 
     def solar_slice(self) -> DataFrame:
-        return facts.rounded(self.solar_rows(), facts.SOLAR_MEASURES, ["datetime", "objectid"])
+        return facts.rounded(self.rows([self.cfg.solar_type_id]), facts.SOLAR_MEASURES, ["datetime", "objectid"])
 
     def ambiguous_object_keys(self) -> DataFrame:
         """Keys skipped by the dimension merges, per snapshot and object type."""

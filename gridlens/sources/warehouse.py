@@ -71,9 +71,9 @@ class Warehouse:
     def for_session(cls, spark: SparkSession, run_id: str | None = None) -> Warehouse:
         return cls(spark, shared_root(spark) + "/warehouse", run_id)
 
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
+    def commit_log(self, name: str) -> str:
+        """Each table keeps its own append-only log of committed versions."""
+        return f"{self.root}/_commits/{name.replace('/', '__')}"
 
     def version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
@@ -93,12 +93,17 @@ class Warehouse:
         self.commit_many([(name, paths)])
 
     def commit_many(self, tables: list[tuple[str, list[str]]]) -> None:
-        """Publish several tables at once: one append of one file to the commit log."""
+        """Publish several tables after all of them were written.
+
+        Every table is written before the first commit, so a failure while
+        writing leaves all tables at their previous versions.
+        """
         if not tables:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, paths[0].rstrip("/").rsplit("/", 1)[-1], paths, now, self.run_id) for name, paths in tables]
-        self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commit_log)
+        for name, paths in tables:
+            row = [(name, paths[0].rstrip("/").rsplit("/", 1)[-1], paths, now, self.run_id)]
+            self.spark.createDataFrame(row, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commit_log(name))
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write a new version without publishing it; :meth:`publish` commits all staged tables.
@@ -118,19 +123,18 @@ class Warehouse:
         """Replace the table's contents with ``df`` and return the stored rows."""
         path = self.write_version(df, name, partition_by)
         self.commit(name, [path])
-        return self.read(name)
+        return self.spark.read.parquet(path)
 
-    def commits(self) -> DataFrame:
+    def commits(self, name: str) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_DDL).parquet(self.commit_log)
+            return self.spark.read.schema(COMMIT_DDL).parquet(self.commit_log(name))
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_DDL)
 
     def current_paths(self, name: str) -> list[str] | None:
         """Folders of the newest committed version, or None if never committed."""
         latest = (
-            self.commits()
-            .where(F.col("table_name") == name)
+            self.commits(name)
             .orderBy(F.col("committed_at").desc(), F.col("version").desc())
             .select("paths")
             .first()
