@@ -8,29 +8,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ID_BUCKETS = 64
+
+
 def dense_ids(df: DataFrame, order_by: Sequence[str], start: int | Column = 1, id_col: str = "id",
-              buckets: int | None = None) -> DataFrame:
+              segment: str | None = None, buckets: int = ID_BUCKETS) -> DataFrame:
     """Number rows ``start, start+1, ...`` without a single-task global sort.
 
-    Rows are spread over hash buckets of their ordering columns.  The row count
-    of each bucket (at most ``buckets`` small numbers) gives each bucket its
-    offset, and a ``row_number`` inside each bucket finishes the numbering.
-    Ids are dense and deterministic whenever ``order_by`` identifies a row.
+    Rows fall into ``segment`` groups (for example the snapshot in which a key
+    first appeared) and, inside each, into hash buckets of ``order_by``.  The
+    row count of every (segment, bucket) pair - a few small numbers - gives its
+    offset; a ``row_number`` inside each pair finishes the numbering.
+
+    All ids of a segment come after those of earlier segments and depend only
+    on that segment's rows, so adding later segments never renumbers earlier
+    rows.  Ids are deterministic whenever ``order_by`` identifies a row within
+    its segment.  The bucket count is fixed so ids do not depend on session
+    settings.
     """
-    spark = df.sparkSession
-    nb = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = [F.col(c) for c in order_by]
-    tagged = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(nb)).cast("int"))
-    counts = dict(tagged.groupBy("_bucket").count().collect())
+    tagged = df.withColumn("_segment", F.col(segment) if segment else F.lit(0)).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    )
+    counts = {(r["_segment"], r["_bucket"]): r["count"] for r in tagged.groupBy("_segment", "_bucket").count().collect()}
+    segments = sorted({k[0] for k in counts})
     offsets, running = [], 0
-    for b in range(nb):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_bucket") + 1)
-    within = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_first(c) for c in order_by])
+    for seg in segments:
+        for b in range(buckets):
+            offsets.append(running)
+            running += counts.get((seg, b), 0)
+    if segments:
+        rank = F.create_map(*[x for i, seg in enumerate(segments) for x in (F.lit(seg), F.lit(i))])
+        index = F.element_at(rank, F.col("_segment")) * buckets + F.col("_bucket") + 1
+        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), index)
+    else:
+        offset = F.lit(0).cast("bigint")
+    within = Window.partitionBy("_segment", "_bucket").orderBy(*[F.asc_nulls_first(c) for c in order_by])
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = tagged.withColumn(id_col, (start_col + offset + F.row_number().over(within) - 1).cast("bigint"))
-    return numbered.drop("_bucket")
+    return numbered.drop("_segment", "_bucket")
 
 
 def row_ids(df: DataFrame, start: int | Column = 1, stride: int = 1, lane: int = 0,

@@ -105,14 +105,15 @@ def replay_scd1(objects: DataFrame, objecttype: str = "price_node") -> DataFrame
     Merging snapshot by snapshot leaves each key with the attributes of its last
     unambiguous listing, and keys never leave.  That closed form is one
     partially aggregated ``groupBy`` over all snapshots, however many there are.
-    Ids follow the order in which keys first appeared.
+    Ids are numbered per snapshot of first appearance, exactly as merging the
+    snapshots one by one with :func:`scd1_merge` numbers them.
     """
     members = clean_members(objects, objecttype)
     per_key = members.groupBy("objectid").agg(
         F.max_by(F.struct("objectname", "zone"), "as_of").alias("last"),
         F.min("as_of").alias("first_seen"),
     )
-    numbered = dense_ids(per_key, ["first_seen", "objectid"])
+    numbered = dense_ids(per_key, ["objectid"], segment="first_seen")
     return numbered.select("id", "objectid", "last.objectname", "last.zone")
 
 
@@ -241,10 +242,11 @@ def replay_scd2(objects: DataFrame, objecttype: str = "load_zone", null_safe: bo
 
     Equivalent to applying :func:`scd2_close` then :func:`scd2_open` once per
     snapshot, but done as one shuffle by key: each key's listings are folded
-    in date order.  Ids are dense in (valid_from, objectid) order, so later
-    versions always have larger ids.
+    in date order.  Versions are numbered per ``valid_from``, exactly as the
+    step-by-step merge numbers the versions it opens, so ids never change when
+    more snapshots are replayed and later versions have larger ids.
     """
     members = clean_members(objects, objecttype)
     schema = "objectid bigint, objectname string, zone string, valid_from date, valid_to date, is_current boolean"
     versions = members.groupBy("objectid").applyInPandas(_history_fold(null_safe), schema)
-    return dense_ids(versions, ["valid_from", "objectid"]).select(*SCD2_COLS)
+    return dense_ids(versions, ["objectid"], segment="valid_from").select(*SCD2_COLS)
