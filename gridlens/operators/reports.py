@@ -109,7 +109,8 @@ def renewable_share_hourly(fact: DataFrame, calendar: DataFrame, cfg: MarketConf
     """
     sums = _combination_terms(slice_hour_sums(fact, cfg))
     cal = calendar.select(F.col("id").alias("datetime_id"), "datetime")
-    rows = cal.join(sums, "datetime_id", "left")
+    # Both sides hold at most one row per calendar row, so the sums are broadcast.
+    rows = cal.join(F.broadcast(sums), "datetime_id", "left")
     out = rows.groupBy("datetime").agg(
         safe_ratio(F.sum(F.coalesce("num", F.lit(0))), F.sum("den"), 100.0).alias("renewables_share_perc")
     )
