@@ -1,0 +1,23 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridlens.config import DEFAULT
+
+
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` hinted for a broadcast join if it holds at most ``max_rows`` rows, else unchanged.
+
+    Calendar-sized tables (hours, days, per-hour contexts, per-day statistics)
+    are normally far below the limit, so the large side of the join is never
+    shuffled.  The check counts at most ``max_rows + 1`` rows; a side above the
+    limit is joined by shuffle on the join keys instead, where adaptive
+    execution splits skewed partitions.
+    """
+    limit = DEFAULT.broadcast_row_limit if max_rows is None else max_rows
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

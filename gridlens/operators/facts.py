@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import net_load, to_measure
+from gridlens.functions.joins import small_side
 from gridlens.functions.keys import newest_rows, row_ids
 from gridlens.functions.stats import stddev_from_moments
 from gridlens.operators.staging import Staging
@@ -54,7 +55,7 @@ def resolve_price_keys(prices: DataFrame, calendar: DataFrame, nodes: DataFrame)
     cal = calendar.select(F.col("id").alias("datetime_id"), "datetime", "marketday")
     node_ids = nodes.select(F.col("id").alias("price_nodes_id"), "objectid")
     p = prices.select("objectid", "datetime", "dalmp", "rtlmp")
-    return p.join(F.broadcast(cal), "datetime").join(node_ids, "objectid").select(
+    return p.join(small_side(cal), "datetime").join(node_ids, "objectid").select(
         "datetime", "objectid", "dalmp", "rtlmp", "datetime_id", "price_nodes_id", "marketday"
     )
 
@@ -155,7 +156,7 @@ def daily_moments(zoned: DataFrame, ctx: DataFrame) -> DataFrame:
 
     The sum is exact (decimal); the sum of squares is a double.
     """
-    rows = zoned.select("datetime", "marketday", "dalmp").join(F.broadcast(context_weights(ctx)), "datetime")
+    rows = zoned.select("datetime", "marketday", "dalmp").join(small_side(context_weights(ctx)), "datetime")
     x = F.col("dalmp")
     w = F.col("_w")
     return rows.groupBy("marketday").agg(
@@ -200,13 +201,13 @@ def combined_rows(zoned: DataFrame, ctx: DataFrame, daily: DataFrame, monthly: D
 
     Measures a slice does not carry are NULL; volatilities belong to the load slice.
     """
-    rows = zoned.join(F.broadcast(ctx), "datetime")
-    rows = rows.join(F.broadcast(daily), "marketday", "left").withColumn("month", F.month("marketday").cast("int"))
+    rows = zoned.join(small_side(ctx), "datetime")
+    rows = rows.join(small_side(daily), "marketday", "left").withColumn("month", F.month("marketday").cast("int"))
     if month_key == "year_month":
         rows = rows.withColumn("year", F.year("marketday").cast("int")).join(
-            F.broadcast(monthly), ["year", "month"], "left")
+            small_side(monthly), ["year", "month"], "left")
     else:
-        rows = rows.join(F.broadcast(monthly), "month", "left")
+        rows = rows.join(small_side(monthly), "month", "left")
     t = F.col("generation_type_id")
     is_load, is_wind, is_solar = t == cfg.load_type_id, t == cfg.wind_type_id, t == cfg.solar_type_id
     return rows.select(

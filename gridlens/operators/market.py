@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import exact_mean, hour_ending, safe_ratio, whole_hours_between
+from gridlens.functions.joins import small_side
 from gridlens.functions.stats import ols_columns
 from gridlens.operators import dimensions as dims
 
@@ -49,7 +50,7 @@ def daily_onpeak_offpeak_prices(latest: DataFrame, times: DataFrame, cfg: Market
         .select("datetime", "marketday", F.when(F.col("onpeak"), "onpeak").otherwise("offpeak").alias("period"))
         .distinct()
     )
-    rows = main_market(latest, cfg).join(F.broadcast(periods), "datetime")
+    rows = main_market(latest, cfg).join(small_side(periods), "datetime")
     return rows.groupBy("marketday", "period").agg(
         exact_mean("dalmp").alias("mean_dalmp"),
         exact_mean("rtlmp").alias("mean_rtlmp"),
@@ -62,7 +63,7 @@ def dart_spread_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig = D
     rows = (
         main_market(latest, cfg)
         .where(F.col("dalmp").isNotNull() & F.col("rtlmp").isNotNull())
-        .join(F.broadcast(calendar_days(times, cfg)), "datetime")
+        .join(small_side(calendar_days(times, cfg)), "datetime")
         .withColumn("spread", F.col("dalmp") - F.col("rtlmp"))
     )
     return rows.groupBy("objectid", "marketday").agg(
@@ -81,7 +82,7 @@ def top_price_nodes_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig
     """
     means = (
         main_market(latest, cfg)
-        .join(F.broadcast(calendar_days(times, cfg)), "datetime")
+        .join(small_side(calendar_days(times, cfg)), "datetime")
         .groupBy("marketday", "objectid")
         .agg(exact_mean("rtlmp").alias("mean_rtlmp"))
         .where(F.col("mean_rtlmp").isNotNull())
@@ -112,7 +113,7 @@ def approx_daily_price_percentiles(prices: DataFrame, times: DataFrame, cfg: Mar
     rows = (
         main_market(prices, cfg)
         .where(F.col("rtlmp").isNotNull())
-        .join(F.broadcast(calendar_days(times, cfg)), "datetime")
+        .join(small_side(calendar_days(times, cfg)), "datetime")
     )
     out = rows.groupBy("marketday").agg(
         F.count(F.lit(1)).alias("prices"),
@@ -127,7 +128,7 @@ def approx_distinct_nodes_per_day(prices: DataFrame, times: DataFrame, cfg: Mark
     rows = (
         main_market(prices, cfg)
         .where(F.col("dalmp").isNotNull())
-        .join(F.broadcast(calendar_days(times, cfg)), "datetime")
+        .join(small_side(calendar_days(times, cfg)), "datetime")
     )
     return rows.groupBy("marketday").agg(F.approx_count_distinct("objectid", rsd).alias("nodes"))
 
@@ -135,13 +136,15 @@ def approx_distinct_nodes_per_day(prices: DataFrame, times: DataFrame, cfg: Mark
 def calendar_span_join(ranges: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Every calendar datetime between each row's ``first`` and ``last`` (inclusive).
 
-    A band join against the distinct calendar datetimes, which are bounded by
-    the calendar's length and broadcast.
+    Each range becomes one row per date it touches (so its rows grow with the
+    output, not with the calendar), joins the calendar datetimes of that date
+    on equality and is cut to its exact bounds.  No range is compared with the
+    whole calendar.
     """
-    cal = calendar_datetimes(times, cfg)
-    return ranges.join(
-        F.broadcast(cal), (cal["datetime"] >= ranges["first"]) & (cal["datetime"] <= ranges["last"])
-    )
+    cal = calendar_datetimes(times, cfg).withColumn("_day", F.to_date("datetime"))
+    days = ranges.withColumn("_day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
+    inside = (F.col("datetime") >= F.col("first")) & (F.col("datetime") <= F.col("last"))
+    return days.join(small_side(cal), "_day").where(inside).drop("_day")
 
 
 def zone_hourly_load_clean(loads: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
@@ -168,7 +171,7 @@ def zone_hourly_load_clean(loads: DataFrame, times: DataFrame, cfg: MarketConfig
 def zone_daily_load_profile(clean: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Daily peak, mean and hour of the peak per zone (earliest hour on ties)."""
     days = calendar_days(times, cfg).groupBy("datetime").agg(F.min("marketday").alias("marketday"))
-    rows = clean.where(F.col("rtload").isNotNull()).join(F.broadcast(days), "datetime")
+    rows = clean.where(F.col("rtload").isNotNull()).join(small_side(days), "datetime")
     # The smallest (-load, datetime) is the peak, the earliest hour on ties.
     peak = F.min(F.struct((-F.col("rtload")).alias("neg_load"), F.col("datetime").alias("at")))
     return rows.groupBy("objectid", "marketday").agg(
@@ -216,7 +219,7 @@ def forecast_bias_fit(latest_forecasts: DataFrame, wind: DataFrame, solar: DataF
         latest_forecasts.where(
             F.col("datatypeid").isin(cfg.wind_forecast_series, cfg.solar_forecast_series) & F.col("value").isNotNull()
         )
-        .join(F.broadcast(actuals.where(F.col("mean_value").isNotNull())), ["datetime", "datatypeid"])
+        .join(small_side(actuals.where(F.col("mean_value").isNotNull())), ["datetime", "datatypeid"])
         .select("datatypeid", F.col("value").cast("double").alias("x"), F.col("mean_value").cast("double").alias("y"))
     )
     fit = ols_columns("y", "x")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import hour_ending, hours_between
+from gridlens.functions.joins import small_side
 from gridlens.operators.market import calendar_datetimes
 
 
@@ -49,11 +50,11 @@ def object_snapshot_changes(objects: DataFrame) -> DataFrame:
         F.col("as_of").alias("prev"), F.lead("as_of").over(Window.orderBy("as_of")).alias("as_of")
     ).where(F.col("as_of").isNotNull())
     old = (
-        listed.join(F.broadcast(pairs), listed["as_of"] == pairs["prev"])
+        listed.join(small_side(pairs), listed["as_of"] == pairs["prev"])
         .select(pairs["as_of"], "objectid", "_variants", *ATTRS)
         .alias("o")
     )
-    new = listed.join(F.broadcast(pairs.select("as_of")), "as_of").alias("n")
+    new = listed.join(small_side(pairs.select("as_of")), "as_of").alias("n")
     joined = old.join(new, ["as_of", "objectid"], "full_outer")
     o_present = F.col("o._variants").isNotNull()
     n_present = F.col("n._variants").isNotNull()
@@ -73,11 +74,38 @@ def object_snapshot_changes(objects: DataFrame) -> DataFrame:
     )
 
 
+def calendar_position(ends: DataFrame, cal: DataFrame) -> DataFrame:
+    """Per instant ``t``: calendar datetimes at or before it (``le``) and equal to it (``eq``).
+
+    Calendar datetimes are counted per date, and a running total over the
+    dates gives the datetimes of all earlier dates; it runs over one row per
+    date, so it is bounded by the calendar's length.  Only the datetimes of
+    ``t``'s own date (a day's hours) are compared with ``t``, so no instant
+    meets the whole calendar.
+    """
+    cal_d = cal.select("datetime", F.to_date("datetime").alias("_day"))
+    ends_d = ends.select("t", F.to_date("t").alias("_day"))
+    per_day = (
+        cal_d.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+        .unionByName(ends_d.select("_day", F.lit(0).cast("bigint").alias("_n")))
+        .groupBy("_day").agg(F.sum("_n").alias("_n"))
+    )
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    same_day = ends_d.join(small_side(cal_d), "_day", "left").groupBy("t", "_day").agg(
+        F.count(F.when(F.col("datetime") <= F.col("t"), 1)).alias("_le"),
+        F.count(F.when(F.col("datetime") == F.col("t"), 1)).alias("eq"),
+    )
+    return same_day.join(small_side(before), "_day", "left").select(
+        "t", (F.coalesce("_before", F.lit(0)) + F.col("_le")).alias("le"), "eq"
+    )
+
+
 def price_node_coverage(prices: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Per node: first and last hour, hours with a day-ahead price, calendar hours in between.
 
-    The number of calendar hours between two instants is looked up for the
-    distinct span endpoints only (few, however many nodes there are).
+    The calendar position of an instant is looked up for the distinct span
+    endpoints only (few, however many nodes there are).
     """
     main = prices.where(F.col("iso") == cfg.price_iso)
     cal = calendar_datetimes(times, cfg)
@@ -86,15 +114,12 @@ def price_node_coverage(prices: DataFrame, times: DataFrame, cfg: MarketConfig =
         main.where(F.col("dalmp").isNotNull())
         .select("objectid", "datetime")
         .distinct()
-        .join(F.broadcast(cal), "datetime")
+        .join(small_side(cal), "datetime")
         .groupBy("objectid")
         .agg(F.count(F.lit(1)).alias("priced_hours"))
     )
     ends = spans.select(F.col("first_hour").alias("t")).union(spans.select(F.col("last_hour").alias("t"))).distinct()
-    counted = ends.join(F.broadcast(cal), cal["datetime"] <= ends["t"], "left").groupBy("t").agg(
-        F.count("datetime").alias("le"),
-        F.count(F.when(F.col("datetime") == F.col("t"), 1)).alias("eq"),
-    )
+    counted = calendar_position(ends, cal)
     lo = counted.select(F.col("t").alias("first_hour"), (F.col("le") - F.col("eq")).alias("_before"))
     hi = counted.select(F.col("t").alias("last_hour"), F.col("le").alias("_upto"))
     out = spans.join(lo, "first_hour").join(hi, "last_hour").join(priced, "objectid", "left")
@@ -182,7 +207,7 @@ def quarantine_prices(prices: DataFrame, times: DataFrame, objects: DataFrame,
         objects.where(F.col("objecttype") == cfg.price_node_type)
         .select("objectid").distinct().select("objectid", F.lit(True).alias("_known_node"))
     )
-    tagged = main.join(F.broadcast(hours), "datetime", "left").join(nodes, "objectid", "left")
+    tagged = main.join(small_side(hours), "datetime", "left").join(nodes, "objectid", "left")
     reason = (
         F.when(F.col("dalmp").isNull(), F.lit("null_price"))
         .when(F.col("_known_hour").isNull(), F.lit("unknown_hour"))

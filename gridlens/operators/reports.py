@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import exact_mean, percent_error, safe_ratio
+from gridlens.functions.joins import small_side
 from gridlens.functions.stats import ols_columns, pearson
 from gridlens.operators.explore import first_n
 
@@ -27,7 +28,7 @@ from gridlens.operators.explore import first_n
 def with_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Fact rows with ``datetime`` and ``marketday`` of their calendar row."""
     cal = calendar.select(F.col("id").alias("datetime_id"), "datetime", "marketday")
-    return fact.join(F.broadcast(cal), "datetime_id")
+    return fact.join(small_side(cal), "datetime_id")
 
 
 def load_forecast_vs_actual(fact: DataFrame, calendar: DataFrame, cfg: MarketConfig = DEFAULT,
@@ -62,7 +63,7 @@ def forecast_error(calendar: DataFrame, forecasts: DataFrame, actual: DataFrame,
     cal = calendar.select("datetime")
     f = forecasts.select("datetime", F.col("value").alias("forecast"))
     a = actual.select("datetime", F.col("mean_value").cast("double").alias("actual"))
-    out = f.join(F.broadcast(cal), "datetime").join(F.broadcast(a), "datetime").select(
+    out = f.join(small_side(cal), "datetime").join(small_side(a), "datetime").select(
         "datetime", "forecast", "actual", percent_error("actual", "forecast").alias("perc_error")
     )
     return first_n(out, ["datetime", "forecast"], limit) if limit else out
@@ -110,7 +111,7 @@ def renewable_share_hourly(fact: DataFrame, calendar: DataFrame, cfg: MarketConf
     sums = _combination_terms(slice_hour_sums(fact, cfg))
     cal = calendar.select(F.col("id").alias("datetime_id"), "datetime")
     # Both sides hold at most one row per calendar row, so the sums are broadcast.
-    rows = cal.join(F.broadcast(sums), "datetime_id", "left")
+    rows = cal.join(small_side(sums), "datetime_id", "left")
     out = rows.groupBy("datetime").agg(
         safe_ratio(F.sum(F.coalesce("num", F.lit(0))), F.sum("den"), 100.0).alias("renewables_share_perc")
     )
