@@ -73,6 +73,34 @@ def dart_spread_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig = D
     )
 
 
+def congestion_spread_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Per node and market day: how far the node's day-ahead price sits from the system mean.
+
+    The system mean of an hour is the mean day-ahead price over every node
+    priced in that hour, a stand-in for the hub price; a node's distance from
+    it measures congestion and losses between the node and the rest of the
+    grid.  The hourly means are one row per calendar hour (partially
+    aggregated, then joined back as a size-checked small side), so a node or
+    hour holding many rows never lands in one task.
+    """
+    priced = (
+        main_market(latest, cfg)
+        .where(F.col("dalmp").isNotNull())
+        .join(small_side(calendar_days(times, cfg)), "datetime")
+    )
+    system = priced.groupBy("datetime").agg(
+        (F.sum("dalmp").cast("double") / F.count(F.lit(1))).alias("system_dalmp")
+    )
+    rows = priced.join(small_side(system), "datetime").withColumn(
+        "spread", F.col("dalmp").cast("double") - F.col("system_dalmp")
+    )
+    return rows.groupBy("objectid", "marketday").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("spread").alias("mean_spread"),
+        F.max(F.abs("spread")).alias("max_abs_spread"),
+    )
+
+
 def top_price_nodes_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT,
                           k: int = 5) -> DataFrame:
     """The ``k`` nodes with the highest mean real-time price per market day.
@@ -266,3 +294,26 @@ def zone_hourly_generation(gen: DataFrame, objects: DataFrame, cfg: MarketConfig
     return located.groupBy("zone", "datatypeid", "datetime").agg(
         F.sum("mean_value").cast("double").alias("output"), F.count(F.lit(1)).alias("resources")
     )
+
+
+def net_load_ramp_daily(net_load: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Per market day: the steepest hour-over-hour rise and fall of actual net load.
+
+    The ramp of hour ``t`` is its net load minus that of ``t - 1 hour``; hours
+    whose predecessor is missing or has no value give no ramp.  Evening ramps,
+    when solar fades while load is still high, are what flexible generation
+    must follow.  The hourly table is one row per calendar hour, so pairing
+    each hour with its predecessor is an equi-join on a bounded table, not a
+    window over the whole calendar in one task.
+    """
+    actual = net_load.select("datetime", F.col("net_load_rt").alias("net")).where(F.col("net").isNotNull())
+    before = actual.select(
+        (F.col("datetime") + F.expr("INTERVAL 1 HOUR")).alias("datetime"), F.col("net").alias("prev")
+    )
+    ramps = actual.join(before, "datetime").select("datetime", (F.col("net") - F.col("prev")).alias("ramp"))
+    days = ramps.join(small_side(calendar_days(times, cfg)), "datetime")
+    return days.groupBy("marketday").agg(
+        F.count(F.lit(1)).alias("ramp_hours"),
+        F.max("ramp").alias("max_ramp_up"),
+        F.min("ramp").alias("max_ramp_down"),
+    )

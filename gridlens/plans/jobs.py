@@ -353,6 +353,12 @@ def dart_spread_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.dart_spread_daily(market.latest_prices(f.node_prices), f.market_hours)
 
 
+def congestion_spread_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily distance of each node's day-ahead price from the hourly system mean."""
+    f = _feeds(spark, source_dir)
+    return market.congestion_spread_daily(market.latest_prices(f.node_prices), f.market_hours)
+
+
 def top_price_nodes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five nodes with the highest mean real-time price per market day."""
     f = _feeds(spark, source_dir)
@@ -411,6 +417,11 @@ def net_load_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
                                   facts.latest_vintage(stg.load_forecast))
 
 
+def net_load_ramp_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steepest hourly rise and fall of actual system net load per market day."""
+    return market.net_load_ramp_daily(net_load_hourly(spark, source_dir), _feeds(spark, source_dir).market_hours)
+
+
 def zone_hourly_generation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly wind and solar output per zone from its resources."""
     f = _feeds(spark, source_dir)
