@@ -81,6 +81,25 @@ def real_generation(gen: DataFrame, series: int, cfg: MarketConfig = DEFAULT) ->
     )
 
 
+def zone_generation(gen: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Hourly means of the system zone's actual wind and solar from one pass over the telemetry.
+
+    Keyed by ``datatypeid``; :func:`generation_series` picks one series out.
+    Both series share one scan and one shuffle, and Spark reuses that
+    exchange wherever a plan needs the two series side by side.
+    """
+    zone = gen.where(
+        (F.col("objectid") == cfg.zone_objectid)
+        & F.col("datatypeid").isin(cfg.wind_actual_series, cfg.solar_actual_series)
+    )
+    return hourly_means(zone.select("objectid", "datatypeid", "datetime", "value"))
+
+
+def generation_series(hourly: DataFrame, series: int) -> DataFrame:
+    """One series of :func:`zone_generation`, in the layout of :func:`real_generation`."""
+    return hourly.where(F.col("datatypeid") == series).select("objectid", "datetime", "mean_value")
+
+
 def stage_real_wind(gen: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Hourly mean of the system zone's actual wind (series 16 by default)."""
     return real_generation(gen, cfg.wind_actual_series, cfg).select(
@@ -115,11 +134,12 @@ class Staging:
 
 
 def build_staging(feeds, cfg: MarketConfig = DEFAULT) -> Staging:
+    hourly = zone_generation(feeds.gen_readings, cfg)
     return Staging(
         prices=stage_prices(feeds.node_prices, cfg),
         times=stage_times(feeds.market_hours, cfg),
         load_forecast=stage_load_forecast(feeds.series_forecasts, cfg),
         real_load=stage_real_load(feeds.zone_loads, cfg),
-        real_wind=real_generation(feeds.gen_readings, cfg.wind_actual_series, cfg),
-        real_solar=real_generation(feeds.gen_readings, cfg.solar_actual_series, cfg),
+        real_wind=generation_series(hourly, cfg.wind_actual_series),
+        real_solar=generation_series(hourly, cfg.solar_actual_series),
     )

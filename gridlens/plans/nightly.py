@@ -12,7 +12,7 @@ from gridlens.operators import explore, reports, staging
 from gridlens.plans.star import StarBuild
 from gridlens.schemas import FEED_DDL, TIME_SERIES_FEEDS, struct
 from gridlens.sources.feeds import Feeds, feed_path, schema_problems
-from gridlens.sources.warehouse import Warehouse
+from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
 
 def nightly_elt_run(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
@@ -25,17 +25,26 @@ def nightly_elt_run(spark: SparkSession, source_dir: str, wh: Warehouse | None =
     the fact's row count per generation type.
     """
     wh = wh or Warehouse.for_session(spark)
+    ensure_checkpoint_dir(spark)
     feeds = Feeds(spark, source_dir)
     feeds.validate_all()
 
+    # The hourly telemetry means are computed once for both series and
+    # checkpointed: the staging tables, the fact and two reports all read them,
+    # and each would otherwise scan and shuffle the telemetry again.  They keep
+    # their exact decimal value for the fact.
     stg = staging.build_staging(feeds, cfg)
+    hourly = staging.zone_generation(feeds.gen_readings, cfg).checkpoint()
+    stg.real_wind = staging.generation_series(hourly, cfg.wind_actual_series)
+    stg.real_solar = staging.generation_series(hourly, cfg.solar_actual_series)
     wh.stage(stg.prices, "stg_prices")
     wh.stage(staging.stage_nodes(feeds.market_objects), "stg_nodes")
     wh.stage(stg.times, "stg_times")
     wh.stage(stg.load_forecast, "stg_load_forecast")
     wh.stage(stg.real_load, "stg_real_load")
-    wh.stage(staging.stage_real_wind(feeds.gen_readings, cfg), "stg_real_wind")
-    wh.stage(staging.stage_real_solar(feeds.gen_readings, cfg), "stg_real_solar")
+    for frame, measure, name in [(stg.real_wind, "wind_gen", "stg_real_wind"),
+                                 (stg.real_solar, "solar_gen", "stg_real_solar")]:
+        wh.stage(frame.select("objectid", "datetime", F.col("mean_value").cast("double").alias(measure)), name)
 
     star = StarBuild(spark, feeds, cfg)
     star.staging = stg
