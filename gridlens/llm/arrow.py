@@ -1,8 +1,8 @@
-"""Access to text columns inside Arrow batches as flat byte arrays, without a Python string per row."""
+"""Access to text columns inside Arrow batches, and columns computed from them batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+SLICE_BYTES = 8 << 20
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows in one array, and the offsets of the rows (one more than rows). Null is empty."""
@@ -30,21 +32,50 @@ def row_slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def with_text_column(
-    frame: DataFrame, text: str, name: str, kind: T.DataType, compute: Callable[[np.ndarray, np.ndarray], np.ndarray]
+def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most `limit` bytes of text, so that long texts don't add up in memory."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.names.index(text))), 0).to_numpy(zero_copy_only=False)
+    for first, last in row_slices(np.append(0, np.cumsum(sizes, dtype=np.int64)), limit):
+        yield batch.slice(first, last - first)
+
+
+def with_columns(
+    frame: DataFrame,
+    fields: Sequence[T.StructField],
+    compute: Callable[[pa.RecordBatch], Iterator[tuple[pa.RecordBatch, list[pa.Array]]]],
+    *,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
-    """`frame` with a column that `compute(bytes, offsets)` derives from a text column, one value per row.
+    """`frame` with columns that `compute` derives, part by part, from its batches.
 
-    An existing column of that name is replaced; all others pass through unchanged.
+    Existing columns of those names are replaced, those in `drop` left out, and all others pass unchanged.
     """
-    kept = [f for f in frame.schema.fields if f.name.lower() != name.lower()]
-    schema = T.StructType([*kept, T.StructField(name, kind)])
+    gone = {n.lower() for n in (*drop, *(f.name for f in fields))}
+    kept = [i for i, f in enumerate(frame.schema.fields) if f.name.lower() not in gone]
+    schema = T.StructType([*(frame.schema.fields[i] for i in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array(compute(*text_bytes(batch.column(batch.schema.names.index(text)))))
-            names = [f.name for f in kept]
-            columns = [batch.column(batch.schema.names.index(n)) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, values], names=[*names, name])
+            if batch.num_rows:
+                for part, values in compute(batch):
+                    yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), *values], names=schema.names)
 
     return frame.mapInArrow(run, schema)
+
+
+def with_text_column(
+    frame: DataFrame,
+    text: str,
+    name: str,
+    kind: T.DataType,
+    compute: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    *,
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """`frame` with a column that `compute(bytes, offsets)` derives from a text column, one value per row."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[pa.Array]]]:
+        for part in text_slices(batch, text):
+            yield part, [pa.array(compute(*text_bytes(part.column(part.schema.names.index(text)))))]
+
+    return with_columns(frame, [T.StructField(name, kind)], run, drop=drop)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ def training_sample(
     *,
     key: str = "doc_id",
     text: str = "text",
-    rows_per_class: int = 1500,
-    max_chars: int = 20_000,
+    rows: tuple[int, int] = (1000, 1000),
+    max_chars: int = 3000,
 ) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most `rows_per_class` usable labelled rows of each class.
+    """Texts and 0/1 labels of usable labelled rows: at most `rows[0]` of label 0 and `rows[1]` of label 1.
 
     Rows are taken in the order of a hash of their key, so the sample is the same on every run. Texts
     over `max_chars` are left out of the fit (never out of scoring), which bounds what reaches the
@@ -31,15 +33,10 @@ def training_sample(
     """
     marked = labels.where(usable & F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("_label"))
     chosen = None
-    for value in (0, 1):
-        part = marked.where(F.col("_label") == value).orderBy(F.xxhash64(key), key).limit(rows_per_class)
+    for value, count in enumerate(rows):
+        part = marked.where(F.col("_label") == value).orderBy(F.xxhash64(key), key).limit(count)
         chosen = part if chosen is None else chosen.union(part)
-    rows = (
-        docs.where(F.length(text) <= max_chars)
-        .select(key, F.col(text).alias("_text"))
-        .join(F.broadcast(chosen), key)
-        .select(key, "_text", "_label")
-        .collect()
-    )
-    rows.sort(key=lambda r: (str(r[0]), r["_label"]))
-    return [r["_text"] for r in rows], np.array([r["_label"] for r in rows], np.float32)
+    short = docs.where(F.length(text) <= max_chars).select(key, F.col(text).alias("_text"))
+    found = short.join(F.broadcast(chosen), key).dropDuplicates([key]).collect()
+    found.sort(key=lambda r: zlib.crc32(str(r[key]).encode()))
+    return [r["_text"] for r in found], np.array([r["_label"] for r in found], np.float32)

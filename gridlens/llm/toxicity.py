@@ -1,8 +1,10 @@
-"""Toxicity scores from subword embeddings: a document is the mean of its character n-gram vectors.
+"""Toxicity scores from subword embeddings: a passage is the mean of its character n-gram vectors.
 
 Every word contributes the n-grams of its bytes, with its borders marked. The n-gram vectors are averaged
-over the whole document and feed a linear softmax; vectors and softmax are trained jointly. A misspelt or
-inflected word never seen in training still shares most of its n-grams with the words that were.
+over overlapping passages that together cover the whole document, and each mean feeds a linear softmax;
+vectors and softmax are trained jointly. A document is as toxic as its most toxic passage, so a few words
+count as much in a long text as in a short one. A misspelt or inflected word never seen in training still
+shares most of its n-grams with the words that were.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from gridlens.llm.arrow import row_slices, with_text_column
 SIZES = (3, 4, 5, 6)
 SLICE = 1 << 20
 BORDER = 32
+PASSAGE, STEP = 256, 128
+# A passage with fewer n-grams is averaged as if neutral ones filled it up.
+LEAST_NGRAMS = 400
 
 
 def _letters() -> np.ndarray:
@@ -34,21 +39,40 @@ LETTERS = _letters()
 
 
 def subwords(flat: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size, the bucket of the n-gram at every byte and whether it lies within one word."""
+    """For each n-gram size, the bucket of the n-gram at every byte and whether it counts.
+
+    It counts if it lies within one word and does not repeat the previous word at the same place; a word
+    repeated over and over would otherwise make up the whole mean.
+    """
     spelt = np.concatenate([LETTERS[flat], np.full(max(SIZES), BORDER, np.uint8)])
     letter = spelt != BORDER
     n = len(flat)
     code = spelt[:n].astype(np.uint32)
     within = np.ones(n, bool)
+    starts = np.flatnonzero(letter[:n] & ~np.append(False, letter[: n - 1])) if n else np.zeros(0, int)
     for size in range(2, max(SIZES) + 1):
         code = code * np.uint32(0x01000193) + spelt[size - 1 : size - 1 + n]
         if size > 2:
             within &= letter[size - 2 : size - 2 + n]
+        if size == 3 and len(starts) > 1:
+            here = np.arange(starts[1], n)
+            within[here] &= code[here] != code[here - np.repeat(np.diff(starts), np.diff(np.append(starts[1:], n)))]
         if size in SIZES:
             mixed = (code ^ (code >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * size)
             yield mixed >> np.uint32(32 - bits), within
 
 
+def passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every passage, and the first passage of each row; a short row is one passage."""
+    lengths = np.diff(offsets)
+    counts = np.maximum(-(-(lengths - PASSAGE) // STEP), 0) + 1
+    first = np.cumsum(counts) - counts
+    within = np.arange(counts.sum()) - np.repeat(first, counts)
+    ends = np.repeat(offsets[1:], counts)
+    starts = np.minimum(np.repeat(offsets[:-1], counts) + within * STEP, np.maximum(ends - PASSAGE, np.repeat(offsets[:-1], counts)))
+    return starts, np.minimum(starts + PASSAGE, ends), first
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Score of each n-gram bucket (its vector times the softmax weights) and the bias."""
@@ -64,66 +88,117 @@ class ToxicityModel:
         """Probability of each row; rows without any n-gram get that of the bias alone."""
         out = np.zeros(len(offsets) - 1)
         for first, last in row_slices(offsets, SLICE):
-            start = offsets[first]
+            bounds = offsets[first : last + 1] - offsets[first]
             # A border between rows keeps n-grams inside their row.
-            bounds = offsets[first : last + 1] - start + np.arange(last - first + 1)
-            part = np.insert(flat[start : offsets[last]], offsets[first + 1 : last + 1] - start, BORDER)
+            part = np.insert(flat[offsets[first] : offsets[last]], bounds[1:], BORDER)
+            starts, ends, rows = passages(bounds + np.arange(last - first + 1))
             total, count = np.zeros(len(part) + 1), np.zeros(len(part) + 1, np.int64)
             for bucket, within in subwords(part, self.bits):
                 total[1:] += np.where(within, self.weights[bucket], 0)
                 count[1:] += within
             total, count = np.cumsum(total), np.cumsum(count)
-            mean = np.diff(total[bounds]) / np.maximum(np.diff(count[bounds]), 1)
-            out[first:last] = 1 / (1 + np.exp(-np.clip(mean + self.bias, -60, 60)))
+            mean = (total[ends] - total[starts]) / np.maximum(count[ends] - count[starts], LEAST_NGRAMS)
+            out[first:last] = 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(mean, rows) + self.bias, -60, 60)))
         return out
 
 
+def _bags(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram buckets of all passages one after another, the passages' bounds in them, each text's first
+    passage, and the number of texts that hold each n-gram."""
+    found, sizes, firsts, passed = [], [], [], 0
+    texts_with = np.zeros(1 << bits, np.int32)
+    for text in texts:
+        spelt = np.frombuffer(f"{text} ".encode(), np.uint8)
+        starts, ends, _ = passages(np.array([0, len(spelt)]))
+        grams = [(bucket, within) for bucket, within in subwords(spelt, bits)]
+        for start, end in zip(starts, ends, strict=True):
+            bag = np.concatenate([bucket[start:end][within[start:end]] for bucket, within in grams])
+            found.append(bag.astype(np.int32))
+            sizes.append(len(bag))
+        firsts.append(passed)
+        passed += len(starts)
+        texts_with[np.unique(np.concatenate(found[firsts[-1] :]))] += 1
+    return np.concatenate(found), np.cumsum([0, *sizes]), np.array(firsts), texts_with
+
+
 def fit(
-    texts: list[str], labels: np.ndarray, *, bits: int = 18, width: int = 8, epochs: int = 25, rate: float = 0.5, seed: int = 7
+    texts: list[str],
+    labels: np.ndarray,
+    *,
+    bits: int = 19,
+    width: int = 8,
+    steps: int = 600,
+    rate: float = 2.0,
+    decay: float = 0.0005,
+    seed: int = 7,
 ) -> ToxicityModel:
-    """Train n-gram vectors and softmax together by AdaGrad over mini-batches of documents.
+    """Train n-gram vectors and softmax together by AdaGrad over mini-batches of passages.
 
-    Without rows of both classes the model returns the share of label 1 for every text.
+    The first epochs take every passage under its document's label; the later ones take from each document
+    the passage that the model so far finds most toxic. N-grams found in too few texts (10, or fewer in a
+    small sample) keep a zero vector, as their weight would be chance; `decay` shrinks all vectors at each step for that reason. Without rows of both classes the model returns the share
+    of label 1 for every text.
     """
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 0.01, 0.99))
         return ToxicityModel(np.zeros(1 << bits, np.float32), float(np.log(share / (1 - share))))
-    bags = []
-    for text in texts:
-        found = [b[w] for b, w in subwords(np.frombuffer(f"{text} ".encode(), np.uint8), bits)]
-        buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-        bags.append((buckets.astype(np.int64), (counts / max(counts.sum(), 1)).astype(np.float32)))
+    grams, bounds, firsts, texts_with = _bags(texts, bits)
+    known = np.flatnonzero(texts_with >= min(max(len(texts) // 300, 2), 10))
+    place = np.full(1 << bits, len(known), np.int32)
+    place[known] = np.arange(len(known))
+    grams = place[grams]
+    per_text = np.diff(np.append(firsts, len(bounds) - 1))
+    label = np.repeat(labels, per_text)
+    spare = np.arange(len(labels)) % 4 == 3  # not trained on, but used to set the range of the scores
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (1 << bits, width)).astype(np.float32)
+    # The last vector stands for all rare n-grams and stays zero.
+    vectors = np.append(rng.normal(0, 0.01, (len(known), width)), np.zeros((1, width)), 0).astype(np.float32)
     softmax = rng.normal(0, 1, width).astype(np.float32)
-    seen, softmax_seen, bias, bias_seen = np.full(1 << bits, 1e-8, np.float32), np.full(width, 1e-8), 0.0, 1e-8
-    scale = 30.0  # a few telling words among hundreds must still move the mean
-    for _ in range(epochs):
-        order = rng.permutation(len(bags))
+    seen, softmax_seen, bias, bias_seen = np.full(len(vectors), 1e-6, np.float32), np.full(width, 1e-6), 0.0, 1e-6
+    scale = 200.0  # a few telling words among dozens must still move the mean
+
+    def strongest() -> tuple[np.ndarray, np.ndarray]:
+        """The most toxic passage of each text, and its mean times the softmax."""
+        total = np.append(0, np.cumsum((vectors @ softmax * scale)[grams], dtype=np.float64))
+        mean = np.diff(total[bounds]) / np.maximum(np.diff(bounds), LEAST_NGRAMS)
+        best = np.array([f + mean[f : f + n].argmax() for f, n in zip(firsts, per_text, strict=True)])
+        return best, mean[best]
+
+    for epoch in range(max(8, steps * 64 // len(texts))):
+        order = rng.permutation(strongest()[0][~spare] if epoch > 1 else np.flatnonzero(~np.repeat(spare, per_text)))
         for at in range(0, len(order), 64):
             rows = order[at : at + 64]
-            buckets = np.concatenate([bags[r][0] for r in rows])
-            shares = np.concatenate([bags[r][1] for r in rows])
-            starts = np.cumsum([0, *(len(bags[r][0]) for r in rows)])
-            owner = np.repeat(np.arange(len(rows)), np.diff(starts))
-            weighted = np.concatenate([np.zeros((1, width)), np.cumsum(vectors[buckets] * shares[:, None], 0, dtype=np.float64)])
-            mean = np.diff(weighted[starts], axis=0) * scale
-            error = 1 / (1 + np.exp(-np.clip(mean @ softmax + bias, -30, 30))) - labels[rows]
-            used, place = np.unique(buckets, return_inverse=True)
-            pull = np.bincount(place, error[owner] * shares, len(used)).astype(np.float32) * scale
+            sizes = bounds[rows + 1] - bounds[rows]
+            found, used = np.unique(grams[np.concatenate([np.arange(bounds[r], bounds[r + 1]) for r in rows])], return_inverse=True)
+            now = vectors[found]
+            owner = np.repeat(np.arange(len(rows)), sizes)
+            share = scale / np.maximum(sizes, LEAST_NGRAMS)
+            mean = np.stack([np.bincount(owner, now[used, k], len(rows)) for k in range(width)], 1) * share[:, None]
+            error = 1 / (1 + np.exp(-np.clip(mean @ softmax + bias, -30, 30))) - label[rows]
+            pull = np.bincount(used, (error * share)[owner], len(found)).astype(np.float32)
             slope = mean.T @ error / len(rows)
-            seen[used] += pull**2
-            vectors[used] -= (rate * pull / np.sqrt(seen[used]))[:, None] * softmax * 0.1
+            seen[found] += pull**2
+            vectors[found] = now * (1 - decay) - (rate * pull / np.sqrt(seen[found]))[:, None] * softmax * 0.1
+            vectors[-1] = 0
             softmax_seen += slope**2
             softmax -= (0.05 * slope / np.sqrt(softmax_seen)).astype(np.float32)
             bias_seen += error.mean() ** 2
             bias -= 0.1 * error.mean() / np.sqrt(bias_seen)
-    return ToxicityModel((vectors @ softmax * scale).astype(np.float32), float(bias))
-
-
-def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text", name: str = "score") -> DataFrame:
+    # The decay also shrinks the scores; a logistic fit on the spared texts gives them back their range.
+    value, slope, truth = strongest()[1][spare], 1.0, labels[spare]
+    for _ in range(30):
+        share = 1 / (1 + np.exp(-np.clip(value * slope + bias, -30, 30)))
+        inputs, spread = np.stack([value, np.ones_like(value)]), share * (1 - share) + 1e-6
+        change = np.linalg.solve((inputs * spread) @ inputs.T + 1e-3 * np.eye(2), inputs @ (truth - share))
+        slope, bias = slope + np.clip(change[0], -1, 1), bias + np.clip(change[1], -1, 1)
+    weights = np.zeros(1 << bits, np.float32)
+    weights[known] = vectors[:-1] @ softmax * scale * slope
+    return ToxicityModel(weights, float(bias))
+
+
+def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
     """`docs` with the probability, from 0 to 1, that each whole text is toxic.
 
     Null and empty texts get the model's base probability. A column already called `name` is replaced.
     """
-    return with_text_column(docs, text, name, T.DoubleType(), model.probabilities)
+    return with_text_column(docs, text, name, T.DoubleType(), model.probabilities, drop=[] if keep_text else [text])
