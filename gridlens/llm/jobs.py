@@ -12,6 +12,7 @@ from gridlens.llm.bpe import with_decoded_bytes, with_token_ids
 from gridlens.llm.labelled import in_fold, training_sample
 from gridlens.llm.packing import pack, token_pieces
 from gridlens.llm.secret_scan import BASE, secret_report
+from gridlens.llm.similarity_join import near_duplicates
 
 THRESHOLD = 0.7
 
@@ -99,3 +100,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE]
     return report.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"), F.col("live").alias("n_live"))
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return near_duplicates(table(spark, folder, "documents"))

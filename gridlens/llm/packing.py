@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from gridlens.llm.arrow import text_slices
 from gridlens.llm.vocabulary import encoding
+from gridlens.sources.warehouse import ensure_checkpoint_dir
 
 GROUP_ITEMS = 500_000
 CACHED_CHUNKS = 400_000
@@ -135,9 +136,10 @@ def pack(pieces: DataFrame, *, capacity: int = 1024, nearly: float = 0.99, lengt
     """`pieces` with `sequence_id` and `offset`: which sequence each belongs to and where it stands in it.
 
     Offsets leave no gaps. Pieces must not be longer than `capacity`. All other columns pass unchanged, but
-    columns already called `sequence_id` or `offset` are replaced. An empty table stays empty. Needs
-    `spark.checkpoint.dir`, where the rounds are kept so that a lost executor repeats none of them.
+    columns already called `sequence_id` or `offset` are replaced. An empty table stays empty. The rounds are
+    kept in `spark.checkpoint.dir`, so a lost executor repeats none of them.
     """
+    ensure_checkpoint_dir(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     placed = _packed(pieces, length, ("_bin", "_at", "_fill"), capacity, 0).checkpoint()
     open_bins = placed.where((F.col("_at") == 0) & (F.col("_fill") < capacity * nearly)).select(F.col("_bin").alias("_open"), "_fill")
