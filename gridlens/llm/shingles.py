@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -33,6 +34,7 @@ def _letters() -> np.ndarray:
 LETTERS = _letters()
 
 
+@lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse, modulo 2**64."""
     inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
@@ -45,8 +47,8 @@ def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     letter = np.concatenate([[False], codes != 0, [False]])
     edges = np.flatnonzero(letter[1:] != letter[:-1])
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(len(codes))
-    total = np.append(np.uint64(0), np.cumsum(codes * powers[:-1], dtype=np.uint64))
+    powers, inverses = _powers(1 << (len(codes)).bit_length())
+    total = np.append(np.uint64(0), np.cumsum(codes * powers[: len(codes)], dtype=np.uint64))
     words = mixed((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
     return words, np.searchsorted(starts, offsets + np.arange(len(offsets)))
 

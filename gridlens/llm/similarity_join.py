@@ -5,17 +5,19 @@ share a shingle among their first few, the prefix. Documents with the same size
 and groups that share a prefix shingle are candidates; only then are groups expanded to their different
 sets, and those compared in full.
 
-Large families of near copies would give a candidate for each pair of members. So each shingle first links
-only the outermost groups that hold it, which joins a family into few components, and the second pass
-compares only sets that share a shingle but not a component. No link between components is lost.
+Large families of near copies would give a candidate for each pair of members. So the sets that hold a
+shingle are first compared only with a hub among them, which joins a family into few components, and the
+second pass compares only sets that share a shingle but not a component. No link between components is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from gridlens.sources.warehouse import ensure_checkpoint_dir
 #: Sizes of the two summaries that reach all tasks: shingle counts by hash, and marks of wanted hashes.
 COUNT_BITS, MARK_BITS = 21, 26
 CHUNKS = 256
+#: In each of the first rounds a set is compared with up to so many others that stand for all holders of its shingles.
+HUBS = (4, 32)
 
 
 def _summed(parts: DataFrame, size: int, kind: type) -> np.ndarray:
@@ -73,6 +77,17 @@ def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
+def _stored(shingles: np.ndarray) -> bytes:
+    """A set for comparison in full, with six bytes for each shingle."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _restored(stored: pa.Buffer) -> np.ndarray:
+    out = np.zeros((stored.size // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(stored, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _prefix(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set: one of them at least is in every set that is similar enough."""
     return shingles[: len(shingles) - -(-len(shingles) * percent // 100) + 1]
@@ -82,20 +97,22 @@ class SimilarityJoin:
     """Links documents whose shingle sets have a Jaccard similarity of `percent` or more."""
 
     def __init__(self, docs: DataFrame, *, key: str, text: str, words: int, percent: int) -> None:
-        self.docs, self.key, self.text = docs.select(key, text), key, text
+        self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
         self.words, self.percent = words, percent
         self.spark = docs.sparkSession
         self.counts = self.spark.sparkContext.broadcast(self._counts())
 
-    def _map(self, each: Callable[[pa.RecordBatch, list[np.ndarray]], pa.RecordBatch], schema: str) -> DataFrame:
-        """Rows that `each` makes of parts of the documents and their ordered shingle sets."""
+    def _map(self, each: Callable[[pa.RecordBatch, list[np.ndarray], set[int]], pa.RecordBatch], schema: str, rows: Broadcast | None = None) -> DataFrame:
+        """Rows that `each` makes of parts of the documents, or of those marked in `rows`, and their ordered shingle sets."""
         words, counts = self.words, self.counts
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes = np.minimum(8 * np.log2(counts.value + 1.0), 255).astype(np.uint64) << np.uint64(56)
             seen: set[int] = set()
             for batch in batches:
-                for part in text_slices(batch, batch.schema.names[1]):
+                if rows is not None:
+                    batch = batch.filter(pa.array(_marked(rows.value, batch.column(2).to_numpy().view(np.uint64)), pa.bool_()))
+                for part in text_slices(batch, "text"):
                     # The class of its count comes first in a shingle's number, so sorting puts rare ones first.
                     sets = [np.unique(classes[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] | (s >> np.uint64(8))) for s in shingle_sets(*text_bytes(part.column(1)), words)]
                     yield each(part, sets, seen)
@@ -109,7 +126,7 @@ class SimilarityJoin:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(1 << COUNT_BITS, np.uint32)
             for batch in batches:
-                for part in text_slices(batch, batch.schema.names[1]):
+                for part in text_slices(batch, "text"):
                     found = [s >> np.uint64(64 - COUNT_BITS) for s in shingle_sets(*text_bytes(part.column(1)), words)]
                     counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             yield _chunks(counts)
@@ -117,15 +134,15 @@ class SimilarityJoin:
         return _summed(self.docs.mapInArrow(run, "chunk int, part binary"), 1 << COUNT_BITS, np.uint32)
 
     def signatures(self) -> DataFrame:
-        """Each document's key, number of shingles `n`, hash `id` of its set, and hash `grp` of its size and prefix."""
-        kind, percent = self.docs.schema[self.key].dataType.simpleString(), self.percent
+        """Each document's key and `row` hash, number of shingles `n`, hash `id` of its set, and hash `grp` of its size and prefix."""
+        kind, percent = self.docs.schema["key"].dataType.simpleString(), self.percent
 
         def each(part: pa.RecordBatch, sets: list[np.ndarray], _: set[int]) -> pa.RecordBatch:
             ids = np.array([_identity(s) for s in sets], np.int64)
             groups = np.array([_identity(_prefix(s, percent), len(s)) if len(s) else 0 for s in sets], np.int64)
-            return pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids), pa.array(groups)], names=["key", "n", "id", "grp"])
+            return pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids), pa.array(groups)], names=["key", "row", "n", "id", "grp"])
 
-        return self._map(each, f"key {kind}, n long, id long, grp long")
+        return self._map(each, f"key {kind}, row long, n long, id long, grp long")
 
     def prefixes(self, marks: np.ndarray | None = None) -> DataFrame:
         """A row (`token`, `grp`) for each prefix shingle of each group, or only for those that `marks` has."""
@@ -144,25 +161,25 @@ class SimilarityJoin:
 
         return self._map(each, "token long, grp long")
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs of sets (`a`, `b`) that are similar enough, compared in full."""
+    def links(self, pairs: DataFrame, holders: DataFrame) -> DataFrame:
+        """Those pairs of sets (`a`, `b`) that are similar enough, compared in full. `holders` names a `row` for each `id`."""
         pairs = pairs.checkpoint()
-        wanted = self.spark.sparkContext.broadcast(_marks(pairs.select("a").union(pairs.select("b"))))
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        rows = self.spark.sparkContext.broadcast(_marks(holders.join(ids, "id").select("row")))
 
         def each(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> pa.RecordBatch:
-            ids = np.array([_identity(s) for s in sets], np.int64)
-            rows = [n for n in np.flatnonzero(_marked(wanted.value, ids.view(np.uint64))) if len(sets[n]) and not (ids[n] in seen or seen.add(ids[n]))]
-            return pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array([sets[n].tobytes() for n in rows], pa.binary())], names=["id", "shingles"])
+            ids = [_identity(s) for s in sets]
+            new = [n for n, i in enumerate(ids) if len(sets[n]) and not (i in seen or seen.add(i))]
+            return pa.RecordBatch.from_arrays([pa.array([ids[n] for n in new], pa.int64()), pa.array([_stored(sets[n]) for n in new], pa.binary())], names=["id", "shingles"])
 
-        sets = self._map(each, "id long, shingles binary").dropDuplicates(["id"])
+        sets = self._map(each, "id long, shingles binary", rows).dropDuplicates(["id"])
         percent = self.percent
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 similar = []
                 for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                    one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                    both = np.sort(np.concatenate([one, other]), kind="stable")
+                    both = np.sort(np.concatenate([_restored(one.as_buffer()), _restored(other.as_buffer())]))
                     shared = int((both[1:] == both[:-1]).sum())
                     similar.append(100 * shared >= percent * (len(both) - shared))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
@@ -187,6 +204,49 @@ def _fits(percent: int) -> F.Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def _needed(percent: int) -> F.Column:
+    """How many shingles the prefixes of two similar sets share at least.
+
+    Beyond the prefixes the sets can share no more than what the larger one has left there.
+    """
+    return F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)) - F.ceil(percent * F.greatest("n_a", "n_b") / 100) + 1
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("a", "b", "n_a", "n_b").agg(F.sum("weight").alias("shared"))
+
+
+def _with_hubs(holders: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Pairs of a set with sets of another part that stand for the holders of a shingle, at most `hubs` for a family."""
+    turn = F.struct("family", F.xxhash64("id", F.pmod("token", F.lit(hubs))).alias("turn"), "part", "id", "n")
+    chosen = holders.groupBy("token").agg(F.min(turn).alias("hub")).select("token", F.col("hub.part").alias("main"), F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"))
+    around = holders.withColumnsRenamed({"id": "b", "n": "n_b"}).join(chosen, "token").where((F.col("part") != F.col("main")) & _fits(percent))
+    return _shared(around).where(hubs * F.col("shared") >= _needed(percent)).select("a", "b")
+
+
+def _apart(holders: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets that share a shingle of their prefixes but are in different parts.
+
+    A set that shares many shingles with a large part is paired with the part's members once, not once for
+    each shingle. Other pairs are made by shingle and must share enough of them.
+    """
+    held = holders.groupBy("token", "part").agg(F.count("id").alias("held"))
+    split = held.groupBy("token").agg(F.count("part").alias("parts")).where("parts > 1").select("token")
+    held = held.join(split, "token").withColumnRenamed("part", "other")
+    mine = holders.join(split, "token").withColumnsRenamed({"id": "b", "n": "n_b"})
+    members = holders.select("part", "id", "n").distinct()
+    sizes = members.groupBy("part").agg(F.count("id").alias("size")).withColumnRenamed("part", "other")
+    reach = mine.join(held, "token").where("other < part").groupBy("b", "n_b", "other").agg(F.sum("held").alias("rows"), F.sum("weight").alias("shared"))
+    reach = reach.join(sizes, "other").checkpoint()
+    members = members.select(F.col("part").alias("other"), F.col("id").alias("a"), F.col("n").alias("n_a"))
+    # No member shares more of a set's shingles than its whole part does.
+    whole = reach.where("rows > size").join(members, "other").where(_fits(percent) & (F.col("shared") >= _needed(percent))).select("a", "b")
+    few = mine.join(reach.where("rows <= size").select("b", "other"), "b").select("token", "weight", "b", "n_b", "other")
+    theirs = holders.select("token", F.col("part").alias("other"), F.col("id").alias("a"), F.col("n").alias("n_a"))
+    by_token = _shared(few.join(theirs, ["token", "other"]).where(_fits(percent)))
+    return whole.union(by_token.where(F.col("shared") >= _needed(percent)).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = 75) -> DataFrame:
     """One row per document: the key, `n_shingles`, and `component_id`, the least key it is linked with over any steps.
 
@@ -199,29 +259,33 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     ensure_checkpoint_dir(docs.sparkSession)
     join = SimilarityJoin(docs, key=key, text=text, words=words, percent=percent)
     signed = join.signatures().checkpoint()
-    sets = signed.where("n > 0").select("id", "grp", "n").distinct().checkpoint()
-    groups = sets.groupBy("grp", "n").agg(F.min("id").alias("id"))
+    sets = signed.where("n > 0").groupBy("id", "grp", "n").agg(F.min("row").alias("row")).checkpoint()
+    groups = sets.groupBy("grp", "n").agg(F.min("id").alias("id"), F.count("id").alias("sets"))
     shared = join.prefixes().groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("grp").alias("held")).where("low < high").checkpoint()
 
-    # First pass: the outermost groups of each shingle, and in each group one set with all others.
+    # All holders of a shingle that more than two sets have; a group with several sets counts as such a shingle.
+    crowded = groups.where("sets > 1").select("grp")
+    tokens = [shared.where("held > 2"), *(shared.join(crowded, shared[end] == crowded["grp"], "left_semi") for end in ("low", "high"))]
+    wide = join.prefixes(_marks(reduce(DataFrame.union, (t.select("token") for t in tokens)))).distinct().withColumn("weight", F.lit(1))
+    alike = crowded.select(F.col("grp").alias("token"), "grp", F.lit(1 << 40).alias("weight"))
+    holders = wide.union(alike).join(sets.drop("row"), "grp").select("token", "weight", "id", "n").checkpoint()
+
+    # A shingle of two single sets gives their pair. The others first compare each set with hubs among the holders.
     low, high = (groups.select(F.col("grp").alias(g), F.col("id").alias(i), F.col("n").alias(f"n_{i}")) for g, i in (("low", "a"), ("high", "b")))
-    across = shared.select("low", "high").distinct().join(low, "low").join(high, "high").where(_fits(percent)).select("a", "b")
-    within = sets.join(groups.select("grp", F.col("id").alias("a")), "grp").where("id <> a").select("a", F.col("id").alias("b"))
-    found = join.links(across.union(within)).checkpoint()
-    labels = components(found).checkpoint()
-
-    # Second pass: what shares a shingle or group but no component yet.
-    wide = join.prefixes(_marks(shared.where("held > 2").select("token"))).distinct()
-    holders = wide.union(sets.select(F.col("grp").alias("token"), "grp").distinct()).join(sets, "grp")
-    holders = holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "id", "n", F.coalesce("label", "id").alias("part"))
-    holders = holders.checkpoint()
-    spans = holders.groupBy("token").agg(F.min("part").alias("main"), F.max("part").alias("last")).where("main < last").select("token", "main")
-    mixed_ = holders.join(spans, "token")
-    one = mixed_.select("token", "main", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
-    other = mixed_.where("part <> main").select("token", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
-    rest = one.join(other, "token").where((F.col("part_a") != F.col("part_b")) & ((F.col("part_a") == F.col("main")) | (F.col("a") < F.col("b"))) & _fits(percent))
-    more = join.links(rest.select("a", "b").distinct())
-    labels = components(found.union(more))
+    pairs = shared.select("low", "high").distinct().join(low, "low").join(high, "high").where(_fits(percent)).select("a", "b")
+    parted = holders.withColumn("part", F.col("id")).withColumn("family", F.lit(0).cast("long"))
+    found = None
+    for hubs in HUBS:
+        pairs = _with_hubs(parted, hubs, percent).union(pairs).distinct()
+        links = join.links(pairs, sets)
+        found = (links if found is None else found.union(links)).checkpoint()
+        labels = components(found).checkpoint()
+        parted = holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part"))
+        parted = parted.withColumn("family", F.col("part")).checkpoint()
+        pairs = pairs.limit(0)
+
+    # Then all that share a shingle but no component are compared with each other.
+    labels = components(found.union(join.links(_apart(parted, percent), sets)))
 
     placed = signed.join(labels, signed["id"] == labels["node"], "left").select("key", "n", F.when(F.col("n") > 0, F.coalesce("label", "id")).alias("label"))
     placed = placed.checkpoint()
