@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from gridlens.llm import quality, toxicity
 from gridlens.llm.bpe import with_decoded_bytes, with_token_ids
 from gridlens.llm.labelled import in_fold, training_sample
+from gridlens.llm.licences import scan_licences
+from gridlens.llm.neighbours import nearest
 from gridlens.llm.packing import pack, token_pieces
+from gridlens.llm.ranking import search
 from gridlens.llm.secret_scan import BASE, secret_report
 from gridlens.llm.similarity_join import near_duplicates
 
@@ -105,3 +108,18 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best other documents for every hundredth document, by BM25 on whole texts."""
+    return search(table(spark, folder, "documents"), F.col("doc_id") % 100 == 0)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth vector."""
+    return nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def recognise_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, with the sentences by which they were recognised."""
+    return scan_licences(table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)

@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.arrow import text_bytes, text_slices
@@ -30,7 +30,7 @@ from gridlens.sources.warehouse import ensure_checkpoint_dir
 COUNT_BITS, MARK_BITS = 21, 26
 CHUNKS = 256
 #: In each of the first rounds a set is compared with up to so many others that stand for all holders of its shingles.
-HUBS = (4, 32)
+HUBS = (4, 128)
 
 
 def _summed(parts: DataFrame, size: int, kind: type) -> np.ndarray:
@@ -204,16 +204,12 @@ def _fits(percent: int) -> F.Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
-def _needed(percent: int) -> F.Column:
-    """How many shingles the prefixes of two similar sets share at least.
+def _needed(percent: int, one: F.Column, other: F.Column) -> F.Column:
+    """How many shingles the prefixes of two similar sets of these sizes share at least.
 
     Beyond the prefixes the sets can share no more than what the larger one has left there.
     """
-    return F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent)) - F.ceil(percent * F.greatest("n_a", "n_b") / 100) + 1
-
-
-def _shared(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("a", "b", "n_a", "n_b").agg(F.sum("weight").alias("shared"))
+    return F.ceil(percent * (one + other) / (100 + percent)) - F.ceil(percent * F.greatest(one, other) / 100) + 1
 
 
 def _with_hubs(holders: DataFrame, hubs: int, percent: int) -> DataFrame:
@@ -221,30 +217,31 @@ def _with_hubs(holders: DataFrame, hubs: int, percent: int) -> DataFrame:
     turn = F.struct("family", F.xxhash64("id", F.pmod("token", F.lit(hubs))).alias("turn"), "part", "id", "n")
     chosen = holders.groupBy("token").agg(F.min(turn).alias("hub")).select("token", F.col("hub.part").alias("main"), F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"))
     around = holders.withColumnsRenamed({"id": "b", "n": "n_b"}).join(chosen, "token").where((F.col("part") != F.col("main")) & _fits(percent))
-    return _shared(around).where(hubs * F.col("shared") >= _needed(percent)).select("a", "b")
+    shared = around.groupBy("a", "b", "n_a", "n_b").agg(F.sum("weight").alias("shared"))
+    return shared.where(hubs * F.col("shared") >= _needed(percent, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
 def _apart(holders: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets that share a shingle of their prefixes but are in different parts.
+    """All pairs of sets that may be similar, as far as their prefixes tell, but are in different parts.
 
-    A set that shares many shingles with a large part is paired with the part's members once, not once for
-    each shingle. Other pairs are made by shingle and must share enough of them.
+    Similar sets share a least number of shingles. So of the shingles that a set shares with a part's members
+    of about one size, the most frequent ones can be left out, just fewer than that number: a similar member
+    still holds one of the others, and a large family is not paired over and over for what all its members have.
     """
-    held = holders.groupBy("token", "part").agg(F.count("id").alias("held"))
-    split = held.groupBy("token").agg(F.count("part").alias("parts")).where("parts > 1").select("token")
+    holders = holders.withColumn("band", F.floor(F.log("n") * 20))
+    held = holders.groupBy("token", "part", "band").agg(F.count("id").alias("held"), F.min("n").alias("low"), F.max("n").alias("high"))
+    split = held.groupBy("token").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("token")
     held = held.join(split, "token").withColumnRenamed("part", "other")
-    mine = holders.join(split, "token").withColumnsRenamed({"id": "b", "n": "n_b"})
-    members = holders.select("part", "id", "n").distinct()
-    sizes = members.groupBy("part").agg(F.count("id").alias("size")).withColumnRenamed("part", "other")
-    reach = mine.join(held, "token").where("other < part").groupBy("b", "n_b", "other").agg(F.sum("held").alias("rows"), F.sum("weight").alias("shared"))
-    reach = reach.join(sizes, "other").checkpoint()
-    members = members.select(F.col("part").alias("other"), F.col("id").alias("a"), F.col("n").alias("n_a"))
-    # No member shares more of a set's shingles than its whole part does.
-    whole = reach.where("rows > size").join(members, "other").where(_fits(percent) & (F.col("shared") >= _needed(percent))).select("a", "b")
-    few = mine.join(reach.where("rows <= size").select("b", "other"), "b").select("token", "weight", "b", "n_b", "other")
-    theirs = holders.select("token", F.col("part").alias("other"), F.col("id").alias("a"), F.col("n").alias("n_a"))
-    by_token = _shared(few.join(theirs, ["token", "other"]).where(_fits(percent)))
-    return whole.union(by_token.where(F.col("shared") >= _needed(percent)).select("a", "b"))
+    mine = holders.select("token", "weight", "part", F.col("id").alias("b"), F.col("n").alias("n_b"))
+    fitting = (100 * F.col("high") >= percent * F.col("n_b")) & (percent * F.col("low") <= 100 * F.col("n_b"))
+    reach = mine.join(held, "token").where((F.col("other") < F.col("part")) & fitting)
+    least = F.least(*(_needed(percent, F.col(end), F.col("n_b")) for end in ("low", "high")))
+    of_part = Window.partitionBy("b", "other", "band")
+    frequent_first = of_part.orderBy(F.desc("held"), "token").rowsBetween(Window.unboundedPreceding, 0)
+    reach = reach.withColumn("needed", F.min(least).over(of_part)).withColumn("passed", F.sum("weight").over(frequent_first))
+    reach = reach.where("passed >= greatest(needed, 1)").select("token", "other", "band", "b", "n_b")
+    theirs = holders.select("token", F.col("part").alias("other"), "band", F.col("id").alias("a"), F.col("n").alias("n_a"))
+    return reach.join(theirs, ["token", "other", "band"]).where(_fits(percent)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = 75) -> DataFrame:
