@@ -29,8 +29,10 @@ from gridlens.sources.warehouse import ensure_checkpoint_dir
 #: Sizes of the two summaries that reach all tasks: shingle counts by hash, and marks of wanted hashes.
 COUNT_BITS, MARK_BITS = 21, 26
 CHUNKS = 256
-#: In each of the first rounds a set is compared with up to so many others that stand for all holders of its shingles.
-HUBS = (4, 128)
+#: At first a set is compared with up to so many others that stand for all holders of its shingles.
+HUBS = 8
+#: Sets that are compared in one block.
+BLOCK_SETS = 2000
 
 
 def _summed(parts: DataFrame, size: int, kind: type) -> np.ndarray:
@@ -175,18 +177,21 @@ class SimilarityJoin:
         sets = self._map(each, "id long, shingles binary", rows).dropDuplicates(["id"])
         percent = self.percent
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                similar = []
-                for one, other in zip(batch.column(2), batch.column(3), strict=True):
-                    both = np.sort(np.concatenate([_restored(one.as_buffer()), _restored(other.as_buffer())]))
-                    shared = int((both[1:] == both[:-1]).sum())
-                    similar.append(100 * shared >= percent * (len(both) - shared))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+        def compare(_: tuple, pairs: pa.Table, sets: pa.Table) -> pa.Table:
+            stored = {i: _restored(s.as_buffer()) for i, s in zip(sets.column("id").to_pylist(), sets.column("shingles"), strict=True)}
+            similar = []
+            for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
+                both = np.sort(np.concatenate([stored[a], stored[b]]))
+                shared = int((both[1:] == both[:-1]).sum())
+                similar.append(100 * shared >= percent * (len(both) - shared))
+            return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-        one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-        other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        return pairs.join(one, "a").join(other, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+        # Sets meet in pairs of blocks, so one that has many partners is sent once per block and not once per partner.
+        blocks = -(-ids.count() // BLOCK_SETS)
+        pairs = pairs.select(*(F.pmod(F.xxhash64(side), F.lit(blocks)).alias(f"block_{side}") for side in ("a", "b")), "a", "b")
+        keys = [F.col("block_a").alias("to_a"), F.col("block_b").alias("to_b")]
+        sent = pairs.select(*keys, F.col("a").alias("id")).union(pairs.select(*keys, "b")).distinct().join(sets, "id")
+        return pairs.groupBy("block_a", "block_b").cogroup(sent.groupBy("to_a", "to_b")).applyInArrow(compare, "a long, b long")
 
 
 def _identity(shingles: np.ndarray, more: int = 0) -> int:
@@ -213,10 +218,10 @@ def _needed(percent: int, one: F.Column, other: F.Column) -> F.Column:
 
 
 def _with_hubs(holders: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Pairs of a set with sets of another part that stand for the holders of a shingle, at most `hubs` for a family."""
-    turn = F.struct("family", F.xxhash64("id", F.pmod("token", F.lit(hubs))).alias("turn"), "part", "id", "n")
-    chosen = holders.groupBy("token").agg(F.min(turn).alias("hub")).select("token", F.col("hub.part").alias("main"), F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"))
-    around = holders.withColumnsRenamed({"id": "b", "n": "n_b"}).join(chosen, "token").where((F.col("part") != F.col("main")) & _fits(percent))
+    """Pairs of a set with the few sets that stand for all holders of its shingles."""
+    turn = F.struct(F.xxhash64("id", F.pmod("token", F.lit(hubs))), "id", "n")
+    chosen = holders.groupBy("token").agg(F.min(turn).alias("hub")).select("token", F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"))
+    around = holders.withColumnsRenamed({"id": "b", "n": "n_b"}).join(chosen, "token").where((F.col("a") != F.col("b")) & _fits(percent))
     shared = around.groupBy("a", "b", "n_a", "n_b").agg(F.sum("weight").alias("shared"))
     return shared.where(hubs * F.col("shared") >= _needed(percent, F.col("n_a"), F.col("n_b"))).select("a", "b")
 
@@ -270,18 +275,11 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     # A shingle of two single sets gives their pair. The others first compare each set with hubs among the holders.
     low, high = (groups.select(F.col("grp").alias(g), F.col("id").alias(i), F.col("n").alias(f"n_{i}")) for g, i in (("low", "a"), ("high", "b")))
     pairs = shared.select("low", "high").distinct().join(low, "low").join(high, "high").where(_fits(percent)).select("a", "b")
-    parted = holders.withColumn("part", F.col("id")).withColumn("family", F.lit(0).cast("long"))
-    found = None
-    for hubs in HUBS:
-        pairs = _with_hubs(parted, hubs, percent).union(pairs).distinct()
-        links = join.links(pairs, sets)
-        found = (links if found is None else found.union(links)).checkpoint()
-        labels = components(found).checkpoint()
-        parted = holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part"))
-        parted = parted.withColumn("family", F.col("part")).checkpoint()
-        pairs = pairs.limit(0)
+    found = join.links(_with_hubs(holders, HUBS, percent).union(pairs).distinct(), sets).checkpoint()
+    labels = components(found).checkpoint()
 
     # Then all that share a shingle but no component are compared with each other.
+    parted = holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part")).checkpoint()
     labels = components(found.union(join.links(_apart(parted, percent), sets)))
 
     placed = signed.join(labels, signed["id"] == labels["node"], "left").select("key", "n", F.when(F.col("n") > 0, F.coalesce("label", "id")).alias("label"))
