@@ -21,7 +21,11 @@ PATTERNS = (
     ("bare", r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}", 0, 20),
 )
 BASE = ("assign", "access", "hex")
-ORDER = F.array_position(F.array(*(F.lit(kind) for kind, *_ in PATTERNS)), F.col("kind"))
+
+
+def _order() -> Column:
+    """Place of a span's kind in the list of patterns."""
+    return F.array_position(F.array(*(F.lit(kind) for kind, *_ in PATTERNS)), F.col("kind"))
 
 
 def _print(text: str) -> Column:
@@ -122,7 +126,7 @@ def secret_report(docs: DataFrame, *, key: str = "doc_id", text: str = "text", *
     """
     spans = secret_spans(docs, key=key, text=text, **options)
     per_text = spans.groupBy(key, "_print").agg(
-        F.sort_array(F.collect_list(F.struct("start", ORDER.alias("nth"), "kind", "end", "owners", "live"))).alias("found")
+        F.sort_array(F.collect_list(F.struct("start", _order().alias("nth"), "kind", "end", "owners", "live"))).alias("found")
     )
     found = F.coalesce("b.found", F.array().cast(per_text.schema["found"].dataType))
     rows = docs.select(key, _print(text).alias("_print")).alias("a").join(per_text.alias("b"), _same_row(key), "left")

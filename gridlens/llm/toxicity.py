@@ -149,8 +149,8 @@ def fit(
     grams = place[grams]
     per_text = np.diff(np.append(firsts, len(bounds) - 1))
     label = np.repeat(labels, per_text)
-    spare = np.arange(len(labels)) % 4 == 3  # not trained on, but used to set the range of the scores
     rng = np.random.default_rng(seed)
+    spare = rng.random(len(labels)) < 0.25  # not trained on, but used to set the range of the scores
     # The last vector stands for all rare n-grams and stays zero.
     vectors = np.append(rng.normal(0, 0.01, (len(known), width)), np.zeros((1, width)), 0).astype(np.float32)
     softmax = rng.normal(0, 1, width).astype(np.float32)
@@ -185,6 +185,8 @@ def fit(
             bias_seen += error.mean() ** 2
             bias -= 0.1 * error.mean() / np.sqrt(bias_seen)
     # The decay also shrinks the scores; a logistic fit on the spared texts gives them back their range.
+    if len(set(labels[spare].tolist())) < 2:
+        spare[:] = True
     value, slope, truth = strongest()[1][spare], 1.0, labels[spare]
     for _ in range(30):
         share = 1 / (1 + np.exp(-np.clip(value * slope + bias, -30, 30)))
