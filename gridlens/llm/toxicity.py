@@ -128,22 +128,21 @@ def fit(
     bits: int = 19,
     width: int = 8,
     steps: int = 600,
-    rate: float = 2.0,
-    decay: float = 0.0005,
+    rate: float = 0.1,
     seed: int = 7,
 ) -> ToxicityModel:
-    """Train n-gram vectors and softmax together by AdaGrad over mini-batches of passages.
+    """Train n-gram vectors and softmax together by gradient descent over mini-batches of passages.
 
     The first epochs take every passage under its document's label; the later ones take from each document
-    the passage that the model so far finds most toxic. N-grams found in too few texts (10, or fewer in a
-    small sample) keep a zero vector, as their weight would be chance; `decay` shrinks all vectors at each step for that reason. Without rows of both classes the model returns the share
+    the passage that the model so far finds most toxic. N-grams found in too few texts (6, or fewer in a
+    small sample) keep a zero vector, as their weight would be chance. Without rows of both classes the model returns the share
     of label 1 for every text.
     """
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 0.01, 0.99))
         return ToxicityModel(np.zeros(1 << bits, np.float32), float(np.log(share / (1 - share))))
     grams, bounds, firsts, texts_with = _bags(texts, bits)
-    known = np.flatnonzero(texts_with >= min(max(len(texts) // 300, 2), 10))
+    known = np.flatnonzero(texts_with >= min(max(len(texts) // 600, 2), 6))
     place = np.full(1 << bits, len(known), np.int32)
     place[known] = np.arange(len(known))
     grams = place[grams]
@@ -154,7 +153,7 @@ def fit(
     # The last vector stands for all rare n-grams and stays zero.
     vectors = np.append(rng.normal(0, 0.01, (len(known), width)), np.zeros((1, width)), 0).astype(np.float32)
     softmax = rng.normal(0, 1, width).astype(np.float32)
-    seen, softmax_seen, bias, bias_seen = np.full(len(vectors), 1e-6, np.float32), np.full(width, 1e-6), 0.0, 1e-6
+    softmax_seen, bias, bias_seen = np.full(width, 1e-6), 0.0, 1e-6
     scale = 200.0  # a few telling words among dozens must still move the mean
 
     def strongest() -> tuple[np.ndarray, np.ndarray]:
@@ -177,14 +176,13 @@ def fit(
             error = 1 / (1 + np.exp(-np.clip(mean @ softmax + bias, -30, 30))) - label[rows]
             pull = np.bincount(used, (error * share)[owner], len(found)).astype(np.float32)
             slope = mean.T @ error / len(rows)
-            seen[found] += pull**2
-            vectors[found] = now * (1 - decay) - (rate * pull / np.sqrt(seen[found]))[:, None] * softmax * 0.1
+            vectors[found] = now - (rate * pull)[:, None] * softmax
             vectors[-1] = 0
             softmax_seen += slope**2
             softmax -= (0.05 * slope / np.sqrt(softmax_seen)).astype(np.float32)
             bias_seen += error.mean() ** 2
             bias -= 0.1 * error.mean() / np.sqrt(bias_seen)
-    # The decay also shrinks the scores; a logistic fit on the spared texts gives them back their range.
+    # A logistic fit on the spared texts gives the scores the range of probabilities.
     if len(set(labels[spare].tolist())) < 2:
         spare[:] = True
     value, slope, truth = strongest()[1][spare], 1.0, labels[spare]
