@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 def stddev_from_moments(n: Column, s1: Column, s2: Column) -> Column:
     """Sample standard deviation from a count, a sum and a sum of squares.
 
-    ``s1`` and ``s2`` should be exact (decimal) sums; they are converted to
-    double only here.  NULL for fewer than two values.
+    ``s1`` and ``s2`` must be exact (decimal) sums.  They are moved to the
+    nearest whole number to the mean, still exactly, before anything is rounded
+    to double, so large values close together lose no digits.  NULL for fewer
+    than two values.
     """
-    nd = n.cast("double")
-    a = s1.cast("double")
-    b = s2.cast("double")
-    var = (b - a * a / nd) / (nd - F.lit(1.0))
+    count, total, squares = n.cast("decimal(12,0)"), s1.cast("decimal(22,4)"), s2.cast("decimal(30,8)")
+    near = F.round(s1.cast("double") / n).cast("decimal(7,0)")
+    a = (total - count * near).cast("double")
+    b = (squares - 2 * near * total + count * near * near).cast("double")
+    var = (b - a * a / n) / (n - F.lit(1.0))
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 

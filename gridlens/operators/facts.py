@@ -154,7 +154,7 @@ def context_weights(ctx: DataFrame) -> DataFrame:
 def daily_moments(zoned: DataFrame, ctx: DataFrame) -> DataFrame:
     """Weighted count, sum and sum of squares of ``dalmp`` per market day.
 
-    The sum is exact (decimal); the sum of squares is a double.
+    Both sums are exact (decimal).
     """
     rows = zoned.select("datetime", "marketday", "dalmp").join(small_side(context_weights(ctx)), "datetime")
     x = F.col("dalmp")
@@ -162,7 +162,7 @@ def daily_moments(zoned: DataFrame, ctx: DataFrame) -> DataFrame:
     return rows.groupBy("marketday").agg(
         F.sum(F.when(x.isNotNull(), w)).alias("n"),
         F.sum(x * w).alias("s1"),
-        F.sum(x.cast("double") * x.cast("double") * w).alias("s2"),
+        F.sum((x * x).cast("decimal(24,8)") * w.cast("decimal(6,0)")).alias("s2"),
     )
 
 

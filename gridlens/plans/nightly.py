@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +80,9 @@ REJECT_DDL = "feed string, source_file string, problems string, checked_at times
 def _read_log(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     try:
         return spark.read.schema(ddl).parquet(path)
-    except Exception:  # the log does not exist before the first landing
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ddl)
 
 
@@ -97,12 +100,13 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, wh: Warehouse | None
     manifest_path = f"{wh.root}/_landing/manifest"
     rejects_path = f"{wh.root}/_landing/rejects"
     landed = {r["source_file"] for r in _read_log(spark, manifest_path, MANIFEST_DDL).select("source_file").collect()}
+    rejected = {r["source_file"] for r in _read_log(spark, rejects_path, REJECT_DDL).select("source_file").collect()}
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     manifest_rows, reject_rows = [], []
     for feed in feeds:
         declared = struct(FEED_DDL[feed])
         for file in spark.read.parquet(feed_path(source_dir, feed)).inputFiles():
-            if file in landed:
+            if file in landed or file in rejected:
                 continue
             problems = schema_problems(spark.read.parquet(file).schema, declared)
             if problems:
@@ -123,17 +127,14 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, wh: Warehouse | None
     out = None
     for feed in feeds:
         paths = [r["landed_path"] for r in manifest.where(F.col("feed") == feed).select("landed_path").collect()]
-        if not paths:
-            continue
-        summary = spark.read.parquet(*paths).agg(
+        # A feed without any accepted file is listed with no rows.
+        rows = spark.read.parquet(*paths) if paths else spark.createDataFrame([], struct(FEED_DDL[feed]))
+        summary = rows.agg(
             F.count(F.lit(1)).alias("rows_loaded"),
             F.min("datetime").alias("min_datetime"),
             F.max("datetime").alias("max_datetime"),
         ).select(F.lit(feed).alias("feed"), "*")
         out = summary if out is None else out.unionByName(summary)
-    if out is None:
-        return spark.createDataFrame([], "feed string, rows_loaded bigint, min_datetime timestamp_ntz, "
-                                         "max_datetime timestamp_ntz")
     return out
 
 

@@ -42,16 +42,25 @@ def check_schema(actual: T.StructType, name: str, where: str) -> None:
         raise FeedSchemaError(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, name: str, path: str) -> None:
+    """Check the stored schema of every file of a feed, as a folder's files can differ."""
+    frame = spark.read.parquet(path)
+    files = frame.inputFiles()
+    for file in files if len(files) > 1 else []:
+        check_schema(spark.read.parquet(file).schema, name, file)
+    check_schema(frame.schema, name, path)
+
+
 def read_feed(spark: SparkSession, source_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    With ``validate`` the stored schema is checked first (a footer read, no
-    data scan).  The data is then read with the declared schema, so no later
+    With ``validate`` the stored schema of every file is checked first (footer
+    reads, no data scan).  The data is then read with the declared schema, so no later
     schema inference runs over the files.
     """
     path = feed_path(source_dir, name)
     if validate:
-        check_schema(spark.read.parquet(path).schema, name, path)
+        check_files(spark, name, path)
     return spark.read.schema(struct(FEED_DDL[name])).parquet(path)
 
 
@@ -74,8 +83,7 @@ class Feeds:
     def validate_all(self, names=None) -> None:
         """Check the stored schema of every feed before anything is written."""
         for name in names or FEED_DDL:
-            path = feed_path(self.source_dir, name)
-            check_schema(self.spark.read.parquet(path).schema, name, path)
+            check_files(self.spark, name, feed_path(self.source_dir, name))
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:

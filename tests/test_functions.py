@@ -5,11 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlens.functions.expressions import percent_error, whole_hours_between
 from gridlens.functions.keys import dense_ids, newest_rows
+from gridlens.functions.stats import stddev_from_moments
 from gridlens.operators.market import latest_prices
+from gridlens.plans.nightly import ingest_raw_feeds, landing_rejects
+from gridlens.sources.feeds import FeedSchemaError, read_feed
+from gridlens.sources.warehouse import Warehouse
 
 
 def test_dense_ids_are_dense_and_segmented(spark):
@@ -61,3 +66,28 @@ def test_percent_error_and_lead_hours(spark):
     out = df.select(percent_error("a", "f").alias("e"), whole_hours_between("p", "t").alias("h")).collect()
     assert out[0]["e"] == 20.0 and out[0]["h"] == 1
     assert out[1]["e"] is None and out[1]["h"] == -1
+
+
+def test_volatility_of_close_large_values_keeps_its_digits(spark):
+    rows = spark.createDataFrame([(650_000, "4999.9900"), (650_000, "5000.0000")], "w long, x string")
+    x = F.col("x").cast("decimal(18,4)")
+    sums = rows.agg(F.sum("w").alias("n"), F.sum(x * F.col("w")).alias("s1"), F.sum((x * x).cast("decimal(24,8)") * F.col("w")).alias("s2"))
+    got = sums.select(stddev_from_moments(F.col("n"), F.col("s1"), F.col("s2"))).first()[0]
+    assert abs(got - 0.005 * (1_300_000 / 1_299_999) ** 0.5) < 1e-10
+
+
+def test_every_file_of_a_feed_is_checked(spark, tmp_path):
+    path = str(tmp_path / "zone_loads.parquet")
+    good = spark.sql("select 1L objectid, timestamp_ntz'2024-01-01' datetime, cast(5 as decimal(18,4)) rtload")
+    good.coalesce(1).write.parquet(path)
+    good.drop("rtload").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(FeedSchemaError):
+        read_feed(spark, str(tmp_path), "zone_loads")
+
+
+def test_feeds_with_only_bad_files_are_listed_once(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "zone_loads.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for _ in range(2):
+        assert ingest_raw_feeds(spark, str(tmp_path), wh, ("zone_loads",)).first()["rows_loaded"] == 0
+    assert landing_rejects(spark, wh).count() == landing_rejects(spark, wh).select("source_file").distinct().count() > 0
