@@ -9,24 +9,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Says that something is under a licence that is named next or a few words on.
+UNDER = r"(?<!\b(not|never|longer) (be )?\w{1,12} )\bunder ((?!(not|than|unlike|instead) )\S+ ){0,12}?"
+GPL = r"(gnu general public licen[cs]e|(gnu )?gpl)( as published by the free software foundation)?( either)?( version)? ?v?"
+CC_BY = r"(cc by|(creative commons )?attribution)"
 #: Identifier and pattern of known sentences, in lower case with all but letters, digits and dots as single spaces.
 SENTENCES = (
-    ("mit-name", r"(released|licensed|distributed|available) under the (terms of the )?mit license"),
-    ("apache2-name", r"licensed under the apache license,? version 2\.0( the license)?"),
-    ("gpl3-name", r".*licensed under the gnu general public license,? version 3( or later)?"),
-    ("gpl2-name", r".*licensed under the gnu general public license,? version 2( or later)?"),
-    ("ccbync4-name", r"licensed under cc by nc 4\.0"),
-    ("ccby4-name", r"licensed under cc by 4\.0"),
-    ("reserved", r"all rights reserved"),
-    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software.*"),
-    ("notice", r"the above copyright notice and this permission notice shall be included in all copies.*"),
-    ("as-is", r"the software is provided as is without warranty of any kind.*"),
-    ("bsd-use", r"redistribution and use in source and binary forms.*are permitted provided that the following conditions are met.*"),
-    ("bsd-source", r"(1\. )?redistributions of source code must retain the above copyright notice.*"),
-    ("bsd-binary", r"(2\. )?redistributions in binary form must reproduce the above copyright notice.*"),
-    ("bsd-names", r"(3\. )?neither the name of .* may be used to endorse or promote products.*"),
-    ("apache2-comply", r"you may not use this file except in compliance with the license"),
-    ("gpl-free", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license.*version 3.*"),
+    ("mit-name", UNDER + r"(mit|expat) licen[cs]e\b"),
+    ("apache2-name", UNDER + r"apache( software)?( licen[cs]e)?( version)? v?2(\.0)?\b"),
+    ("gpl3-name", UNDER + GPL + r"3\b"),
+    ("gpl2-name", UNDER + GPL + r"2\b"),
+    ("ccbync4-name", UNDER + CC_BY + r" (nc|non ?commercial) 4\.0\b"),
+    ("ccby4-name", UNDER + CC_BY + r" 4\.0\b"),
+    ("reserved", r"\ball rights reserved\b"),
+    ("mit-grant", r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software\b"),
+    ("notice", r"\bthe above copyright notice and this permission notice( including the next paragraph)? shall be included in all copies\b"),
+    ("as-is", r"\bthe software is provided as is without warranty of any kind\b"),
+    ("bsd-use", r"\bredistribution and use in source and binary forms.* are permitted provided that the following conditions are met\b"),
+    ("bsd-source", r"\bredistributions of source code must retain the above copyright notice\b"),
+    ("bsd-binary", r"\bredistributions in binary form must reproduce the above copyright notice\b"),
+    ("bsd-names", r"\bneither the names? of .* may be used to endorse or promote products\b"),
+    ("apache2-comply", r"\byou may not use this file except in compliance with the license\b"),
+    ("gpl3-free", r"\bunder the terms of the gnu general public license.{1,60} version 3 of the license\b"),
+    ("gpl2-free", r"\bunder the terms of the gnu general public license.{1,60} version 2 of the license\b"),
 )
 #: Licence and the identifiers that its text has in this order; others may stand between them.
 RULES = (
@@ -34,8 +39,9 @@ RULES = (
     ("MIT", ("mit-grant", "notice", "as-is")),
     ("Apache-2.0", ("apache2-name",)),
     ("GPL-3.0", ("gpl3-name",)),
-    ("GPL-3.0", ("gpl-free",)),
+    ("GPL-3.0", ("gpl3-free",)),
     ("GPL-2.0", ("gpl2-name",)),
+    ("GPL-2.0", ("gpl2-free",)),
     ("CC-BY-NC-4.0", ("ccbync4-name",)),
     ("CC-BY-4.0", ("ccby4-name",)),
     ("BSD-3-Clause", ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")),
@@ -43,23 +49,29 @@ RULES = (
     ("proprietary", ("reserved",)),
 )
 #: Words of which every known sentence has one; other sentences need no lookup.
-TELLING = "licen[cs]e|permission|redistribut|rights reserved|software is provided|neither the name"
+TELLING = r"licen[cs]e|permission|redistribut|reserved|warranty|neither|apache|gpl|\bcc\b|attribution"
+#: Where sentences end. Stars also lead the lines of comments, so they are not taken for list items; "1." ends
+#: one by its full stop.
+ENDS = r"(?<=[.!?])\s+|\n[^\S\n]*\n\s*|\n[^\S\n]*(?=([-\u2022]|\(\w{1,2}\))\s)"
 
 
 def scan_licences(docs: DataFrame, *, text: str = "text", keep_text: bool = True) -> DataFrame:
     """`docs` with `licence_sentences`, the identifiers in order, and `licences`, those whose rules match.
 
-    A sentence ends at a line break or at a full stop, question or exclamation mark before white space. Null and
-    empty texts have no sentences; repeated sentences are listed as often as they occur. A longer rule hides
-    one that is its beginning. Existing columns of these names are replaced.
+    A sentence ends at a blank line, before a list item, or at a full stop, question or exclamation mark before
+    white space; single line breaks are white space. A sentence can hold several known ones. Null and empty texts
+    have no sentences; repeated sentences are listed as often as they occur. A longer rule hides one that is its
+    beginning, and rights reserved right before a grant are part of that licence. Existing columns of these names
+    are replaced.
     """
-    sentences = F.filter(F.split(text, r"(?<=[.!?])\s+|\s*\n\s*"), lambda s: F.lower(s).rlike(TELLING))
+    sentences = F.filter(F.split(text, ENDS), lambda s: F.lower(s).rlike(TELLING))
     plain = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+", " "), r"\.(?= |$)", "")))
 
     def identified(sentence: Column) -> Column:
-        return F.coalesce(*(F.when(sentence.rlike(f"^({pattern})$"), F.lit(name)) for name, pattern in SENTENCES))
+        places = F.array(*(F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("name")) for name, pattern in SENTENCES))
+        return F.transform(F.array_sort(F.filter(places, lambda p: p["at"] > 0)), lambda p: p["name"])
 
-    found = F.filter(F.transform(plain, identified), lambda i: i.isNotNull())
+    found = F.flatten(F.transform(plain, identified))
     found = F.when(F.lower(text).rlike(TELLING), found)
     out = docs.withColumn("licence_sentences", F.coalesce(found, F.array().cast("array<string>")))
     sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", " "), F.lit(" "))
@@ -75,4 +87,4 @@ def scan_licences(docs: DataFrame, *, text: str = "text", keep_text: bool = True
 
 
 def _in_order(rule: tuple[str, ...]) -> str:
-    return " " + " (?:.* )?".join(rule) + " "
+    return " " + " (?:.* )?".join(rule) + (" (?!mit-grant|bsd-use)" if rule == ("reserved",) else " ")
