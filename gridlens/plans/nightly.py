@@ -91,26 +91,27 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, wh: Warehouse | None
     """Land every file of the time-series feeds into typed tables.
 
     Each file's stored schema is checked against the feed's declared schema; a
-    mismatching file is rejected whole and recorded with its problems.  A
-    manifest records landed files, so landing the same files again adds
-    nothing.  Landed rows carry their source file and load time.  Returns, per
+    mismatching file is rejected whole and recorded once with its problems; it
+    is checked again by every run and landed once it is valid.  A manifest
+    records landed files, so landing the same files again adds nothing.  Landed rows carry their source file and load time.  Returns, per
     feed, the rows loaded so far and their time range.
     """
     wh = wh or Warehouse.for_session(spark)
     manifest_path = f"{wh.root}/_landing/manifest"
     rejects_path = f"{wh.root}/_landing/rejects"
     landed = {r["source_file"] for r in _read_log(spark, manifest_path, MANIFEST_DDL).select("source_file").collect()}
-    rejected = {r["source_file"] for r in _read_log(spark, rejects_path, REJECT_DDL).select("source_file").collect()}
+    rejected = {tuple(r) for r in _read_log(spark, rejects_path, REJECT_DDL).select("source_file", "problems").collect()}
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     manifest_rows, reject_rows = [], []
     for feed in feeds:
         declared = struct(FEED_DDL[feed])
         for file in spark.read.parquet(feed_path(source_dir, feed)).inputFiles():
-            if file in landed or file in rejected:
+            if file in landed:
                 continue
-            problems = schema_problems(spark.read.parquet(file).schema, declared)
+            problems = "; ".join(schema_problems(spark.read.parquet(file).schema, declared))
             if problems:
-                reject_rows.append((feed, file, "; ".join(problems), now))
+                if (file, problems) not in rejected:
+                    reject_rows.append((feed, file, problems, now))
                 continue
             rows = spark.read.schema(declared).parquet(file).withColumns(
                 {"_source_file": F.lit(file), "_loaded_at": F.lit(now).cast("timestamp_ntz")}

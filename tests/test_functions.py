@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +93,17 @@ def test_feeds_with_only_bad_files_are_listed_once(spark, tmp_path):
     for _ in range(2):
         assert ingest_raw_feeds(spark, str(tmp_path), wh, ("zone_loads",)).first()["rows_loaded"] == 0
     assert landing_rejects(spark, wh).count() == landing_rejects(spark, wh).select("source_file").distinct().count() > 0
+
+
+def test_a_rejected_file_is_landed_once_it_is_corrected(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    folder = tmp_path / "zone_loads.parquet"
+    folder.mkdir()
+    bad = pa.table({"objectid": [1]})
+    good = bad.append_column("datetime", pa.array([dt.datetime(2024, 1, 1)], pa.timestamp("us"))).append_column("rtload", pa.array([Decimal(5)], pa.decimal128(18, 4)))
+    loaded = []
+    for table in (bad, bad, good, good):
+        pq.write_table(table, folder / "part-0.parquet")
+        loaded.append(ingest_raw_feeds(spark, str(tmp_path), wh, ("zone_loads",)).first()["rows_loaded"])
+    assert loaded == [0, 0, 1, 1]
+    assert landing_rejects(spark, wh).count() == 1
