@@ -95,11 +95,16 @@ def _prefix(shingles: np.ndarray, percent: int) -> np.ndarray:
     return shingles[: len(shingles) - -(-len(shingles) * percent // 100) + 1]
 
 
+def row_hash(key: str, text: str) -> F.Column:
+    """Identity of a row by its key and text."""
+    return F.xxhash64(key, text)
+
+
 class SimilarityJoin:
     """Links documents whose shingle sets have a Jaccard similarity of `percent` or more."""
 
     def __init__(self, docs: DataFrame, *, key: str, text: str, words: int, percent: int) -> None:
-        self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
+        self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), row_hash(key, text).alias("row"))
         self.words, self.percent = words, percent
         self.spark = docs.sparkSession
         self.counts = self.spark.sparkContext.broadcast(self._counts())
@@ -249,7 +254,7 @@ def _apart(holders: DataFrame, percent: int) -> DataFrame:
     return reach.join(theirs, ["token", "other", "band"]).where(_fits(percent)).select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = 75) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = 75, rows: bool = False) -> DataFrame:
     """One row per document: the key, `n_shingles`, and `component_id`, the least key it is linked with over any steps.
 
     Words are divided by ASCII white space, with A-Z in lower case. Documents link when their sets of
@@ -257,6 +262,10 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     is one shingle; null, empty and blank texts have no shingles and link with nothing. Rows that repeat a key
     each give a row. Sets are told apart by 64-bit hashes. Steps are kept in
     `spark.checkpoint.dir`.
+
+    With `rows` there are also `row`, the `row_hash` of key and text, and `first_row`, that of the one row which
+    stands for the component: of its least key, the least hash. Unlike the key it tells apart rows that repeat a
+    key with other texts. It is the row's own where nothing is linked, and null where no linked row has a key.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     join = SimilarityJoin(docs, key=key, text=text, words=words, percent=percent)
@@ -282,7 +291,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     parted = holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part")).checkpoint()
     labels = components(found.union(join.links(_apart(parted, percent), sets)))
 
-    placed = signed.join(labels, signed["id"] == labels["node"], "left").select("key", "n", F.when(F.col("n") > 0, F.coalesce("label", "id")).alias("label"))
+    placed = signed.join(labels, signed["id"] == labels["node"], "left").select("key", "row", "n", F.when(F.col("n") > 0, F.coalesce("label", "id")).alias("label"))
     placed = placed.checkpoint()
-    least = placed.where("label is not null").groupBy("label").agg(F.min("key").alias("least"))
-    return placed.join(least, "label", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("least", "key").alias("component_id"))
+    least = placed.where("label is not null and key is not null").groupBy("label").agg(F.min(F.struct("key", "row")).alias("least"))
+    first = F.when(F.col("label").isNull(), F.col("row")).otherwise(F.col("least.row"))
+    more = [F.col("row"), first.alias("first_row")] if rows else []
+    return placed.join(least, "label", "left").select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("least.key", "key").alias("component_id"), *more)

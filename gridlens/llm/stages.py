@@ -9,7 +9,7 @@ from gridlens.llm import quality, toxicity
 from gridlens.llm.jobs import THRESHOLD, quality_model, tokenizer, toxicity_model
 from gridlens.llm.packing import pack, token_pieces
 from gridlens.llm.secret_scan import redact
-from gridlens.llm.similarity_join import near_duplicates
+from gridlens.llm.similarity_join import near_duplicates, row_hash
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,14 +27,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the least id.
 
-    Documents without an id all stay; of rows that repeat an id one stays. Only ids are shuffled for this, and
-    the texts of repeated ids.
+    Documents without an id all stay. Rows that repeat an id are judged each by its own text; of those that repeat
+    the text too, one stays.
     """
-    linked = near_duplicates(docs).checkpoint()
-    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = linked.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    own = ["doc_id", "_row"]
+    linked = near_duplicates(docs, rows=True).where("doc_id is not null").withColumnRenamed("row", "_row").checkpoint()
+    copies = linked.where("_row <> first_row").select(own).distinct()
+    repeated = linked.where("_row = first_row").groupBy(own).count().where("count > 1").select(own)
+    docs_by_row = docs.withColumn("_row", row_hash("doc_id", "text"))
+    single = docs_by_row.join(copies.union(repeated), own, "left_anti")
+    return single.unionByName(docs_by_row.join(repeated, own, "left_semi").dropDuplicates(own)).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
