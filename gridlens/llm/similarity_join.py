@@ -245,7 +245,9 @@ def _apart(holders: DataFrame, percent: int) -> DataFrame:
     mine = holders.select("token", "weight", "part", F.col("id").alias("b"), F.col("n").alias("n_b"))
     fitting = (100 * F.col("high") >= percent * F.col("n_b")) & (percent * F.col("low") <= 100 * F.col("n_b"))
     reach = mine.join(held, "token").where((F.col("other") < F.col("part")) & fitting)
-    least = F.least(*(_needed(percent, F.col(end), F.col("n_b")) for end in ("low", "high")))
+    # Above `n_b` the number falls with the size but for rounding, so a size before `high` can need one less.
+    rounding = (F.col("high") > F.col("n_b")).cast("int")
+    least = F.least(_needed(percent, F.col("low"), F.col("n_b")), _needed(percent, F.col("high"), F.col("n_b")) - rounding)
     of_part = Window.partitionBy("b", "other", "band")
     frequent_first = of_part.orderBy(F.desc("held"), "token").rowsBetween(Window.unboundedPreceding, 0)
     reach = reach.withColumn("needed", F.min(least).over(of_part)).withColumn("passed", F.sum("weight").over(frequent_first))
