@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import quality, toxicity
 from gridlens.llm.bpe import with_decoded_bytes, with_token_ids
+from gridlens.llm.clustering import cluster
 from gridlens.llm.labelled import in_fold, training_sample
 from gridlens.llm.licences import scan_licences
 from gridlens.llm.neighbours import nearest
@@ -16,8 +18,12 @@ from gridlens.llm.packing import pack, token_pieces
 from gridlens.llm.ranking import search
 from gridlens.llm.secret_scan import BASE, secret_report
 from gridlens.llm.similarity_join import near_duplicates
+from gridlens.llm.token_counts import with_token_counts
+from gridlens.llm.vector_codes import with_codes
+from gridlens.sources.warehouse import ensure_checkpoint_dir
 
 THRESHOLD = 0.7
+TOKEN_LIMIT = 4096
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,3 +129,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def recognise_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states, with the sentences by which they were recognised."""
     return scan_licences(table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every vector, its error, and the error of all vectors with the same label."""
+    coded, books = with_codes(table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    coded = coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), "error").checkpoint()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, coded["label"].eqNullSafe(totals["of"])).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, its distance from the centroid, and these distances summed by cluster and over all."""
+    ensure_checkpoint_dir(spark)
+    placed, centroids = cluster(table(spark, folder, "embeddings"))
+    placed = placed.select("vec_id", "cluster", "distance").checkpoint()
+    sums = {r["cluster"]: r["inertia"] for r in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    rows = [(n, sums.get(n, 0), sum(sums.values()), digest) for n, digest in enumerate(digests)]
+    # One row per centroid, so the join's small side is bounded by their number.
+    details = spark.createDataFrame(rows, "cluster long, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(details), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the length of a training sequence."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sized = docs.select("doc_id", "text", F.octet_length("text").cast("long").alias("n_bytes"))
+    counted = with_token_counts(sized, tokenizer("piece_bpe_32k.model"), keep_text=False)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
