@@ -19,21 +19,30 @@ WIDTH, STEP, EMBEDDED, FILTERS = 8, 2, 4, 24
 SLICE = 1 << 18
 
 
-def chunk_starts(offsets: np.ndarray) -> tuple[np.ndarray, int]:
-    """First chunk of each row in a layout that pads rows to whole steps and keeps chunks of one row apart."""
-    sizes = (np.diff(offsets) + WIDTH + STEP - 1) // STEP
-    ends = np.cumsum(sizes)
-    return ends - sizes, int(ends[-1])
+def chunk_spans(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """First chunk of each row and the one after its last, in a layout where no row's chunk reaches another row.
+
+    A chunk starts at every `STEP` bytes of the row, the last ones reach into zeros that follow it.
+    """
+    sizes = np.maximum(-(-np.diff(offsets) // STEP), 1)
+    ends = np.cumsum(sizes + WIDTH // STEP - 1)
+    starts = ends - sizes - WIDTH // STEP + 1
+    return starts, starts + sizes, int(ends[-1])
 
 
 def padded(flat: np.ndarray, offsets: np.ndarray, starts: np.ndarray, chunks: int) -> np.ndarray:
-    """The rows' bytes in the layout of `chunk_starts`, with zero bytes between rows."""
+    """The rows' bytes in the layout of `chunk_spans`, with zero bytes between rows."""
     out = np.zeros(chunks * STEP + WIDTH, np.uint8)
     shift = np.repeat(starts * STEP - offsets[:-1], np.diff(offsets))
     out[np.arange(len(flat)) + shift] = flat
     return out
 
 
+def strongest(responses: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Greatest response of each filter over each span of chunks. All spans end before the last chunk."""
+    return np.maximum.reduceat(responses, np.stack([starts, ends], 1).ravel(), axis=0)[::2]
+
+
 def chunk_view(embedded: np.ndarray, chunks: int) -> np.ndarray:
     """Overlapping chunks of embedded bytes, one per row, without copying."""
     row, column = embedded.strides
@@ -51,22 +60,21 @@ class QualityModel:
     bias: float
 
     def probabilities(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Probability of each row; an empty row is scored from the padding alone."""
+        """Probability of each row, from its own bytes alone; an empty row is scored from the padding."""
         out = np.zeros(len(offsets) - 1)
         for first, last in row_slices(offsets, SLICE):
-            bounds = offsets[first : last + 1] - offsets[first]
-            starts, chunks = chunk_starts(bounds)
-            bytes_ = padded(flat[offsets[first] : offsets[last]], bounds, starts, chunks)
             # A row longer than the slice is convolved piece by piece, so memory stays bounded.
             best = np.full((last - first, FILTERS), -np.inf, np.float32)
-            for at in range(0, chunks, SLICE):
-                to = min(at + SLICE, chunks)
-                part = chunk_view(self.embedding[bytes_[at * STEP : to * STEP + WIDTH]], to - at) @ self.filters
-                rows = np.arange(np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, to, "left"))
-                best[rows] = np.maximum(best[rows], np.maximum.reduceat(part, np.maximum(starts[rows] - at, 0), axis=0))
+            for at in range(offsets[first], max(offsets[last], offsets[first] + 1), SLICE):
+                bounds = np.clip(offsets[first : last + 1], at, at + SLICE + WIDTH - STEP) - at
+                starts, ends, chunks = chunk_spans(bounds)
+                bytes_ = padded(flat[at : at + bounds[-1]], bounds, starts, chunks)
+                ends = np.minimum(ends, starts + SLICE // STEP)
+                best = np.maximum(best, strongest(chunk_view(self.embedding[bytes_], chunks + 1) @ self.filters, starts, ends))
             pooled = np.maximum(best + self.shift, 0)
             out[first:last] = 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.bias, -60, 60)))
-        return out
+        # Products of large arrays are rounded by their shape; the last digits would depend on the other rows.
+        return np.round(out, 5)
 
 
 def fit(texts: list[str], labels: np.ndarray, *, steps: int = 800, rate: float = 0.01, batch: int = 32, seed: int = 5) -> QualityModel:
@@ -94,15 +102,14 @@ def fit(texts: list[str], labels: np.ndarray, *, steps: int = 800, rate: float =
         for at in range(0, len(order), batch):
             rows = order[at : at + batch]
             offsets = np.cumsum([0, *(len(coded[r]) for r in rows)])
-            starts, chunks = chunk_starts(offsets)
+            starts, ends, chunks = chunk_spans(offsets)
             bytes_ = padded(np.concatenate([coded[r] for r in rows]), offsets, starts, chunks)
-            responses = chunk_view(p["embedding"][bytes_], chunks) @ p["filters"]
-            best = np.maximum.reduceat(responses, starts, axis=0)
+            responses = chunk_view(p["embedding"][bytes_], chunks + 1) @ p["filters"]
+            best = strongest(responses, starts, ends)
             pooled = np.maximum(best + p["shift"], 0)
             error = (1 / (1 + np.exp(-np.clip(pooled @ p["weights"] + p["bias"], -30, 30))) - labels[rows]) / len(rows)
             back = error[:, None] * p["weights"] * (pooled > 0)
             # Only the chunk that won the pooling passes its error on.
-            ends = np.append(starts[1:], chunks)
             won = np.array([s + responses[s:e].argmax(0) for s, e in zip(starts, ends, strict=True)])
             seen = bytes_[won[..., None] * STEP + np.arange(WIDTH)]
             inputs = p["embedding"][seen].reshape(len(rows), FILTERS, -1)
@@ -126,6 +133,7 @@ def fit(texts: list[str], labels: np.ndarray, *, steps: int = 800, rate: float =
 def score(docs: DataFrame, model: QualityModel, *, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
     """`docs` with the probability, from 0 to 1, that each whole text is of good quality.
 
-    Null and empty texts get the score of a text without content. A column already called `name` is replaced.
+    A score depends on the row's text alone. Null and empty texts get the score of a text without content, long texts
+    are read to their end. A column already called `name` is replaced, all others pass, and repeated rows stay.
     """
     return with_text_column(docs, text, name, T.DoubleType(), model.probabilities, drop=[] if keep_text else [text])

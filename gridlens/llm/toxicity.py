@@ -38,25 +38,35 @@ def _letters() -> np.ndarray:
 LETTERS = _letters()
 
 
-def subwords(flat: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def bordered(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' bytes with a border before and after each row, and the offsets of the rows in them."""
+    places = np.stack([offsets[:-1], offsets[1:]], 1).ravel()
+    return np.insert(flat, places, BORDER), offsets + 2 * np.arange(len(offsets))
+
+
+def subwords(spelt: np.ndarray, rows: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, the bucket of the n-gram at every byte and whether it counts.
 
-    It counts if it lies within one word and does not repeat the previous word at the same place; a word
-    repeated over and over would otherwise make up the whole mean.
+    `spelt` has borders around every row, `rows` their offsets. An n-gram counts if it lies within one word and its
+    borders and does not repeat the row's previous word at the same place; a word repeated over and over would
+    otherwise make up the whole mean.
     """
-    spelt = np.concatenate([LETTERS[flat], np.full(max(SIZES), BORDER, np.uint8)])
+    n = len(spelt)
+    spelt = np.concatenate([LETTERS[spelt], np.full(max(SIZES), BORDER, np.uint8)])
     letter = spelt != BORDER
-    n = len(flat)
     code = spelt[:n].astype(np.uint32)
     within = np.ones(n, bool)
-    starts = np.flatnonzero(letter[:n] & ~np.append(False, letter[: n - 1])) if n else np.zeros(0, int)
+    # A word's n-grams start at the border before it.
+    starts = np.flatnonzero(letter[1:n] & ~letter[: n - 1])
+    first = np.isin(np.arange(len(starts)), np.searchsorted(starts, rows[:-1]))
     for size in range(2, max(SIZES) + 1):
         code = code * np.uint32(0x01000193) + spelt[size - 1 : size - 1 + n]
         if size > 2:
             within &= letter[size - 2 : size - 2 + n]
         if size == 3 and len(starts) > 1:
             here = np.arange(starts[1], n)
-            within[here] &= code[here] != code[here - np.repeat(np.diff(starts), np.diff(np.append(starts[1:], n)))]
+            sizes = np.diff(np.append(starts[1:], n))
+            within[here] &= np.repeat(first[1:], sizes) | (code[here] != code[here - np.repeat(np.diff(starts), sizes)])
         if size in SIZES:
             mixed = (code ^ (code >> np.uint32(15))) * np.uint32(0x9E3779B1 + 2 * size)
             yield mixed >> np.uint32(32 - bits), within
@@ -85,40 +95,36 @@ class ToxicityModel:
         return int(len(self.weights)).bit_length() - 1
 
     def probabilities(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Probability of each row; rows without any n-gram get that of the bias alone."""
-        out = np.zeros(len(offsets) - 1)
+        """Probability of each row, from its own text alone; rows without any n-gram get that of the bias alone."""
+        out = np.full(len(offsets) - 1, -np.inf)
         for first, last in row_slices(offsets, SLICE):
-            bounds = offsets[first : last + 1] - offsets[first]
-            # A border between rows keeps n-grams inside their row.
-            part = np.insert(flat[offsets[first] : offsets[last]], bounds[1:], BORDER)
-            starts, ends, rows = passages(bounds + np.arange(last - first + 1))
-            total, count = np.zeros(len(part) + 1), np.zeros(len(part) + 1, np.int64)
-            for bucket, within in subwords(part, self.bits):
-                total[1:] += np.where(within, self.weights[bucket], 0)
-                count[1:] += within
-            total, count = np.cumsum(total), np.cumsum(count)
-            mean = (total[ends] - total[starts]) / np.maximum(count[ends] - count[starts], LEAST_NGRAMS)
-            out[first:last] = 1 / (1 + np.exp(-np.clip(np.maximum.reduceat(mean, rows) + self.bias, -60, 60)))
-        return out
-
-
-def _bags(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """N-gram buckets of all passages one after another, the passages' bounds in them, each text's first
-    passage, and the number of texts that hold each n-gram."""
-    found, sizes, firsts, passed = [], [], [], 0
+            # A row longer than the slice is read in parts, so memory stays bounded.
+            for at in range(offsets[first], max(offsets[last], offsets[first] + 1), SLICE):
+                bounds = np.clip(offsets[first : last + 1], at, at + SLICE) - at
+                part, bounds = bordered(flat[at : at + bounds[-1]], bounds)
+                starts, ends, rows = passages(bounds)
+                total, count = np.zeros(len(part) + 1), np.zeros(len(part) + 1, np.int64)
+                for bucket, within in subwords(part, bounds, self.bits):
+                    total[1:] += np.where(within, self.weights[bucket], 0)
+                    count[1:] += within
+                total, count = np.cumsum(total), np.cumsum(count)
+                mean = (total[ends] - total[starts]) / np.maximum(count[ends] - count[starts], LEAST_NGRAMS)
+                out[first:last] = np.maximum(out[first:last], np.maximum.reduceat(mean, rows))
+        # Sums over many rows are rounded; the last digits would depend on the other rows.
+        return np.round(1 / (1 + np.exp(-np.clip(out + self.bias, -60, 60))), 6)
+
+
+def _grams(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram buckets at every byte of all texts by size (-1 where none counts), start and end of all passages,
+    each text's first passage, and the number of texts that hold each n-gram."""
+    coded = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    spelt, offsets = bordered(np.concatenate(coded), np.cumsum([0, *map(len, coded)]))
+    grams = np.stack([np.where(within, bucket.astype(np.int32), -1) for bucket, within in subwords(spelt, offsets, bits)], 1)
     texts_with = np.zeros(1 << bits, np.int32)
-    for text in texts:
-        spelt = np.frombuffer(f"{text} ".encode(), np.uint8)
-        starts, ends, _ = passages(np.array([0, len(spelt)]))
-        grams = [(bucket, within) for bucket, within in subwords(spelt, bits)]
-        for start, end in zip(starts, ends, strict=True):
-            bag = np.concatenate([bucket[start:end][within[start:end]] for bucket, within in grams])
-            found.append(bag.astype(np.int32))
-            sizes.append(len(bag))
-        firsts.append(passed)
-        passed += len(starts)
-        texts_with[np.unique(np.concatenate(found[firsts[-1] :]))] += 1
-    return np.concatenate(found), np.cumsum([0, *sizes]), np.array(firsts), texts_with
+    for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+        found = np.unique(grams[start:end])
+        texts_with[found[found >= 0]] += 1
+    return grams, *passages(offsets), texts_with
 
 
 def fit(
@@ -141,13 +147,17 @@ def fit(
     if len(set(labels.tolist())) < 2:
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 0.01, 0.99))
         return ToxicityModel(np.zeros(1 << bits, np.float32), float(np.log(share / (1 - share))))
-    grams, bounds, firsts, texts_with = _bags(texts, bits)
+    grams, starts, ends, firsts, texts_with = _grams(texts, bits)
     known = np.flatnonzero(texts_with >= min(max(len(texts) // 600, 2), 6))
-    place = np.full(1 << bits, len(known), np.int32)
-    place[known] = np.arange(len(known))
-    grams = place[grams]
-    per_text = np.diff(np.append(firsts, len(bounds) - 1))
+    # Places after the known n-grams: one for all rare ones, and one, reached by -1, for those that don't count.
+    place = np.full((1 << bits) + 1, len(known), np.int32)
+    place[known], place[-1] = np.arange(len(known)), len(known) + 1
+    for column in grams.T:
+        column[:] = place[column]
+    per_text = np.diff(np.append(firsts, len(starts)))
     label = np.repeat(labels, per_text)
+    counted = np.append(0, np.cumsum((grams <= len(known)).sum(1)))
+    sizes_of = counted[ends] - counted[starts]
     rng = np.random.default_rng(seed)
     spare = rng.random(len(labels)) < 0.25  # not trained on, but used to set the range of the scores
     # The last vector stands for all rare n-grams and stays zero.
@@ -158,8 +168,11 @@ def fit(
 
     def strongest() -> tuple[np.ndarray, np.ndarray]:
         """The most toxic passage of each text, and its mean times the softmax."""
-        total = np.append(0, np.cumsum((vectors @ softmax * scale)[grams], dtype=np.float64))
-        mean = np.diff(total[bounds]) / np.maximum(np.diff(bounds), LEAST_NGRAMS)
+        weights, total = np.append(vectors @ softmax * scale, np.float32(0)), np.zeros(len(grams) + 1)
+        for column in grams.T:
+            total[1:] += weights[column]
+        total = np.cumsum(total)
+        mean = (total[ends] - total[starts]) / np.maximum(sizes_of, LEAST_NGRAMS)
         best = np.array([f + mean[f : f + n].argmax() for f, n in zip(firsts, per_text, strict=True)])
         return best, mean[best]
 
@@ -167,8 +180,9 @@ def fit(
         order = rng.permutation(strongest()[0][~spare] if epoch > 1 else np.flatnonzero(~np.repeat(spare, per_text)))
         for at in range(0, len(order), 64):
             rows = order[at : at + 64]
-            sizes = bounds[rows + 1] - bounds[rows]
-            found, used = np.unique(grams[np.concatenate([np.arange(bounds[r], bounds[r + 1]) for r in rows])], return_inverse=True)
+            sizes = sizes_of[rows]
+            bags = np.concatenate([grams[starts[r] : ends[r]].ravel() for r in rows])
+            found, used = np.unique(bags[bags <= len(known)], return_inverse=True)
             now = vectors[found]
             owner = np.repeat(np.arange(len(rows)), sizes)
             share = scale / np.maximum(sizes, LEAST_NGRAMS)
@@ -199,6 +213,7 @@ def fit(
 def score(docs: DataFrame, model: ToxicityModel, *, text: str = "text", name: str = "score", keep_text: bool = True) -> DataFrame:
     """`docs` with the probability, from 0 to 1, that each whole text is toxic.
 
-    Null and empty texts get the model's base probability. A column already called `name` is replaced.
+    A score depends on the row's text alone. Null and empty texts get the model's base probability, long texts are read
+    to their end. A column already called `name` is replaced, all others pass, and repeated rows stay.
     """
     return with_text_column(docs, text, name, T.DoubleType(), model.probabilities, drop=[] if keep_text else [text])
