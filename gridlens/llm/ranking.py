@@ -20,9 +20,9 @@ from gridlens.llm.shingles import word_hashes
 from gridlens.sources.warehouse import ensure_checkpoint_dir
 
 BLOCK_DOCS = 64
-SHARD_POSTINGS = 3_000_000
+SHARD_POSTINGS = 1_000_000
 #: Query words that one pass over the corpus answers; more queries take more passes.
-PASS_WORDS = 4_000_000
+PASS_WORDS = 2_000_000
 
 
 def _counted(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -52,7 +52,7 @@ def _frequencies(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 64 << 20):
+            for part in text_slices(batch, "text"):
                 found = list(_counted(part))
                 words, docs = np.unique(np.concatenate([w for w, *_ in found]), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"word": pa.array([*words.view(np.int64).tolist(), None], pa.int64()), "docs": pa.array([*docs.tolist(), sum(n for *_, n in found)], pa.int64())})

@@ -31,8 +31,8 @@ COUNT_BITS, MARK_BITS = 21, 26
 CHUNKS = 256
 #: At first a set is compared with up to so many others that stand for all holders of its shingles.
 HUBS = 8
-#: Sets that are compared in one block.
-BLOCK_SETS = 2000
+#: Shingles of all sets in one block, on average. Two blocks at a time are compared.
+BLOCK_SHINGLES = 1_000_000
 
 
 def _summed(parts: DataFrame, size: int, kind: type) -> np.ndarray:
@@ -62,10 +62,11 @@ def _marks(hashes: DataFrame) -> np.ndarray:
     """Bits set for the hashes of a one-column table. Others may share a bit, so a mark only rules out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(1 << MARK_BITS, bool)
+        marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
         for batch in batches:
-            marks[_place(batch.column(0).to_numpy().view(np.uint64))] = True
-        yield _chunks(np.packbits(marks, bitorder="little"))
+            place = _place(batch.column(0).to_numpy().view(np.uint64))
+            np.bitwise_or.at(marks, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
+        yield _chunks(marks)
 
     return _summed(hashes.mapInArrow(run, "chunk int, part binary"), 1 << (MARK_BITS - 3), np.uint8)
 
@@ -172,7 +173,8 @@ class SimilarityJoin:
         """Those pairs of sets (`a`, `b`) that are similar enough, compared in full. `holders` names a `row` for each `id`."""
         pairs = pairs.checkpoint()
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        rows = self.spark.sparkContext.broadcast(_marks(holders.join(ids, "id").select("row")))
+        wanted = holders.join(ids, "id").select("row", "n").checkpoint()
+        rows = self.spark.sparkContext.broadcast(_marks(wanted.select("row")))
 
         def each(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> pa.RecordBatch:
             ids = [_identity(s) for s in sets]
@@ -192,7 +194,7 @@ class SimilarityJoin:
             return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
         # Sets meet in pairs of blocks, so one that has many partners is sent once per block and not once per partner.
-        blocks = -(-ids.count() // BLOCK_SETS)
+        blocks = -(-(wanted.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES)
         pairs = pairs.select(*(F.pmod(F.xxhash64(side), F.lit(blocks)).alias(f"block_{side}") for side in ("a", "b")), "a", "b")
         keys = [F.col("block_a").alias("to_a"), F.col("block_b").alias("to_b")]
         sent = pairs.select(*keys, F.col("a").alias("id")).union(pairs.select(*keys, "b")).distinct().join(sets, "id")
