@@ -36,9 +36,6 @@ class MarketConfig:
     # Display caps of the daily and hourly charts (None lifts them).
     daily_cap: int | None = 200
     hourly_cap: int | None = 800
-    # Join sides with more rows than this are joined by shuffle instead of
-    # broadcast (about 50 MB of calendar-context rows).
-    broadcast_row_limit: int = 500_000
 
     @property
     def forecast_series(self) -> tuple[int, int, int]:

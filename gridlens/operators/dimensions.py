@@ -10,7 +10,6 @@ skipped for that snapshot and reported instead.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -198,43 +197,28 @@ def scd2_open(closed: DataFrame, source: DataFrame, as_of) -> DataFrame:
     return closed.select(*SCD2_COLS).unionByName(opened.select(*SCD2_COLS))
 
 
-def _history_fold(null_safe: bool):
-    """Per-key fold of type-2 merges over that key's snapshot listings.
+VERSION = "struct<objectname:string,zone:string,valid_from:date,valid_to:date,is_current:boolean>"
 
-    One call sees one key's listings (at most one per snapshot), so its size is
-    bounded by the number of snapshots, not by the data.
-    """
 
-    def changed(a, b) -> bool:
-        a_na, b_na = pd.isna(a), pd.isna(b)
-        if null_safe:
-            return (a_na != b_na) or (not a_na and not b_na and a != b)
-        return (not a_na) and (not b_na) and a != b
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("as_of")
-        out: list[dict] = []
-        current: dict | None = None
-        for row in pdf.itertuples(index=False):
-            if current is not None and (
-                changed(current["objectname"], row.objectname) or changed(current["zone"], row.zone)
-            ):
-                current["valid_to"] = row.as_of
-                current["is_current"] = False
-                current = None
-            if current is None:
-                current = {
-                    "objectid": row.objectid,
-                    "objectname": None if pd.isna(row.objectname) else row.objectname,
-                    "zone": None if pd.isna(row.zone) else row.zone,
-                    "valid_from": row.as_of,
-                    "valid_to": None,
-                    "is_current": True,
-                }
-                out.append(current)
-        return pd.DataFrame(out, columns=SCD2_COLS[1:])
-
-    return fold
+def _merge_listing(null_safe: bool):
+    """Step of a fold over a key's listings in date order: the versions so far, after one more snapshot."""
+
+    def merge(versions: Column, listing: Column) -> Column:
+        last = F.get(versions, F.size(versions) - 1)
+        opened = F.struct(
+            listing["objectname"].alias("objectname"), listing["zone"].alias("zone"), listing["as_of"].alias("valid_from"),
+            F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"),
+        )
+        closed = last.withField("valid_to", listing["as_of"]).withField("is_current", F.lit(False))
+        changed = differs(last["objectname"], listing["objectname"], null_safe) | differs(last["zone"], listing["zone"], null_safe)
+        earlier = F.slice(versions, 1, F.greatest(F.size(versions) - 1, F.lit(0)))
+        return (
+            F.when(F.size(versions) == 0, F.array(opened))
+            .when(changed, F.concat(earlier, F.array(closed, opened)))
+            .otherwise(versions)
+        )
+
+    return merge
 
 
 def replay_scd2(objects: DataFrame, objecttype: str = "load_zone", null_safe: bool = False) -> DataFrame:
@@ -244,9 +228,12 @@ def replay_scd2(objects: DataFrame, objecttype: str = "load_zone", null_safe: bo
     snapshot, but done as one shuffle by key: each key's listings are folded
     in date order.  Versions are numbered per ``valid_from``, exactly as the
     step-by-step merge numbers the versions it opens, so ids never change when
-    more snapshots are replayed and later versions have larger ids.
+    more snapshots are replayed and later versions have larger ids.  A key has at
+    most one listing per snapshot, which bounds the arrays.
     """
-    members = clean_members(objects, objecttype)
-    schema = "objectid bigint, objectname string, zone string, valid_from date, valid_to date, is_current boolean"
-    versions = members.groupBy("objectid").applyInPandas(_history_fold(null_safe), schema)
+    listings = clean_members(objects, objecttype).groupBy("objectid").agg(
+        F.sort_array(F.collect_list(F.struct("as_of", "objectname", "zone"))).alias("listings")
+    )
+    history = F.aggregate("listings", F.array().cast(f"array<{VERSION}>"), _merge_listing(null_safe))
+    versions = listings.select("objectid", F.inline(history))
     return dense_ids(versions, ["objectid"], segment="valid_from").select(*SCD2_COLS)

@@ -7,13 +7,15 @@ Shape of the load (per slice):
 * ``attach_current_zone``: every row is paired with the system zone's current
   version(s), an equi-join against that key's current rows.
 * The *hour context* of a slice combines, per calendar hour, every forecast
-  vintage and load row with the hourly actuals.  It depends only on the hour,
-  is bounded by the calendar, and is broadcast to the price rows, so the large
-  side never shuffles.
+  vintage and load row with the hourly actuals.  It depends only on the hour
+  and is bounded by the calendar.  It is stored before prices join it, so Spark
+  knows its size and normally broadcasts it: the large side never shuffles.
+* *Price hours* reduce the prices to counts and sums per calendar row, in one
+  pass.  Volatility and the reports are computed from them.
 * Volatility is a sample standard deviation over the combined rows.  Each price
   row stands for as many combined rows as its hour context has rows, so the
-  moments are summed with that weight per market day (and month) and joined
-  back, instead of a window that would put a whole day or month in one task.
+  hourly moments are summed with that weight per market day (and month), instead
+  of a window that would put a whole day or month in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import net_load, to_measure
-from gridlens.functions.joins import small_side
 from gridlens.functions.keys import newest_rows, row_ids
 from gridlens.functions.stats import stddev_from_moments
 from gridlens.operators.staging import Staging
@@ -55,7 +56,7 @@ def resolve_price_keys(prices: DataFrame, calendar: DataFrame, nodes: DataFrame)
     cal = calendar.select(F.col("id").alias("datetime_id"), "datetime", "marketday")
     node_ids = nodes.select(F.col("id").alias("price_nodes_id"), "objectid")
     p = prices.select("objectid", "datetime", "dalmp", "rtlmp")
-    return p.join(small_side(cal), "datetime").join(node_ids, "objectid").select(
+    return p.join(cal, "datetime").join(node_ids, "objectid").select(
         "datetime", "objectid", "dalmp", "rtlmp", "datetime_id", "price_nodes_id", "marketday"
     )
 
@@ -151,18 +152,28 @@ def context_weights(ctx: DataFrame) -> DataFrame:
     return ctx.groupBy("datetime").agg(F.count(F.lit(1)).alias("_w"))
 
 
-def daily_moments(zoned: DataFrame, ctx: DataFrame) -> DataFrame:
-    """Weighted count, sum and sum of squares of ``dalmp`` per market day.
+def price_hours(zoned: DataFrame) -> DataFrame:
+    """Per calendar row: number of zoned prices, and count, sum and sum of squares of ``dalmp``.
 
     Both sums are exact (decimal).
     """
-    rows = zoned.select("datetime", "marketday", "dalmp").join(small_side(context_weights(ctx)), "datetime")
     x = F.col("dalmp")
+    return zoned.groupBy("datetime_id", "datetime", "marketday").agg(
+        F.count(F.lit(1)).alias("prices"),
+        F.count(x).alias("n"),
+        F.sum(x).alias("s1"),
+        F.sum((x * x).cast("decimal(18,8)")).cast("decimal(28,8)").alias("s2"),
+    )
+
+
+def daily_moments(hours: DataFrame, ctx: DataFrame) -> DataFrame:
+    """Moments of ``dalmp`` per market day, each price weighted by its hour's combined rows."""
+    rows = hours.join(context_weights(ctx), "datetime")
     w = F.col("_w")
     return rows.groupBy("marketday").agg(
-        F.sum(F.when(x.isNotNull(), w)).alias("n"),
-        F.sum(x * w).alias("s1"),
-        F.sum((x * x).cast("decimal(24,8)") * w.cast("decimal(6,0)")).alias("s2"),
+        F.sum(F.col("n") * w).alias("n"),
+        F.sum(F.col("s1") * w.cast("decimal(6,0)")).alias("s1"),
+        F.sum(F.col("s2") * w.cast("decimal(6,0)")).alias("s2"),
     )
 
 
@@ -187,27 +198,30 @@ def monthly_volatility(moments: DataFrame, month_key: str = "month") -> DataFram
     return volatility_by(with_parts, "month")
 
 
-def volatility_tables(zoned: DataFrame, load_ctx: DataFrame, month_key: str = "month"):
-    """Daily and monthly volatility, each one row per day or month (broadcast back)."""
-    moments = daily_moments(zoned, load_ctx)
+def with_volatility(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    """``rows`` with the unrounded ``daily_sd`` and ``monthly_sd`` of their market day."""
     daily = daily_volatility(moments).withColumnRenamed("dalmp_stddev", "daily_sd")
-    monthly = monthly_volatility(moments, month_key).withColumnRenamed("dalmp_stddev", "monthly_sd")
-    return daily, monthly
+    monthly = monthly_volatility(moments).withColumnRenamed("dalmp_stddev", "monthly_sd")
+    return (
+        rows.join(daily, "marketday", "left")
+        .withColumn("month", F.month("marketday").cast("int"))
+        .join(monthly, "month", "left")
+        .drop("month")
+    )
 
 
-def combined_rows(zoned: DataFrame, ctx: DataFrame, daily: DataFrame, monthly: DataFrame,
-                  cfg: MarketConfig = DEFAULT, month_key: str = "month") -> DataFrame:
+def combined_rows(zoned: DataFrame, ctx: DataFrame, moments: DataFrame | None,
+                  cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Every combined row of the slices in ``ctx`` with all measures, unrounded.
 
-    Measures a slice does not carry are NULL; volatilities belong to the load slice.
+    Measures a slice does not carry are NULL.  Volatilities belong to the load
+    slice; without it ``moments`` can be None.
     """
-    rows = zoned.join(small_side(ctx), "datetime")
-    rows = rows.join(small_side(daily), "marketday", "left").withColumn("month", F.month("marketday").cast("int"))
-    if month_key == "year_month":
-        rows = rows.withColumn("year", F.year("marketday").cast("int")).join(
-            small_side(monthly), ["year", "month"], "left")
+    rows = zoned.join(ctx, "datetime")
+    if moments is None:
+        rows = rows.withColumns({"daily_sd": F.lit(None).cast("double"), "monthly_sd": F.lit(None).cast("double")})
     else:
-        rows = rows.join(small_side(monthly), "month", "left")
+        rows = with_volatility(rows, moments)
     t = F.col("generation_type_id")
     is_load, is_wind, is_solar = t == cfg.load_type_id, t == cfg.wind_type_id, t == cfg.solar_type_id
     return rows.select(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import exact_mean, hour_ending, safe_ratio, whole_hours_between
-from gridlens.functions.joins import small_side
 from gridlens.functions.stats import ols_columns
 from gridlens.operators import dimensions as dims
 
@@ -39,6 +38,11 @@ def calendar_datetimes(times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFra
     return times.where(F.col("iso") == cfg.market_iso).select("datetime").distinct()
 
 
+def market_days(times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """One market day per calendar datetime, the earliest if the calendar lists several."""
+    return calendar_days(times, cfg).groupBy("datetime").agg(F.min("marketday").alias("marketday"))
+
+
 def main_market(prices: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     return prices.where(F.col("iso") == cfg.price_iso)
 
@@ -50,7 +54,7 @@ def daily_onpeak_offpeak_prices(latest: DataFrame, times: DataFrame, cfg: Market
         .select("datetime", "marketday", F.when(F.col("onpeak"), "onpeak").otherwise("offpeak").alias("period"))
         .distinct()
     )
-    rows = main_market(latest, cfg).join(small_side(periods), "datetime")
+    rows = main_market(latest, cfg).join(periods, "datetime")
     return rows.groupBy("marketday", "period").agg(
         exact_mean("dalmp").alias("mean_dalmp"),
         exact_mean("rtlmp").alias("mean_rtlmp"),
@@ -63,7 +67,7 @@ def dart_spread_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig = D
     rows = (
         main_market(latest, cfg)
         .where(F.col("dalmp").isNotNull() & F.col("rtlmp").isNotNull())
-        .join(small_side(calendar_days(times, cfg)), "datetime")
+        .join(calendar_days(times, cfg), "datetime")
         .withColumn("spread", F.col("dalmp") - F.col("rtlmp"))
     )
     return rows.groupBy("objectid", "marketday").agg(
@@ -79,19 +83,19 @@ def congestion_spread_daily(latest: DataFrame, times: DataFrame, cfg: MarketConf
     The system mean of an hour is the mean day-ahead price over every node
     priced in that hour, a stand-in for the hub price; a node's distance from
     it measures congestion and losses between the node and the rest of the
-    grid.  The hourly means are one row per calendar hour (partially
-    aggregated, then joined back as a size-checked small side), so a node or
-    hour holding many rows never lands in one task.
+    grid.  The hourly means are one row per calendar hour, a bound that lets
+    them be broadcast back to the prices, so a node or hour holding many rows
+    never lands in one task.
     """
     priced = (
         main_market(latest, cfg)
         .where(F.col("dalmp").isNotNull())
-        .join(small_side(calendar_days(times, cfg)), "datetime")
+        .join(calendar_days(times, cfg), "datetime")
     )
     system = priced.groupBy("datetime").agg(
         (F.sum("dalmp").cast("double") / F.count(F.lit(1))).alias("system_dalmp")
     )
-    rows = priced.join(small_side(system), "datetime").withColumn(
+    rows = priced.join(F.broadcast(system), "datetime").withColumn(
         "spread", F.col("dalmp").cast("double") - F.col("system_dalmp")
     )
     return rows.groupBy("objectid", "marketday").agg(
@@ -110,7 +114,7 @@ def top_price_nodes_daily(latest: DataFrame, times: DataFrame, cfg: MarketConfig
     """
     means = (
         main_market(latest, cfg)
-        .join(small_side(calendar_days(times, cfg)), "datetime")
+        .join(calendar_days(times, cfg), "datetime")
         .groupBy("marketday", "objectid")
         .agg(exact_mean("rtlmp").alias("mean_rtlmp"))
         .where(F.col("mean_rtlmp").isNotNull())
@@ -141,7 +145,7 @@ def approx_daily_price_percentiles(prices: DataFrame, times: DataFrame, cfg: Mar
     rows = (
         main_market(prices, cfg)
         .where(F.col("rtlmp").isNotNull())
-        .join(small_side(calendar_days(times, cfg)), "datetime")
+        .join(calendar_days(times, cfg), "datetime")
     )
     out = rows.groupBy("marketday").agg(
         F.count(F.lit(1)).alias("prices"),
@@ -156,7 +160,7 @@ def approx_distinct_nodes_per_day(prices: DataFrame, times: DataFrame, cfg: Mark
     rows = (
         main_market(prices, cfg)
         .where(F.col("dalmp").isNotNull())
-        .join(small_side(calendar_days(times, cfg)), "datetime")
+        .join(calendar_days(times, cfg), "datetime")
     )
     return rows.groupBy("marketday").agg(F.approx_count_distinct("objectid", rsd).alias("nodes"))
 
@@ -172,7 +176,7 @@ def calendar_span_join(ranges: DataFrame, times: DataFrame, cfg: MarketConfig =
     cal = calendar_datetimes(times, cfg).withColumn("_day", F.to_date("datetime"))
     days = ranges.withColumn("_day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
     inside = (F.col("datetime") >= F.col("first")) & (F.col("datetime") <= F.col("last"))
-    return days.join(small_side(cal), "_day").where(inside).drop("_day")
+    return days.join(cal, "_day").where(inside).drop("_day")
 
 
 def zone_hourly_load_clean(loads: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
@@ -198,8 +202,7 @@ def zone_hourly_load_clean(loads: DataFrame, times: DataFrame, cfg: MarketConfig
 
 def zone_daily_load_profile(clean: DataFrame, times: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Daily peak, mean and hour of the peak per zone (earliest hour on ties)."""
-    days = calendar_days(times, cfg).groupBy("datetime").agg(F.min("marketday").alias("marketday"))
-    rows = clean.where(F.col("rtload").isNotNull()).join(small_side(days), "datetime")
+    rows = clean.where(F.col("rtload").isNotNull()).join(market_days(times, cfg), "datetime")
     # The smallest (-load, datetime) is the peak, the earliest hour on ties.
     peak = F.min(F.struct((-F.col("rtload")).alias("neg_load"), F.col("datetime").alias("at")))
     return rows.groupBy("objectid", "marketday").agg(
@@ -247,7 +250,7 @@ def forecast_bias_fit(latest_forecasts: DataFrame, wind: DataFrame, solar: DataF
         latest_forecasts.where(
             F.col("datatypeid").isin(cfg.wind_forecast_series, cfg.solar_forecast_series) & F.col("value").isNotNull()
         )
-        .join(small_side(actuals.where(F.col("mean_value").isNotNull())), ["datetime", "datatypeid"])
+        .join(actuals.where(F.col("mean_value").isNotNull()), ["datetime", "datatypeid"])
         .select("datatypeid", F.col("value").cast("double").alias("x"), F.col("mean_value").cast("double").alias("y"))
     )
     fit = ols_columns("y", "x")
@@ -311,7 +314,7 @@ def net_load_ramp_daily(net_load: DataFrame, times: DataFrame, cfg: MarketConfig
         (F.col("datetime") + F.expr("INTERVAL 1 HOUR")).alias("datetime"), F.col("net").alias("prev")
     )
     ramps = actual.join(before, "datetime").select("datetime", (F.col("net") - F.col("prev")).alias("ramp"))
-    days = ramps.join(small_side(calendar_days(times, cfg)), "datetime")
+    days = ramps.join(calendar_days(times, cfg), "datetime")
     return days.groupBy("marketday").agg(
         F.count(F.lit(1)).alias("ramp_hours"),
         F.max("ramp").alias("max_ramp_up"),

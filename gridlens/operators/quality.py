@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import hour_ending, hours_between
-from gridlens.functions.joins import small_side
 from gridlens.operators.market import calendar_datetimes
 
 
@@ -50,11 +49,11 @@ def object_snapshot_changes(objects: DataFrame) -> DataFrame:
         F.col("as_of").alias("prev"), F.lead("as_of").over(Window.orderBy("as_of")).alias("as_of")
     ).where(F.col("as_of").isNotNull())
     old = (
-        listed.join(small_side(pairs), listed["as_of"] == pairs["prev"])
+        listed.join(pairs, listed["as_of"] == pairs["prev"])
         .select(pairs["as_of"], "objectid", "_variants", *ATTRS)
         .alias("o")
     )
-    new = listed.join(small_side(pairs.select("as_of")), "as_of").alias("n")
+    new = listed.join(pairs.select("as_of"), "as_of").alias("n")
     joined = old.join(new, ["as_of", "objectid"], "full_outer")
     o_present = F.col("o._variants").isNotNull()
     n_present = F.col("n._variants").isNotNull()
@@ -92,11 +91,11 @@ def calendar_position(ends: DataFrame, cal: DataFrame) -> DataFrame:
     )
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     before = per_day.select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    same_day = ends_d.join(small_side(cal_d), "_day", "left").groupBy("t", "_day").agg(
+    same_day = ends_d.join(cal_d, "_day", "left").groupBy("t", "_day").agg(
         F.count(F.when(F.col("datetime") <= F.col("t"), 1)).alias("_le"),
         F.count(F.when(F.col("datetime") == F.col("t"), 1)).alias("eq"),
     )
-    return same_day.join(small_side(before), "_day", "left").select(
+    return same_day.join(before, "_day", "left").select(
         "t", (F.coalesce("_before", F.lit(0)) + F.col("_le")).alias("le"), "eq"
     )
 
@@ -114,7 +113,7 @@ def price_node_coverage(prices: DataFrame, times: DataFrame, cfg: MarketConfig =
         main.where(F.col("dalmp").isNotNull())
         .select("objectid", "datetime")
         .distinct()
-        .join(small_side(cal), "datetime")
+        .join(cal, "datetime")
         .groupBy("objectid")
         .agg(F.count(F.lit(1)).alias("priced_hours"))
     )
@@ -194,6 +193,38 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def column_report(table: DataFrame, name: str, references: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per column of a stored table: its type, rows, NULLs, repeated ids and references that lead nowhere.
+
+    ``references`` names the dimension that a key column points to.  Keys are
+    counted per value before they are looked up, so a dimension meets each key
+    once, however many rows carry it.
+    """
+    types = F.create_map(*[F.lit(x) for f in table.schema.fields for x in (f.name, f.dataType.simpleString())])
+    counted = table.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in table.columns]
+    )
+    report = counted.select("rows", F.explode(F.create_map(
+        *[x for c in table.columns for x in (F.lit(c), F.col(f"null_{c}"))]
+    )).alias("column_name", "nulls"))
+    parts = []
+    if "id" in table.columns:
+        ids = table.where(F.col("id").isNotNull()).groupBy("id").count()
+        parts.append(ids.agg(F.lit("id").alias("column_name"), F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeats")))
+    for column, dimension in (references or {}).items():
+        known = dimension.select(F.col("id").alias(column)).distinct()
+        lost = table.groupBy(column).count().join(known, column, "left_anti")
+        parts.append(lost.agg(F.lit(column).alias("column_name"), F.coalesce(F.sum("count"), F.lit(0)).alias("unresolved")))
+    for part in parts:
+        report = report.unionByName(part, allowMissingColumns=True)
+    wanted = [F.max(c).alias(c) if c in report.columns else F.lit(None).cast("bigint").alias(c)
+              for c in ("rows", "nulls", "repeats", "unresolved")]
+    return report.groupBy("column_name").agg(*wanted).select(
+        F.lit(name).alias("table_name"), "column_name", types[F.col("column_name")].alias("data_type"),
+        "rows", "nulls", "repeats", "unresolved",
+    )
+
+
 def quarantine_prices(prices: DataFrame, times: DataFrame, objects: DataFrame,
                       cfg: MarketConfig = DEFAULT) -> DataFrame:
     """Main-market prices with ``reason``: NULL for loadable rows, else the first failing check.
@@ -207,7 +238,7 @@ def quarantine_prices(prices: DataFrame, times: DataFrame, objects: DataFrame,
         objects.where(F.col("objecttype") == cfg.price_node_type)
         .select("objectid").distinct().select("objectid", F.lit(True).alias("_known_node"))
     )
-    tagged = main.join(small_side(hours), "datetime", "left").join(nodes, "objectid", "left")
+    tagged = main.join(hours, "datetime", "left").join(nodes, "objectid", "left")
     reason = (
         F.when(F.col("dalmp").isNull(), F.lit("null_price"))
         .when(F.col("_known_hour").isNull(), F.lit("unknown_hour"))

@@ -19,36 +19,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
-from gridlens.functions.expressions import exact_mean, percent_error, safe_ratio
-from gridlens.functions.joins import small_side
+from gridlens.functions.expressions import percent_error, renewable_output, safe_ratio, to_measure
 from gridlens.functions.stats import ols_columns, pearson
 from gridlens.operators.explore import first_n
+from gridlens.operators.facts import with_volatility
 
 
-def with_calendar(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Fact rows with ``datetime`` and ``marketday`` of their calendar row."""
-    cal = calendar.select(F.col("id").alias("datetime_id"), "datetime", "marketday")
-    return fact.join(small_side(cal), "datetime_id")
+def hour_sums(price_hours: DataFrame, ctx: DataFrame, moments: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Per calendar row with prices: row counts and measure sums of each slice of the fact.
+
+    A slice holds every combination of an hour's prices and context rows.  A
+    measure depends on the price's day or on the context row alone, so its sum
+    over the slice is its sum over one side times the other side's count.  The
+    combinations are never formed.
+    """
+    t = F.col("generation_type_id")
+    is_l, is_w, is_s = t == cfg.load_type_id, t == cfg.wind_type_id, t == cfg.solar_type_id
+    measures = {"LF": (is_l, "lf"), "L": (is_l, "ld"), "W": (is_w, "w"), "S": (is_s, "s")}
+    per_hour = ctx.groupBy("datetime").agg(
+        *[F.count(F.when(here, 1)).alias(f"r{k}") for k, here in (("L", is_l), ("W", is_w), ("S", is_s))],
+        *[F.sum(F.when(here, to_measure(c))).alias(f"s{k}") for k, (here, c) in measures.items()],
+        *[F.count(F.when(here, F.col(c))).alias(f"k{k}") for k, (here, c) in measures.items()],
+    )
+    rows = with_volatility(price_hours.join(per_hour, "datetime"), moments)
+    prices = F.col("prices")
+    volatilities = {"V": to_measure("daily_sd"), "M": to_measure("monthly_sd")}
+    return rows.select(
+        "datetime_id", "datetime", "marketday",
+        *[(prices * F.col(f"r{k}")).alias(f"n{k}") for k in "LWS"],
+        *[(prices * F.col(f"s{k}").cast("double")).alias(k) for k in measures],
+        *[(prices * F.col(f"k{k}")).alias(f"c{k}") for k in measures],
+        *[F.try_divide(F.col(f"s{k}").cast("double"), F.col(f"k{k}")).alias(f"{k}_mean") for k in "LWS"],
+        *[(prices * F.col("rL") * sd.cast("double")).alias(k) for k, sd in volatilities.items()],
+        *[F.when(sd.isNotNull(), prices * F.col("rL")).otherwise(0).alias(f"c{k}") for k, sd in volatilities.items()],
+    )
 
 
-def load_forecast_vs_actual(fact: DataFrame, calendar: DataFrame, cfg: MarketConfig = DEFAULT,
-                            limit: int | None = None) -> DataFrame:
+def load_forecast_vs_actual(sums: DataFrame, limit: int | None = None) -> DataFrame:
     """Daily means of the stored load forecast and actual load of the load slice.
 
     Each hour weighs by its number of rows (nodes times vintages).
     """
-    rows = with_calendar(fact.where(F.col("generation_type_id") == cfg.load_type_id), calendar)
-    out = rows.groupBy("marketday").agg(
-        exact_mean("load_forecast").alias("avg_forecast"), exact_mean("rt_load").alias("avg_real_load")
+    out = sums.where(F.col("nL") > 0).groupBy("marketday").agg(
+        safe_ratio(F.sum("LF"), F.sum("cLF")).alias("avg_forecast"),
+        safe_ratio(F.sum("L"), F.sum("cL")).alias("avg_real_load"),
     )
     return first_n(out, ["marketday"], limit) if limit else out
 
 
-def price_volatility_report(fact: DataFrame, calendar: DataFrame, limit: int | None = None) -> DataFrame:
+def price_volatility_report(sums: DataFrame, limit: int | None = None) -> DataFrame:
     """Daily means of the stored daily and monthly volatility over all fact rows."""
-    out = with_calendar(fact, calendar).groupBy("marketday").agg(
-        exact_mean("daily_dalmp_stddev").alias("daily_dalmp_stddev"),
-        exact_mean("monthly_dalmp_stddev").alias("monthly_dalmp_stddev"),
+    out = sums.where(F.col("nL") + F.col("nW") + F.col("nS") > 0).groupBy("marketday").agg(
+        safe_ratio(F.sum("V"), F.sum("cV")).alias("daily_dalmp_stddev"),
+        safe_ratio(F.sum("M"), F.sum("cM")).alias("monthly_dalmp_stddev"),
     )
     return first_n(out, ["marketday"], limit) if limit else out
 
@@ -63,31 +86,12 @@ def forecast_error(calendar: DataFrame, forecasts: DataFrame, actual: DataFrame,
     cal = calendar.select("datetime")
     f = forecasts.select("datetime", F.col("value").alias("forecast"))
     a = actual.select("datetime", F.col("mean_value").cast("double").alias("actual"))
-    out = f.join(small_side(cal), "datetime").join(small_side(a), "datetime").select(
+    out = f.join(cal, "datetime").join(a, "datetime").select(
         "datetime", "forecast", "actual", percent_error("actual", "forecast").alias("perc_error")
     )
     return first_n(out, ["datetime", "forecast"], limit) if limit else out
 
 
-def slice_hour_sums(fact: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
-    """Per calendar row: row counts and sums of each slice (partial aggregation, no self-join)."""
-    t = F.col("generation_type_id")
-    is_l, is_w, is_s = t == cfg.load_type_id, t == cfg.wind_type_id, t == cfg.solar_type_id
-    return fact.groupBy("datetime_id").agg(
-        F.count(F.when(is_l, 1)).alias("nL"),
-        F.count(F.when(is_w, 1)).alias("nW"),
-        F.count(F.when(is_s, 1)).alias("nS"),
-        F.sum(F.when(is_l, F.col("rt_load"))).alias("L"),
-        F.sum(F.when(is_w, F.col("wind_gen_real"))).alias("W"),
-        F.sum(F.when(is_s, F.col("solar_gen_real"))).alias("S"),
-        F.sum(F.when(is_l, F.col("daily_dalmp_stddev"))).alias("V"),
-        F.count(F.when(is_l, F.col("daily_dalmp_stddev"))).alias("cV"),
-        F.avg(F.when(is_l, F.col("rt_load"))).alias("L_mean"),
-        F.avg(F.when(is_w, F.col("wind_gen_real"))).alias("W_mean"),
-        F.avg(F.when(is_s, F.col("solar_gen_real"))).alias("S_mean"),
-    )
-
-
 def _combination_terms(sums: DataFrame) -> DataFrame:
     m = {k: F.greatest(F.coalesce(F.col(f"n{k}"), F.lit(0)), F.lit(1)) for k in "LWS"}
     w = F.coalesce(F.col("W"), F.lit(0))
@@ -101,28 +105,23 @@ def _combination_terms(sums: DataFrame) -> DataFrame:
     )
 
 
-def renewable_share_hourly(fact: DataFrame, calendar: DataFrame, cfg: MarketConfig = DEFAULT,
-                           limit: int | None = None) -> DataFrame:
+def renewable_share_hourly(sums: DataFrame, calendar: DataFrame, limit: int | None = None) -> DataFrame:
     """Wind plus solar as a percentage of load for every calendar hour.
 
     Hours without fact rows appear with NULL, as does an hour whose load sum is
     NULL or zero.
     """
-    sums = _combination_terms(slice_hour_sums(fact, cfg))
     cal = calendar.select(F.col("id").alias("datetime_id"), "datetime")
-    # Both sides hold at most one row per calendar row, so the sums are broadcast.
-    rows = cal.join(small_side(sums), "datetime_id", "left")
+    rows = cal.join(_combination_terms(sums).drop("datetime"), "datetime_id", "left")
     out = rows.groupBy("datetime").agg(
         safe_ratio(F.sum(F.coalesce("num", F.lit(0))), F.sum("den"), 100.0).alias("renewables_share_perc")
     )
     return first_n(out, ["datetime"], limit) if limit else out
 
 
-def volatility_vs_renewables(fact: DataFrame, calendar: DataFrame, cfg: MarketConfig = DEFAULT,
-                             limit: int | None = None) -> DataFrame:
+def volatility_vs_renewables(sums: DataFrame, limit: int | None = None) -> DataFrame:
     """Daily volatility beside the daily renewable share, hours weighted by slice products."""
-    sums = _combination_terms(slice_hour_sums(fact, cfg)).where(F.col("nL") > 0)
-    rows = with_calendar(sums, calendar)
+    rows = _combination_terms(sums).where(F.col("nL") > 0)
     out = rows.groupBy("marketday").agg(
         safe_ratio(F.sum("vol_sum"), F.sum("vol_n")).alias("daily_price_volatility"),
         safe_ratio(F.sum("num"), F.sum("den"), 100.0).alias("renewables_share_perc"),
@@ -130,15 +129,11 @@ def volatility_vs_renewables(fact: DataFrame, calendar: DataFrame, cfg: MarketCo
     return first_n(out, ["marketday"], limit) if limit else out
 
 
-def volatility_vs_renewables_hour_weighted(fact: DataFrame, calendar: DataFrame,
-                                           cfg: MarketConfig = DEFAULT) -> DataFrame:
+def volatility_vs_renewables_hour_weighted(sums: DataFrame) -> DataFrame:
     """Daily volatility beside renewable share where every hour weighs the same."""
-    sums = slice_hour_sums(fact, cfg).where(F.col("nL") > 0)
-    rows = with_calendar(sums, calendar)
-    renew = F.coalesce(F.col("W_mean"), F.lit(0)) + F.coalesce(F.col("S_mean"), F.lit(0))
-    return rows.groupBy("marketday").agg(
+    return sums.where(F.col("nL") > 0).groupBy("marketday").agg(
         safe_ratio(F.sum("V"), F.sum("cV")).alias("daily_price_volatility"),
-        safe_ratio(F.sum(renew), F.sum("L_mean"), 100.0).alias("renewables_share_perc"),
+        safe_ratio(F.sum(renewable_output("W_mean", "S_mean")), F.sum("L_mean"), 100.0).alias("renewables_share_perc"),
     )
 
 

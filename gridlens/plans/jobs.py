@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.operators import dimensions as dims
-from gridlens.operators import explore, facts, market, quality, reports, staging
+from gridlens.operators import explore, facts, load_model, market, quality, regions, reports, staging, trading
 from gridlens.plans import load, nightly
 from gridlens.plans.star import StarBuild, current_as_of
-from gridlens.schemas import FEED_DDL
+from gridlens.schemas import DIM_DDL, FACT_DDL, STAR_FEEDS, typed
 from gridlens.sources.feeds import Feeds
 from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 
@@ -111,10 +111,14 @@ def preview_prices(spark: SparkSession, source_dir: str, n: int = 50) -> DataFra
 
 # ------------------------------------------------------------------ dimensions
 
+def _replace_dimension(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return _wh(spark).replace(typed(df, DIM_DDL[name]), name)
+
+
 def build_dim_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension, written as dim_datetime."""
     times = staging.stage_times(_feeds(spark, source_dir).market_hours)
-    return _wh(spark).replace(dims.build_dim_datetime(times), "dim_datetime")
+    return _replace_dimension(spark, dims.build_dim_datetime(times), "dim_datetime")
 
 
 def distinct_price_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -136,7 +140,7 @@ def replay_dim_price_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
     objects = _feeds(spark, source_dir).market_objects
     wh = _wh(spark)
     _report_ambiguous(wh, objects, DEFAULT.price_node_type, "ambiguous_price_nodes")
-    return wh.replace(dims.replay_scd1(objects, DEFAULT.price_node_type), "dim_price_nodes")
+    return _replace_dimension(spark, dims.replay_scd1(objects, DEFAULT.price_node_type), "dim_price_nodes")
 
 
 def upsert_dim_price_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,7 +151,7 @@ def upsert_dim_price_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
     source, _ = dims.newest_clean_members(objects, DEFAULT.price_node_type)
     newest = objects.where(F.col("as_of") == current_as_of(objects))
     _report_ambiguous(wh, newest, DEFAULT.price_node_type, "ambiguous_price_nodes")
-    return wh.replace(dims.scd1_merge(target, source), "dim_price_nodes")
+    return _replace_dimension(spark, dims.scd1_merge(target, source), "dim_price_nodes")
 
 
 def _zone_target_and_source(objects: DataFrame, null_safe: bool = False):
@@ -176,7 +180,7 @@ def open_dim_load_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     objects = _feeds(spark, source_dir).market_objects
     target, source, as_of = _zone_target_and_source(objects)
     closed = dims.scd2_close(target, source, as_of).checkpoint(eager=True)
-    return _wh(spark).replace(dims.scd2_open(closed, source, as_of), "dim_load_zone")
+    return _replace_dimension(spark, dims.scd2_open(closed, source, as_of), "dim_load_zone")
 
 
 def unmatched_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,7 +196,7 @@ def replay_dim_load_zone(spark: SparkSession, source_dir: str, null_safe: bool =
     objects = _feeds(spark, source_dir).market_objects
     wh = _wh(spark)
     _report_ambiguous(wh, objects, DEFAULT.load_zone_type, "ambiguous_load_zones")
-    return wh.replace(dims.replay_scd2(objects, DEFAULT.load_zone_type, null_safe), "dim_load_zone")
+    return _replace_dimension(spark, dims.replay_scd2(objects, DEFAULT.load_zone_type, null_safe), "dim_load_zone")
 
 
 def replay_dim_load_zone_null_safe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,17 +240,17 @@ def fact_solar_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sample standard deviation of day-ahead prices per market day, as in the load slice."""
-    return facts.daily_volatility(_star(spark, source_dir).daily_moments())
+    return facts.daily_volatility(_star(spark, source_dir).moments)
 
 
 def monthly_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month number, years pooled."""
-    return facts.monthly_volatility(_star(spark, source_dir).daily_moments())
+    return facts.monthly_volatility(_star(spark, source_dir).moments)
 
 
 def monthly_volatility_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per calendar year and month."""
-    return facts.monthly_volatility(_star(spark, source_dir).daily_moments(), month_key="year_month")
+    return facts.monthly_volatility(_star(spark, source_dir).moments, month_key="year_month")
 
 
 def load_fact_power_prices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +258,20 @@ def load_fact_power_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark)
     star = StarBuild(spark, _feeds(spark, source_dir), DEFAULT, warehouse=wh)
     star.dimensions()
-    return wh.replace(star.fact(), "fact_power_prices")
+    return wh.replace(typed(star.fact(), FACT_DDL), "fact_power_prices")
+
+
+def check_stored_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star schema, then report per stored column its type, NULLs, repeated ids and unresolved keys."""
+    load_fact_power_prices(spark, source_dir)
+    wh = _wh(spark)
+    tables = {name: wh.read(name) for name in (*DIM_DDL, "fact_power_prices")}
+    keys = {f"{name.removeprefix('dim_')}_id": tables[name] for name in DIM_DDL}
+    report = None
+    for name, table in tables.items():
+        part = quality.column_report(table, name, keys if name == "fact_power_prices" else None)
+        report = part if report is None else report.unionByName(part)
+    return report
 
 
 def fact_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,21 +283,17 @@ def fact_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_forecast_vs_actual(spark: SparkSession, source_dir: str, vintage: str = "all") -> DataFrame:
     """Daily mean load forecast beside daily mean actual load (every day, no display cap)."""
-    star = _star(spark, source_dir, vintage=vintage)
-    return reports.load_forecast_vs_actual(star.fact(), star.dim_datetime)
+    return reports.load_forecast_vs_actual(_star(spark, source_dir, vintage=vintage).hour_sums())
 
 
 def load_forecast_vs_actual_latest_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
     """As load_forecast_vs_actual, from the newest forecast vintage only."""
-    star = _star(spark, source_dir, vintage="latest")
-    rows = star.slice_fact_rows(DEFAULT.load_type_id)
-    return reports.load_forecast_vs_actual(rows, star.dim_datetime)
+    return load_forecast_vs_actual(spark, source_dir, vintage="latest")
 
 
 def price_volatility_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily means of the stored daily and monthly volatility."""
-    star = _star(spark, source_dir)
-    return reports.price_volatility_report(star.fact(), star.dim_datetime)
+    return reports.price_volatility_report(_star(spark, source_dir).hour_sums())
 
 
 def _forecast_error(spark: SparkSession, source_dir: str, wind: bool, vintage: str = "all") -> DataFrame:
@@ -310,19 +323,17 @@ def wind_forecast_error_latest_vintage(spark: SparkSession, source_dir: str) ->
 def renewable_share_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wind plus solar as a share of load, every calendar hour."""
     star = _star(spark, source_dir)
-    return reports.renewable_share_hourly(star.fact(), star.dim_datetime)
+    return reports.renewable_share_hourly(star.hour_sums(), star.dim_datetime)
 
 
 def volatility_vs_renewables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily volatility beside daily renewable share."""
-    star = _star(spark, source_dir)
-    return reports.volatility_vs_renewables(star.fact(), star.dim_datetime)
+    return reports.volatility_vs_renewables(_star(spark, source_dir).hour_sums())
 
 
 def volatility_vs_renewables_hour_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily volatility beside renewable share, every hour weighing the same."""
-    star = _star(spark, source_dir)
-    return reports.volatility_vs_renewables_hour_weighted(star.fact(), star.dim_datetime)
+    return reports.volatility_vs_renewables_hour_weighted(_star(spark, source_dir).hour_sums())
 
 
 def volatility_renewables_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,6 +439,45 @@ def zone_hourly_generation(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.zone_hourly_generation(f.gen_readings, f.market_objects)
 
 
+def regional_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily load per region, by the region each zone belonged to on that day."""
+    f = _feeds(spark, source_dir)
+    clean = market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+    return regions.regional_load_history(clean, f.market_hours, dims.replay_scd2(f.market_objects, DEFAULT.load_zone_type))
+
+
+def zone_load_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily load of each zone beside its temperature."""
+    f = _feeds(spark, source_dir)
+    clean = market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+    return regions.zone_load_weather(clean, f.weather, f.market_hours)
+
+
+def backtest_load_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load of the last 30 days beside what a model learned from earlier days expects."""
+    f = _feeds(spark, source_dir)
+    clean = market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+    return load_model.backtest_load_forecast_model(clean, f.weather, f.market_hours)
+
+
+def price_spike_days(spark: SparkSession, source_dir: str, multiple: float = 5) -> DataFrame:
+    """Market days on which a node's real-time price exceeded a multiple of its trailing 30-day median."""
+    return trading.price_spike_days(_latest_prices(spark, source_dir), _feeds(spark, source_dir).market_hours, multiple)
+
+
+def storage_arbitrage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best spread between buying and later selling, per node and market day."""
+    return trading.storage_arbitrage_daily(_latest_prices(spark, source_dir), _feeds(spark, source_dir).market_hours)
+
+
+def renewable_capture_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price earned by wind and solar output, beside the plain mean price."""
+    f = _feeds(spark, source_dir)
+    return trading.renewable_capture_price(
+        market.latest_prices(f.node_prices), f.market_hours, staging.zone_generation(f.gen_readings)
+    )
+
+
 # ------------------------------------------------------------------ data quality
 
 # Reporting window of the telemetry feeds (hour-ending labels, inclusive).
@@ -471,7 +521,7 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs and repeats per column of every raw feed; written as source_null_profile."""
     f = _feeds(spark, source_dir)
-    parts = [quality.null_profile(f.get(name), name) for name in FEED_DDL]
+    parts = [quality.null_profile(f.get(name), name) for name in STAR_FEEDS]
     profile = parts[0]
     for p in parts[1:]:
         profile = profile.unionByName(p)

@@ -13,7 +13,7 @@ from gridlens.operators import explore, reports, staging
 from gridlens.plans.star import StarBuild
 from gridlens.schemas import FEED_DDL, TIME_SERIES_FEEDS, struct
 from gridlens.sources.feeds import Feeds, feed_path, schema_problems
-from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir, stored
 
 
 def nightly_elt_run(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
@@ -38,11 +38,12 @@ def nightly_elt_run(spark: SparkSession, source_dir: str, wh: Warehouse | None =
     hourly = staging.zone_generation(feeds.gen_readings, cfg).checkpoint()
     stg.real_wind = staging.generation_series(hourly, cfg.wind_actual_series)
     stg.real_solar = staging.generation_series(hourly, cfg.solar_actual_series)
-    wh.stage(stg.prices, "stg_prices")
+    # Later steps read the staged tables, not the feeds again.
+    stg.prices = wh.stage(stg.prices, "stg_prices")
     wh.stage(staging.stage_nodes(feeds.market_objects), "stg_nodes")
-    wh.stage(stg.times, "stg_times")
-    wh.stage(stg.load_forecast, "stg_load_forecast")
-    wh.stage(stg.real_load, "stg_real_load")
+    stg.times = wh.stage(stg.times, "stg_times")
+    stg.load_forecast = wh.stage(stg.load_forecast, "stg_load_forecast")
+    stg.real_load = wh.stage(stg.real_load, "stg_real_load")
     for frame, measure, name in [(stg.real_wind, "wind_gen", "stg_real_wind"),
                                  (stg.real_solar, "solar_gen", "stg_real_solar")]:
         wh.stage(frame.select("objectid", "datetime", F.col("mean_value").cast("double").alias(measure)), name)
@@ -58,14 +59,15 @@ def nightly_elt_run(spark: SparkSession, source_dir: str, wh: Warehouse | None =
 
     fact = wh.stage(star.fact(), "fact_power_prices")
 
-    wh.stage(reports.load_forecast_vs_actual(fact, calendar, cfg), "report_load_forecast_vs_actual")
-    wh.stage(reports.price_volatility_report(fact, calendar), "report_price_volatility")
+    sums = stored(star.hour_sums())
+    wh.stage(reports.load_forecast_vs_actual(sums), "report_load_forecast_vs_actual")
+    wh.stage(reports.price_volatility_report(sums), "report_price_volatility")
     wh.stage(reports.forecast_error(calendar, stg.forecast(cfg.wind_forecast_series), stg.real_wind),
              "report_wind_forecast_error")
     wh.stage(reports.forecast_error(calendar, stg.forecast(cfg.solar_forecast_series), stg.real_solar),
              "report_solar_forecast_error")
-    wh.stage(reports.renewable_share_hourly(fact, calendar, cfg), "report_renewable_share_hourly")
-    wh.stage(reports.volatility_vs_renewables(fact, calendar, cfg), "report_volatility_vs_renewables")
+    wh.stage(reports.renewable_share_hourly(sums, calendar), "report_renewable_share_hourly")
+    wh.stage(reports.volatility_vs_renewables(sums), "report_volatility_vs_renewables")
     counts = wh.stage(explore.fact_counts_by_type(fact), "fact_counts_by_type")
     wh.publish()
     return counts

@@ -1,10 +1,9 @@
 """Build the star schema from raw feeds: staging, dimensions and fact slices.
 
 ``StarBuild`` wires the operators together once per run.  Dimensions are
-materialised as soon as they are built (stored in the warehouse, or
-checkpointed to the shared checkpoint folder), because every slice and report
-joins them: their ids must not be recomputed, and the lineage of the fact stays
-short.
+stored as soon as they are built, because every slice and report joins them:
+their ids must not be recomputed, the lineage of the fact stays short, and Spark
+knows their size when it plans the joins.
 """
 
 from __future__ import annotations
@@ -16,10 +15,11 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.operators import dimensions as dims
-from gridlens.operators import facts
+from gridlens.operators import facts, reports
 from gridlens.operators.staging import Staging, build_staging
+from gridlens.schemas import DIM_DDL, typed
 from gridlens.sources.feeds import Feeds
-from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
+from gridlens.sources.warehouse import Warehouse, stored
 
 
 class StarBuild:
@@ -27,7 +27,7 @@ class StarBuild:
 
     ``vintage="latest"`` builds the fact from the newest forecast vintage of
     each hour only; the default keeps every vintage.  With a ``warehouse`` the
-    dimensions are written as tables; otherwise they are checkpointed.
+    dimensions are written as tables there.
     """
 
     def __init__(self, spark: SparkSession, feeds: Feeds, cfg: MarketConfig = DEFAULT,
@@ -48,16 +48,12 @@ class StarBuild:
 
     # ---------------------------------------------------------- dimensions
     def _materialise(self, df: DataFrame, name: str) -> DataFrame:
-        """Compute a small table once for this run.
+        """Compute a dimension once for this run and store it with its declared types.
 
-        With a warehouse the table is stored (and read back).  Otherwise it is
-        cached: its ids are deterministic functions of the input, so a cache
-        block lost with an executor is recomputed to the same rows.
+        With a warehouse it becomes a table there, otherwise a file of this run.
         """
-        if self.warehouse is not None:
-            return self.warehouse.replace(df, name)
-        ensure_checkpoint_dir(self.spark)
-        return df.cache()
+        df = typed(df, DIM_DDL[name])
+        return stored(df) if self.warehouse is None else self.warehouse.replace(df, name)
 
     @cached_property
     def dim_datetime(self) -> DataFrame:
@@ -92,8 +88,8 @@ class StarBuild:
 
     @cached_property
     def context(self) -> DataFrame:
-        """Hour context of all slices; bounded by calendar hours times vintages, so cached."""
-        return facts.fact_context(self.dim_datetime, self.staging, self.cfg).cache()
+        """Hour context of all slices; bounded by calendar hours times vintages."""
+        return stored(facts.fact_context(self.dim_datetime, self.staging, self.cfg))
 
     @property
     def load_context(self) -> DataFrame:
@@ -101,24 +97,28 @@ class StarBuild:
             "datetime", *facts.CONTEXT_COLUMNS
         )
 
-    def daily_moments(self) -> DataFrame:
-        return facts.daily_moments(self.zoned, self.load_context)
+    @cached_property
+    def price_hours(self) -> DataFrame:
+        """The prices reduced to one row per calendar row."""
+        return stored(facts.price_hours(self.zoned))
 
     @cached_property
-    def volatility(self) -> tuple[DataFrame, DataFrame]:
-        """Daily and monthly volatility (a row per day, a row per month number)."""
-        moments = self.daily_moments().cache()
-        daily = facts.daily_volatility(moments).withColumnRenamed("dalmp_stddev", "daily_sd")
-        monthly = facts.monthly_volatility(moments).withColumnRenamed("dalmp_stddev", "monthly_sd")
-        return daily, monthly
-
-    def rows(self, types: list[int] | None = None) -> DataFrame:
-        """Unrounded combined rows of the given slices (all by default)."""
+    def moments(self) -> DataFrame:
+        """Daily moments of the day-ahead price, from which both volatilities follow."""
+        return stored(facts.daily_moments(self.price_hours, self.load_context))
+
+    def hour_sums(self) -> DataFrame:
+        """What the reports need of the fact, summed per calendar row without building it."""
+        return reports.hour_sums(self.price_hours, self.context, self.moments, self.cfg)
+
+    def rows(self, types: list[int] | None = None, hours: DataFrame | None = None) -> DataFrame:
+        """Unrounded combined rows of the given slices (all by default), of all hours or the given ``datetime_id``."""
+        zoned = self.zoned if hours is None else self.zoned.join(hours, "datetime_id", "left_semi")
         ctx = self.context
         if types is not None:
             ctx = ctx.where(F.col("generation_type_id").isin(*types))
-        daily, monthly = self.volatility
-        return facts.combined_rows(self.zoned, ctx, daily, monthly, self.cfg)
+        with_load = types is None or self.cfg.load_type_id in types
+        return facts.combined_rows(zoned, ctx, self.moments if with_load else None, self.cfg)
 
     @property
     def slice_types(self) -> list[int]:
@@ -129,9 +129,9 @@ class StarBuild:
         """One slice in the fact's layout, rounded, without ids."""
         return facts.fact_rows(self.rows([type_id]))
 
-    def fact(self) -> DataFrame:
-        """The whole fact: all slices from one pass over the prices, with distinct ids."""
-        return facts.with_fact_ids(facts.fact_rows(self.rows()))
+    def fact(self, hours: DataFrame | None = None) -> DataFrame:
+        """The fact, whole or of the given hours: all slices from one pass over the prices, with distinct ids."""
+        return facts.with_fact_ids(facts.fact_rows(self.rows(hours=hours)))
 
     def load_slice(self) -> DataFrame:
         return facts.rounded(self.rows([self.cfg.load_type_id]), facts.LOAD_MEASURES, ["datetime", "objectid"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Raw feeds, as delivered.  Times are market wall-clock labels without a zone.
@@ -17,8 +18,13 @@ FEED_DDL = {
     "publishdate timestamp_ntz",
     "gen_readings": "objectid bigint, datatypeid bigint, datetime timestamp_ntz, value decimal(18,4), "
     "received_at timestamp_ntz",
+    "weather": "objectid bigint, datetime timestamp_ntz, temperature decimal(18,4)",
 }
 
+# Feeds that the star schema is built from or described by.
+STAR_FEEDS = ("market_hours", "series_catalog", "market_objects", "node_prices", "zone_loads", "series_forecasts",
+              "gen_readings")
+
 TIME_SERIES_FEEDS = ("node_prices", "zone_loads", "series_forecasts", "gen_readings")
 
 MEASURE = T.DecimalType(10, 2)
@@ -55,5 +61,10 @@ def struct(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+def typed(df: DataFrame, ddl: str) -> DataFrame:
+    """The declared columns of ``df``, in the declared order and types."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in struct(ddl).fields])
+
+
 def fields(ddl: str) -> list[str]:
     return [f.name for f in struct(ddl).fields]

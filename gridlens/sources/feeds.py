@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridlens.schemas import FEED_DDL, struct
+from gridlens.schemas import FEED_DDL, STAR_FEEDS, struct
 
 
 class FeedSchemaError(ValueError):
@@ -81,8 +81,8 @@ class Feeds:
         return feeds
 
     def validate_all(self, names=None) -> None:
-        """Check the stored schema of every feed before anything is written."""
-        for name in names or FEED_DDL:
+        """Check the stored schema of every feed of the star schema before anything is written."""
+        for name in names or STAR_FEEDS:
             check_files(self.spark, name, feed_path(self.source_dir, name))
 
     def get(self, name: str) -> DataFrame:
@@ -117,3 +117,7 @@ class Feeds:
     @property
     def gen_readings(self) -> DataFrame:
         return self.get("gen_readings")
+
+    @property
+    def weather(self) -> DataFrame:
+        return self.get("weather")

@@ -53,6 +53,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps neither repeat its work nor guess its size: Spark takes the size
+    of the files and broadcasts the table in a join only if it is small.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/steps/{new_version()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{now}-{uuid.uuid4().hex[:8]}"

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.functions.expressions import hour_ending
-from gridlens.functions.joins import small_side
 from gridlens.operators import dimensions as dims
 from gridlens.operators import market, reports, staging
 from gridlens.schemas import FEED_DDL, struct
@@ -128,8 +127,8 @@ def forecast_error_handler(spark: SparkSession, sink_dir: str, calendar: DataFra
         forecasts_log.write(fc, batch_id)
         partials_log.write(hourly_partials(rd), batch_id)
         touched = fc.select("datetime").union(rd.select(hour_ending("datetime").alias("datetime"))).distinct()
-        all_fc = forecasts_log.read(FORECAST_DDL).drop("batch_id").join(small_side(touched), "datetime")
-        parts = partials_log.read(PARTIAL_DDL).join(small_side(touched), "datetime")
+        all_fc = forecasts_log.read(FORECAST_DDL).drop("batch_id").join(touched, "datetime")
+        parts = partials_log.read(PARTIAL_DDL).join(touched, "datetime")
         actual = parts.groupBy("datetime").agg(
             F.try_divide(F.sum("total").cast("double"), F.nullif(F.sum("valued"), F.lit(0)).cast("double"))
             .alias("mean_value")

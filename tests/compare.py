@@ -11,7 +11,7 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "gridlens" / "plans" / "sql"
 TABLES = ["market_hours", "series_catalog", "market_objects", "node_prices", "zone_loads", "series_forecasts",
-          "gen_readings"]
+          "gen_readings", "weather"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from gridlens.operators import reports, staging
+from gridlens.operators import dimensions as dims
+from gridlens.operators import market, reports, staging
 from gridlens.plans.star import StarBuild
 from gridlens.sources.feeds import Feeds
 
@@ -33,9 +34,31 @@ def test_fact_plan_stays_in_the_jvm_without_nested_loops(star):
     assert "SortMergeJoin" not in p
 
 
-def test_reports_never_join_fact_to_fact(star):
-    fact = star.fact()
-    for df in (reports.renewable_share_hourly(fact, star.dim_datetime),
-               reports.volatility_vs_renewables(fact, star.dim_datetime)):
+def test_reports_read_hourly_sums_and_no_prices(star):
+    sums = star.hour_sums()
+    for df in (reports.load_forecast_vs_actual(sums), reports.price_volatility_report(sums),
+               reports.renewable_share_hourly(sums, star.dim_datetime), reports.volatility_vs_renewables(sums)):
         p = plan(df)
-        assert "SortMergeJoin" not in p and "CartesianProduct" not in p
+        assert "node_prices" not in p and "CartesianProduct" not in p and "NestedLoop" not in p
+
+
+def jobs_started(spark, name, run) -> int:
+    """Number of Spark jobs that ``run`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    run()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_no_job_runs_just_to_choose_a_join(spark, data_dir):
+    feeds = Feeds(spark, f"{data_dir}/sf0.001")
+    prices, hours = feeds.node_prices, feeds.market_hours
+    assert jobs_started(spark, "plan", lambda: market.daily_onpeak_offpeak_prices(prices, hours)) == 0
+    fresh = StarBuild(spark, feeds)
+    assert jobs_started(spark, "build", fresh.hour_sums) > 0
+    # Everything the reports share is stored by then; planning another one reads and counts nothing.
+    assert jobs_started(spark, "again", lambda: reports.volatility_vs_renewables(fresh.hour_sums())) == 0
+
+
+def test_zone_history_stays_in_the_jvm(spark, data_dir):
+    p = plan(dims.replay_scd2(Feeds(spark, f"{data_dir}/sf0.001").market_objects))
+    assert "Python" not in p and "Pandas" not in p

@@ -56,14 +56,14 @@ def test_stored_volatility_and_net_load(spark):
 
 def test_load_forecast_vs_actual(spark):
     st = build(spark)
-    out = by_key(reports.load_forecast_vs_actual(st.fact(), st.dim_datetime), "marketday")
+    out = by_key(reports.load_forecast_vs_actual(st.hour_sums()), "marketday")
     assert out[D1]["avg_forecast"] == approx(136.666667) and out[D1]["avg_real_load"] == approx(133.333333)
     assert out[D2]["avg_forecast"] == approx(150) and out[D2]["avg_real_load"] is None
 
 
 def test_price_volatility_report(spark):
     st = build(spark)
-    out = by_key(reports.price_volatility_report(st.fact(), st.dim_datetime), "marketday")
+    out = by_key(reports.price_volatility_report(st.hour_sums()), "marketday")
     assert (out[D1]["daily_dalmp_stddev"], out[D1]["monthly_dalmp_stddev"]) == (approx(10), approx(12.91))
     assert out[D2]["daily_dalmp_stddev"] is None and out[D2]["monthly_dalmp_stddev"] == approx(12.91)
 
@@ -83,17 +83,17 @@ def test_forecast_errors(spark):
 
 def test_renewable_share_hourly(spark):
     st = build(spark)
-    out = by_key(reports.renewable_share_hourly(st.fact(), st.dim_datetime), "datetime")
+    out = by_key(reports.renewable_share_hourly(st.hour_sums(), st.dim_datetime), "datetime")
     assert out[H1]["renewables_share_perc"] == approx(30) and out[H2]["renewables_share_perc"] == approx(25)
     assert out[H3]["renewables_share_perc"] is None and out[H4]["renewables_share_perc"] is None
 
 
 def test_volatility_vs_renewables(spark):
     st = build(spark)
-    out = by_key(reports.volatility_vs_renewables(st.fact(), st.dim_datetime), "marketday")
+    out = by_key(reports.volatility_vs_renewables(st.hour_sums()), "marketday")
     assert (out[D1]["daily_price_volatility"], out[D1]["renewables_share_perc"]) == (approx(10), approx(29))
     assert out[D2]["daily_price_volatility"] is None and out[D2]["renewables_share_perc"] is None
-    hourly = by_key(reports.volatility_vs_renewables_hour_weighted(st.fact(), st.dim_datetime), "marketday")
+    hourly = by_key(reports.volatility_vs_renewables_hour_weighted(st.hour_sums()), "marketday")
     assert hourly[D1]["renewables_share_perc"] == approx(26.666667)
 
 
@@ -127,7 +127,7 @@ def test_second_wind_vintage_multiplies_rows_and_reweights(spark):
     rows = st.load_slice().collect()
     assert {r["daily_dalmp_stddev"] for r in rows if r["datetime"] == H1} == {d("8.37")}
     assert {r["monthly_dalmp_stddev"] for r in rows} == {d("11.69")}
-    out = by_key(reports.volatility_vs_renewables(st.fact(), st.dim_datetime), "marketday")
+    out = by_key(reports.volatility_vs_renewables(st.hour_sums()), "marketday")
     assert out[D1]["renewables_share_perc"] == approx(29.705882)
     # With the newest vintage only, the load slice is back to one row per price.
     latest = build(spark, data, vintage="latest")
@@ -138,7 +138,7 @@ def test_zero_load_gives_null_share(spark):
     data = example.rows()
     data["zone_loads"] = [(Z, H1, d(0)), (Z, H2, d(200))]
     st = build(spark, data)
-    out = by_key(reports.renewable_share_hourly(st.fact(), st.dim_datetime), "datetime")
+    out = by_key(reports.renewable_share_hourly(st.hour_sums(), st.dim_datetime), "datetime")
     assert out[H1]["renewables_share_perc"] is None and out[H2]["renewables_share_perc"] == approx(25)
 
 
@@ -170,7 +170,7 @@ def test_missing_system_zone_empties_the_fact(spark):
     data["market_objects"] = [r for r in data["market_objects"] if r[0] != Z]
     st = build(spark, data)
     assert st.fact().count() == 0
-    share = reports.renewable_share_hourly(st.fact(), st.dim_datetime).collect()
+    share = reports.renewable_share_hourly(st.hour_sums(), st.dim_datetime).collect()
     assert len(share) == 4 and all(r["renewables_share_perc"] is None for r in share)
     assert len(errors(st, 9285, st.staging.real_wind)) == 2
 
@@ -189,7 +189,7 @@ def test_daily_volatility_equals_plain_stddev_over_combined_rows(spark):
     st = build(spark, data)
     combined = st.zoned.join(st.load_context, "datetime")
     plain = {r["marketday"]: r["sd"] for r in combined.groupBy("marketday").agg(F.stddev_samp("dalmp").alias("sd")).collect()}
-    ours = {r["marketday"]: r["dalmp_stddev"] for r in facts.daily_volatility(st.daily_moments()).collect()}
+    ours = {r["marketday"]: r["dalmp_stddev"] for r in facts.daily_volatility(st.moments).collect()}
     assert set(plain) == set(ours)
     for k, v in plain.items():
         assert (v is None and ours[k] is None) or ours[k] == pytest.approx(v, rel=1e-9)
