@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
-from gridlens.operators.market import market_days
+from gridlens.functions.expressions import exact_mean
+from gridlens.operators.market import main_market, market_days
 
 
 def regional_load_history(clean: DataFrame, times: DataFrame, zone_history: DataFrame,
@@ -21,14 +22,45 @@ def regional_load_history(clean: DataFrame, times: DataFrame, zone_history: Data
     """
     hours = clean.where(F.col("rtload").isNotNull()).join(market_days(times, cfg), "datetime")
     daily = hours.groupBy("objectid", "marketday").agg(F.sum("rtload").alias("load"))
+    return in_region(daily, zone_history).groupBy("marketday", "zone").agg(
+        F.sum("load").alias("load"), F.count_distinct("objectid").alias("load_zones")
+    )
+
+
+def in_region(loads: DataFrame, zone_history: DataFrame) -> DataFrame:
+    """Loads with the ``zone`` that their object belonged to on their ``marketday``; others drop out."""
     versions = zone_history.select("objectid", "zone", "valid_from", "valid_to")
     valid = (F.col("valid_from") <= F.col("marketday")) & (
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("marketday"))
     )
-    placed = daily.join(versions, "objectid").where(valid)
-    return placed.groupBy("marketday", "zone").agg(
-        F.sum("load").alias("load"), F.count_distinct("objectid").alias("load_zones")
+    return loads.join(versions, "objectid").where(valid).drop("valid_from", "valid_to")
+
+
+def regional_load_cost(clean: DataFrame, times: DataFrame, zone_history: DataFrame, latest: DataFrame,
+                       nodes: DataFrame, cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Monthly cost of each region's load at the region's own hourly real-time price.
+
+    A region's price is the mean over the nodes located in it.  Prices and loads
+    are both reduced to one row per region and hour before they meet.  Hours
+    without a price count in ``load`` only.
+    """
+    hours = clean.where(F.col("rtload").isNotNull()).join(market_days(times, cfg), "datetime")
+    loads = in_region(hours, zone_history).groupBy("zone", "datetime", "marketday").agg(F.sum("rtload").alias("load"))
+    prices = (
+        main_market(latest, cfg).where(F.col("rtlmp").isNotNull())
+        .join(nodes.select("objectid", "zone"), "objectid")
+        .groupBy("zone", "datetime").agg(exact_mean("rtlmp").alias("price"))
+    )
+    monthly = loads.join(prices, ["zone", "datetime"], "left").groupBy(
+        F.trunc("marketday", "month").alias("month"), "zone"
+    ).agg(
+        F.sum("load").alias("load"),
+        F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("load"))), F.lit(0.0)).alias("priced_load"),
+        F.sum(F.col("load") * F.col("price")).alias("cost"),
+        F.avg("price").alias("mean_price"),
     )
+    weighted = F.when(F.col("priced_load") > 0, F.col("cost") / F.col("priced_load"))
+    return monthly.select("month", "zone", "load", "priced_load", "cost", weighted.alias("load_weighted_price"), "mean_price")
 
 
 def hourly_temperature(weather: DataFrame) -> DataFrame:

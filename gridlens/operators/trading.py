@@ -1,4 +1,4 @@
-"""What prices mean for traders: spikes, storage spreads and the value of renewable output."""
+"""What prices mean for traders: spikes, storage spreads, the value of renewable output, net load, restatements."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
+from gridlens.functions.expressions import exact_mean
 from gridlens.operators.market import main_market, market_days
 
 
@@ -94,3 +95,48 @@ def renewable_capture_price(latest: DataFrame, times: DataFrame, generation: Dat
         "month", "datatypeid", "hours", "mean_price", "capture_price",
         F.when(F.col("mean_price") > 0, F.col("capture_price") / F.col("mean_price")).alias("value_factor"),
     )
+
+
+def price_by_net_load(latest: DataFrame, net_load: DataFrame, width: int = 5000,
+                      cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Mean and spread of the system price at each level of net load, day-ahead and real-time.
+
+    Levels are bands of ``width``, named by their lower end.  Every hour weighs
+    the same; an hour without price or net load is left out of that market only.
+    """
+    prices = main_market(latest, cfg).groupBy("datetime").agg(
+        exact_mean("dalmp").alias("dalmp"), exact_mean("rtlmp").alias("rtlmp")
+    )
+    pairs = F.array(
+        F.struct(F.lit("day_ahead").alias("market"), F.col("dalmp").alias("price"), F.col("net_load_forecast").alias("net")),
+        F.struct(F.lit("real_time").alias("market"), F.col("rtlmp").alias("price"), F.col("net_load_rt").alias("net")),
+    )
+    hours = net_load.join(prices, "datetime").select(F.inline(pairs))
+    band = (F.floor(F.col("net") / width) * width).cast("bigint")
+    return hours.where("price IS NOT NULL AND net IS NOT NULL").groupBy("market", band.alias("net_load_from")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("price").alias("mean_price"), F.stddev_samp("price").alias("price_stddev")
+    )
+
+
+def price_restatements(prices: DataFrame, times: DataFrame, delay_hours: int = 24,
+                       cfg: MarketConfig = DEFAULT) -> DataFrame:
+    """Each market day's prices as first published beside the prices known now.
+
+    A day is published ``delay_hours`` after the midnight that ends it, from the
+    rows received before.  Both versions of a price come from one aggregation.
+    """
+    published_at = F.col("marketday").cast("timestamp_ntz") + F.expr(f"INTERVAL {24 + delay_hours} HOURS")
+    row = F.struct("received_at", "dalmp", "rtlmp")
+    versions = main_market(prices, cfg).join(market_days(times, cfg), "datetime").groupBy(
+        "objectid", "datetime", "marketday"
+    ).agg(F.max(F.when(F.col("received_at") < published_at, row)).alias("then"), F.max(row).alias("now"))
+    differs = ~F.col("then.dalmp").eqNullSafe(F.col("now.dalmp")) | ~F.col("then.rtlmp").eqNullSafe(F.col("now.rtlmp"))
+    return versions.groupBy("marketday").agg(
+        F.count(F.lit(1)).alias("prices"),
+        F.count(F.when(F.col("then").isNull(), 1)).alias("late_prices"),
+        F.count(F.when(F.col("then").isNotNull() & differs, 1)).alias("corrected_prices"),
+        exact_mean("then.dalmp").alias("published_dalmp"),
+        exact_mean("now.dalmp").alias("current_dalmp"),
+        exact_mean("then.rtlmp").alias("published_rtlmp"),
+        exact_mean("now.rtlmp").alias("current_rtlmp"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlens.config import DEFAULT, MarketConfig
 from gridlens.operators import dimensions as dims
-from gridlens.operators import explore, facts, load_model, market, quality, regions, reports, staging, trading
+from gridlens.operators import explore, facts, forecasts, load_model, market, quality, regions, reports, staging, trading
 from gridlens.plans import load, nightly
 from gridlens.plans.star import StarBuild, current_as_of
 from gridlens.schemas import DIM_DDL, FACT_DDL, STAR_FEEDS, typed
@@ -478,6 +478,38 @@ def renewable_capture_price(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def price_by_net_load(spark: SparkSession, source_dir: str, width: int = 5000) -> DataFrame:
+    """Mean and spread of the system price per band of net load."""
+    return trading.price_by_net_load(_latest_prices(spark, source_dir), net_load_hourly(spark, source_dir), width)
+
+
+def price_restatements(spark: SparkSession, source_dir: str, delay_hours: int = 24) -> DataFrame:
+    """Prices of each market day as first published, beside those known now."""
+    f = _feeds(spark, source_dir)
+    return trading.price_restatements(f.node_prices, f.market_hours, delay_hours)
+
+
+def regional_load_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cost of each region's load at its own real-time prices."""
+    f = _feeds(spark, source_dir)
+    clean = market.zone_hourly_load_clean(f.zone_loads, f.market_hours)
+    history = dims.replay_scd2(f.market_objects, DEFAULT.load_zone_type)
+    nodes = dims.replay_scd1(f.market_objects, DEFAULT.price_node_type)
+    return regions.regional_load_cost(clean, f.market_hours, history, market.latest_prices(f.node_prices), nodes)
+
+
+def renewable_lulls(spark: SparkSession, source_dir: str, share: float = 20) -> DataFrame:
+    """Spells in which forecast wind and solar output cover little of a zone's forecast load."""
+    f = _feeds(spark, source_dir)
+    return forecasts.renewable_lulls(f.series_forecasts, f.market_hours, share)
+
+
+def backtest_price_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day-ahead prices of the last 30 days beside what a model learned from earlier days expects."""
+    f = _feeds(spark, source_dir)
+    return forecasts.backtest_price_forecast_model(market.latest_prices(f.node_prices), f.series_forecasts, f.market_hours)
+
+
 # ------------------------------------------------------------------ data quality
 
 # Reporting window of the telemetry feeds (hour-ending labels, inclusive).

@@ -4,7 +4,6 @@ WITH latest AS (
     arg_max_null(rtlmp, (received_at, coalesce(dalmp, -1e30), coalesce(rtlmp, -1e30))) AS rtlmp
   FROM node_prices WHERE iso = 'E' GROUP BY ALL
 ),
-days AS (SELECT DISTINCT datetime, marketday FROM market_hours WHERE iso = 'ERCOT'),
 periods AS (
   SELECT DISTINCT datetime, marketday, CASE WHEN onpeak THEN 'onpeak' ELSE 'offpeak' END AS period
   FROM market_hours WHERE iso = 'ERCOT'

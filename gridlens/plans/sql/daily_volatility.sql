@@ -1,5 +1,4 @@
-WITH
-stg_prices AS (SELECT objectid, datetime, dalmp, rtlmp FROM node_prices WHERE iso = 'E'),
+WITH stg_prices AS (SELECT objectid, datetime, dalmp, rtlmp FROM node_prices WHERE iso = 'E'),
 cal AS (
   SELECT row_number() OVER (ORDER BY datetime, marketday, onpeak, offpeak, wepeak, wdpeak) AS cal_id, *
   FROM (SELECT DISTINCT datetime, marketday, onpeak, offpeak, wepeak, wdpeak FROM market_hours WHERE iso = 'ERCOT')
@@ -46,12 +45,6 @@ load_rows AS (
   LEFT JOIN ld ON ld.datetime = b.datetime
   LEFT JOIN w ON w.datetime = b.datetime
   LEFT JOIN s ON s.datetime = b.datetime
-),
-load_vol AS (
-  SELECT *,
-    stddev_samp(dalmp) OVER (PARTITION BY marketday) AS dsd,
-    stddev_samp(dalmp) OVER (PARTITION BY month(marketday)) AS msd
-  FROM load_rows
 )
 SELECT marketday, stddev_samp(dalmp) AS dalmp_stddev
 FROM load_rows GROUP BY marketday

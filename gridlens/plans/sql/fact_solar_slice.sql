@@ -1,5 +1,4 @@
-WITH
-stg_prices AS (SELECT objectid, datetime, dalmp, rtlmp FROM node_prices WHERE iso = 'E'),
+WITH stg_prices AS (SELECT objectid, datetime, dalmp, rtlmp FROM node_prices WHERE iso = 'E'),
 cal AS (
   SELECT row_number() OVER (ORDER BY datetime, marketday, onpeak, offpeak, wepeak, wdpeak) AS cal_id, *
   FROM (SELECT DISTINCT datetime, marketday, onpeak, offpeak, wepeak, wdpeak FROM market_hours WHERE iso = 'ERCOT')
@@ -8,11 +7,6 @@ fc AS (
   SELECT objectid, datatypeid, datetime, value, publishdate FROM series_forecasts
   WHERE objectid = 10000712973 AND datatypeid IN (19060, 9285, 662)
 ),
-ld AS (SELECT datetime, rtload AS ld FROM zone_loads WHERE objectid = 10000712973),
-w AS (
-  SELECT date_trunc('hour', datetime + INTERVAL 3599 SECOND) AS datetime, avg(value) AS w
-  FROM gen_readings WHERE objectid = 10000712973 AND datatypeid = 16 GROUP BY 1
-),
 s AS (
   SELECT date_trunc('hour', datetime + INTERVAL 3599 SECOND) AS datetime, avg(value) AS s
   FROM gen_readings WHERE objectid = 10000712973 AND datatypeid = 650 GROUP BY 1
@@ -36,12 +30,6 @@ base AS (
   JOIN nodes n ON p.objectid = n.objectid
   CROSS JOIN zone_current
 ),
-wind_rows AS (
-  SELECT b.*, f.value AS fc, w.w AS act
-  FROM base b
-  LEFT JOIN fc f ON f.datetime = b.datetime AND f.datatypeid = 9285
-  LEFT JOIN w ON w.datetime = b.datetime
-),
 solar_rows AS (
   SELECT b.*, f.value AS fc, s.s AS act
   FROM base b

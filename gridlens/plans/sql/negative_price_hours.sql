@@ -4,7 +4,6 @@ WITH latest AS (
     arg_max_null(rtlmp, (received_at, coalesce(dalmp, -1e30), coalesce(rtlmp, -1e30))) AS rtlmp
   FROM node_prices WHERE iso = 'E' GROUP BY ALL
 ),
-days AS (SELECT DISTINCT datetime, marketday FROM market_hours WHERE iso = 'ERCOT'),
 pn_members AS (SELECT DISTINCT as_of, objectid, objectname, zone FROM market_objects WHERE objecttype = 'price_node'),
 pn_clean AS (
   SELECT * FROM pn_members

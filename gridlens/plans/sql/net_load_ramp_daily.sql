@@ -1,9 +1,4 @@
-WITH
-fc AS (
-  SELECT objectid, datatypeid, datetime, value, publishdate FROM series_forecasts
-  WHERE objectid = 10000712973 AND datatypeid IN (19060, 9285, 662)
-),
-ld AS (SELECT datetime, rtload AS ld FROM zone_loads WHERE objectid = 10000712973),
+WITH ld AS (SELECT datetime, rtload AS ld FROM zone_loads WHERE objectid = 10000712973),
 w AS (
   SELECT date_trunc('hour', datetime + INTERVAL 3599 SECOND) AS datetime, avg(value) AS w
   FROM gen_readings WHERE objectid = 10000712973 AND datatypeid = 16 GROUP BY 1
