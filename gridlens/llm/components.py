@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.steps import kept
+
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
     """Edges (a, b) with the least node among a and its neighbours. Aggregated before the join, so hubs don't gather."""
@@ -18,13 +20,13 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node's larger neighbours, then its smaller ones, are
     linked with the least node around it. Needs a checkpoint folder. No edges give an empty table.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    edges = kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         small = _least_neighbour(large)
-        edges = small.select("a", F.col("m").alias("b")).union(small.select(F.col("b").alias("a"), F.col("m").alias("b"))).where("a > b").distinct().checkpoint()
+        edges = kept(small.select("a", F.col("m").alias("b")).union(small.select(F.col("b").alias("a"), F.col("m").alias("b"))).where("a > b").distinct())
         now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             roots = edges.select(F.col("b").alias("node")).distinct()

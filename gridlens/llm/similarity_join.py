@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.arrow import text_bytes, text_slices
 from gridlens.llm.components import components
 from gridlens.llm.shingles import WORDS, mixed, shingle_sets
+from gridlens.llm.steps import kept
 from gridlens.sources.warehouse import ensure_checkpoint_dir
 
 #: Sizes of the two summaries that reach all tasks: shingle counts by hash, and marks of wanted hashes.
@@ -171,9 +172,9 @@ class SimilarityJoin:
 
     def links(self, pairs: DataFrame, holders: DataFrame) -> DataFrame:
         """Those pairs of sets (`a`, `b`) that are similar enough, compared in full. `holders` names a `row` for each `id`."""
-        pairs = pairs.checkpoint()
+        pairs = kept(pairs)
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        wanted = holders.join(ids, "id").select("row", "n").checkpoint()
+        wanted = kept(holders.join(ids, "id").select("row", "n"))
         rows = self.spark.sparkContext.broadcast(_marks(wanted.select("row")))
 
         def each(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> pa.RecordBatch:
@@ -273,30 +274,30 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     """
     ensure_checkpoint_dir(docs.sparkSession)
     join = SimilarityJoin(docs, key=key, text=text, words=words, percent=percent)
-    signed = join.signatures().checkpoint()
-    sets = signed.where("n > 0").groupBy("id", "grp", "n").agg(F.min("row").alias("row")).checkpoint()
+    signed = kept(join.signatures())
+    sets = kept(signed.where("n > 0").groupBy("id", "grp", "n").agg(F.min("row").alias("row")))
     groups = sets.groupBy("grp", "n").agg(F.min("id").alias("id"), F.count("id").alias("sets"))
-    shared = join.prefixes().groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("grp").alias("held")).where("low < high").checkpoint()
+    shared = kept(join.prefixes().groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("grp").alias("held")).where("low < high"))
 
     # All holders of a shingle that more than two sets have; a group with several sets counts as such a shingle.
     crowded = groups.where("sets > 1").select("grp")
     tokens = [shared.where("held > 2"), *(shared.join(crowded, shared[end] == crowded["grp"], "left_semi") for end in ("low", "high"))]
     wide = join.prefixes(_marks(reduce(DataFrame.union, (t.select("token") for t in tokens)))).distinct().withColumn("weight", F.lit(1))
     alike = crowded.select(F.col("grp").alias("token"), "grp", F.lit(1 << 40).alias("weight"))
-    holders = wide.union(alike).join(sets.drop("row"), "grp").select("token", "weight", "id", "n").checkpoint()
+    holders = kept(wide.union(alike).join(sets.drop("row"), "grp").select("token", "weight", "id", "n"))
 
     # A shingle of two single sets gives their pair. The others first compare each set with hubs among the holders.
     low, high = (groups.select(F.col("grp").alias(g), F.col("id").alias(i), F.col("n").alias(f"n_{i}")) for g, i in (("low", "a"), ("high", "b")))
     pairs = shared.select("low", "high").distinct().join(low, "low").join(high, "high").where(_fits(percent)).select("a", "b")
-    found = join.links(_with_hubs(holders, HUBS, percent).union(pairs).distinct(), sets).checkpoint()
-    labels = components(found).checkpoint()
+    found = kept(join.links(_with_hubs(holders, HUBS, percent).union(pairs).distinct(), sets))
+    labels = kept(components(found))
 
     # Then all that share a shingle but no component are compared with each other.
-    parted = holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part")).checkpoint()
+    parted = kept(holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part")))
     labels = components(found.union(join.links(_apart(parted, percent), sets)))
 
     placed = signed.join(labels, signed["id"] == labels["node"], "left").select("key", "row", "n", F.when(F.col("n") > 0, F.coalesce("label", "id")).alias("label"))
-    placed = placed.checkpoint()
+    placed = kept(placed)
     least = placed.where("label is not null and key is not null").groupBy("label").agg(F.min(F.struct("key", "row")).alias("least"))
     first = F.when(F.col("label").isNull(), F.col("row")).otherwise(F.col("least.row"))
     more = [F.col("row"), first.alias("first_row")] if rows else []
