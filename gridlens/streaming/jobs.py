@@ -2,11 +2,10 @@
 
 Each job reads a landing folder of feed files as a stream and keeps its
 progress in a checkpoint folder.  Batches are reduced with built-in
-aggregations (map-side partial aggregation, no Python) and handed to a
-:class:`BatchLog`.  No streaming state store is used: late rows simply add to
-later batches, so nothing has to be dropped for lateness and state never grows
-without bound; the consolidated tables are read (or compacted) with one
-partially aggregated ``groupBy``.
+aggregations (map-side partial aggregation, no Python).  Telemetry means and
+prices are merged into a stored table, a :class:`MergedTable`, where late rows
+update what was written before; forecast errors go to a :class:`BatchLog`.  No
+streaming state store is used, so nothing has to be dropped for lateness.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from gridlens.functions.expressions import hour_ending
 from gridlens.operators import dimensions as dims
 from gridlens.operators import market, reports, staging
 from gridlens.schemas import FEED_DDL, struct
-from gridlens.streaming.sinks import BatchLog
+from gridlens.streaming.sinks import BatchLog, MergedTable
 
 PARTIAL_DDL = "objectid bigint, datatypeid bigint, datetime timestamp_ntz, total decimal(38,4), valued bigint, readings bigint"
 PRICE_DDL = "objectid bigint, datetime timestamp_ntz, iso string, dalmp decimal(18,4), rtlmp decimal(18,4), received_at timestamp_ntz"
@@ -55,9 +54,20 @@ def hourly_partials(readings: DataFrame) -> DataFrame:
     )
 
 
-def gen_hourly_handler(sink: BatchLog):
+def combined_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("objectid", "datatypeid", "datetime").agg(
+        F.sum("total").cast("decimal(38,4)").alias("total"), F.sum("valued").alias("valued"),
+        F.sum("readings").alias("readings"),
+    )
+
+
+def hourly_table(spark: SparkSession, sink_dir: str) -> MergedTable:
+    return MergedTable(spark, sink_dir, PARTIAL_DDL, combined_partials)
+
+
+def gen_hourly_handler(table: MergedTable):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(hourly_partials(batch), batch_id)
+        table.merge(hourly_partials(batch), batch_id)
 
     return handle
 
@@ -65,49 +75,38 @@ def gen_hourly_handler(sink: BatchLog):
 def start_gen_hourly_means(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Resample generation telemetry to hour-ending means as files land."""
-    sink = BatchLog(spark, sink_dir)
     stream = read_stream(spark, landing_dir, "gen_readings", max_files_per_trigger)
-    return _start(stream, gen_hourly_handler(sink), checkpoint, available_now)
+    return _start(stream, gen_hourly_handler(hourly_table(spark, sink_dir)), checkpoint, available_now)
 
 
 def gen_hourly_means(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current hourly means: every committed batch's partial sums combined."""
-    partials = BatchLog(spark, sink_dir).read(PARTIAL_DDL)
-    totals = partials.groupBy("objectid", "datatypeid", "datetime").agg(
-        F.sum("total").alias("total"), F.sum("valued").alias("valued"), F.sum("readings").alias("readings")
-    )
-    return totals.select(
+    """The current hourly means, from the stored sums and counts."""
+    return hourly_table(spark, sink_dir).read().select(
         "objectid", "datatypeid", "datetime",
         F.try_divide(F.col("total").cast("double"), F.nullif(F.col("valued"), F.lit(0)).cast("double"))
         .alias("mean_value"),
-        F.col("readings").cast("bigint").alias("readings"),
+        "readings",
     )
 
 
 # ------------------------------------------------------------------ newest prices
 
-def prices_handler(sink: BatchLog):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(market.latest_prices(batch).select(*[c.split()[0] for c in PRICE_DDL.split(", ")]), batch_id)
-
-    return handle
+def price_table(spark: SparkSession, sink_dir: str) -> MergedTable:
+    """Newest version of each price.  Taking the newest is associative, so merging batch by batch is exact."""
+    return MergedTable(spark, sink_dir, PRICE_DDL, market.latest_prices)
 
 
 def start_prices_latest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Upsert the price feed into a newest-version-per-key table as files land."""
-    sink = BatchLog(spark, sink_dir)
     stream = read_stream(spark, landing_dir, "node_prices", max_files_per_trigger)
-    return _start(stream, prices_handler(sink), checkpoint, available_now)
+    table = price_table(spark, sink_dir)
+    return _start(stream, lambda batch, batch_id: table.merge(market.latest_prices(batch), batch_id), checkpoint, available_now)
 
 
 def prices_latest(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Newest version of each (objectid, datetime, iso) over all committed batches.
-
-    Taking the newest is associative, so merging batch results again is exact.
-    """
-    batches = BatchLog(spark, sink_dir).read(PRICE_DDL).drop("batch_id")
-    return market.latest_prices(batches).select("objectid", "datetime", "iso", "dalmp", "rtlmp", "received_at")
+    """The stored table of newest prices."""
+    return price_table(spark, sink_dir).read()
 
 
 # ------------------------------------------------------------------ wind forecast error

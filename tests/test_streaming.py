@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def test_gen_hourly_means_survive_replayed_batch(spark, data_dir):
     streams.start_gen_hourly_means(spark, landing, sink_dir, ck, max_files_per_trigger=1).awaitTermination()
     land(spark, source, "gen_readings", landing, "received_at", where=F.col("received_at") >= F.lit(cut))
 
-    handler = streams.gen_hourly_handler(streams.BatchLog(spark, sink_dir))
+    handler = streams.gen_hourly_handler(streams.hourly_table(spark, sink_dir))
 
     def stop_after_sink(batch, batch_id):
         handler(batch, batch_id)
@@ -51,7 +53,6 @@ def test_gen_hourly_means_survive_replayed_batch(spark, data_dir):
     got = streams.gen_hourly_means(spark, sink_dir)
     means = staging.hourly_means(readings).select(
         "objectid", "datatypeid", "datetime", F.col("mean_value").cast("double"), "readings")
-    assert len(streams.BatchLog(spark, sink_dir).committed()) >= 3
     g, w = rows(got), rows(means)
     assert len(g) == len(w)
     for a, b in zip(g, w):
@@ -89,3 +90,21 @@ def test_forecast_error_stream_equals_batch(spark, data_dir):
         assert a[:2] == b[:2]
         for x, y in zip(a[2:], b[2:]):
             assert (x is None and y is None) or abs(x - y) <= 1e-6 * max(1.0, abs(y))
+
+
+def test_a_batch_rewrites_only_the_days_it_touches(spark):
+    table = streams.price_table(spark, tempfile.mkdtemp(prefix="run-"))
+
+    def merge(batch_id, *prices):
+        rows = [(n, dt.datetime(2024, 1, day, 1), "E", Decimal(p), None, dt.datetime(2024, 2, received)) for n, day, p, received in prices]
+        table.merge(spark.createDataFrame(rows, streams.PRICE_DDL), batch_id)
+        return {(r["objectid"], r["datetime"].day): int(r["dalmp"]) for r in table.read().collect()}
+
+    assert merge(0, (1, 1, 10, 1), (1, 2, 20, 1)) == {(1, 1): 10, (1, 2): 20}
+    before = set(table.read().inputFiles())
+    assert merge(1, (1, 2, 21, 2), (2, 2, 5, 1)) == {(1, 1): 10, (1, 2): 21, (2, 2): 5}
+    assert len(before & set(table.read().inputFiles())) == 1
+    # The same batch again changes nothing, and neither does an older version that arrives late.
+    assert merge(1, (1, 2, 99, 3)) == {(1, 1): 10, (1, 2): 21, (2, 2): 5}
+    assert merge(2, (1, 2, 98, 1)) == {(1, 1): 10, (1, 2): 21, (2, 2): 5}
+    assert merge(3) == {(1, 1): 10, (1, 2): 21, (2, 2): 5}
