@@ -32,6 +32,8 @@ COUNT_BITS, MARK_BITS = 21, 26
 CHUNKS = 256
 #: At first a set is compared with up to so many others that stand for all holders of its shingles.
 HUBS = 8
+#: Text that is hashed at once.
+PART_BYTES = 2 << 20
 #: Shingles of all sets in one block, on average. Two blocks at a time are compared.
 BLOCK_SHINGLES = 1_000_000
 
@@ -121,7 +123,7 @@ class SimilarityJoin:
             for batch in batches:
                 if rows is not None:
                     batch = batch.filter(pa.array(_marked(rows.value, batch.column(2).to_numpy().view(np.uint64)), pa.bool_()))
-                for part in text_slices(batch, "text"):
+                for part in text_slices(batch, "text", PART_BYTES):
                     # The class of its count comes first in a shingle's number, so sorting puts rare ones first.
                     sets = [np.unique(classes[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] | (s >> np.uint64(8))) for s in shingle_sets(*text_bytes(part.column(1)), words)]
                     yield each(part, sets, seen)
@@ -135,7 +137,7 @@ class SimilarityJoin:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(1 << COUNT_BITS, np.uint32)
             for batch in batches:
-                for part in text_slices(batch, "text"):
+                for part in text_slices(batch, "text", PART_BYTES):
                     found = [s >> np.uint64(64 - COUNT_BITS) for s in shingle_sets(*text_bytes(part.column(1)), words)]
                     counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts)).astype(np.uint32)
             yield _chunks(counts)

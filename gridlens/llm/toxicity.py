@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from gridlens.llm.arrow import row_slices, with_text_column
 
 SIZES = (3, 4, 5, 6)
-SLICE = 1 << 20
+SLICE = 1 << 18
 BORDER = 32
 PASSAGE, STEP = 256, 128
 # A passage with fewer n-grams is averaged as if neutral ones filled it up.
