@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +12,8 @@ from gridlens.config import DEFAULT, MarketConfig
 from gridlens.operators import explore, reports, staging
 from gridlens.plans.star import StarBuild
 from gridlens.schemas import FEED_DDL, TIME_SERIES_FEEDS, struct
-from gridlens.sources.feeds import Feeds, feed_path, schema_problems
-from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir, stored
+from gridlens.sources.feeds import Feeds, feed_path, schema_problems, stored_schemas
+from gridlens.sources.warehouse import Warehouse, ensure_checkpoint_dir, read_log, stored
 
 
 def nightly_elt_run(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
@@ -79,57 +79,50 @@ MANIFEST_DDL = "feed string, source_file string, rows bigint, landed_path string
 REJECT_DDL = "feed string, source_file string, problems string, checked_at timestamp_ntz"
 
 
-def _read_log(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], ddl)
-
-
 def ingest_raw_feeds(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
                      feeds: tuple[str, ...] = TIME_SERIES_FEEDS) -> DataFrame:
     """Land every file of the time-series feeds into typed tables.
 
     Each file's stored schema is checked against the feed's declared schema; a
     mismatching file is rejected whole and recorded once with its problems; it
-    is checked again by every run and landed once it is valid.  A manifest
-    records landed files, so landing the same files again adds nothing.  Landed rows carry their source file and load time.  Returns, per
-    feed, the rows loaded so far and their time range.
+    is checked again by every run and landed once it is valid.  A feed's new files
+    are landed by one write.  A manifest records landed files, so landing the same
+    files again adds nothing.  Landed rows carry their source file and load time.
+    Returns, per feed, the rows loaded so far and their time range.
     """
     wh = wh or Warehouse.for_session(spark)
     manifest_path = f"{wh.root}/_landing/manifest"
     rejects_path = f"{wh.root}/_landing/rejects"
-    landed = {r["source_file"] for r in _read_log(spark, manifest_path, MANIFEST_DDL).select("source_file").collect()}
-    rejected = {tuple(r) for r in _read_log(spark, rejects_path, REJECT_DDL).select("source_file", "problems").collect()}
+    landed = {r["source_file"] for r in read_log(spark, manifest_path, MANIFEST_DDL).select("source_file").collect()}
+    rejected = {tuple(r) for r in read_log(spark, rejects_path, REJECT_DDL).select("source_file", "problems").collect()}
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     manifest_rows, reject_rows = [], []
     for feed in feeds:
         declared = struct(FEED_DDL[feed])
-        for file in spark.read.parquet(feed_path(source_dir, feed)).inputFiles():
-            if file in landed:
-                continue
-            problems = "; ".join(schema_problems(spark.read.parquet(file).schema, declared))
-            if problems:
-                if (file, problems) not in rejected:
-                    reject_rows.append((feed, file, problems, now))
-                continue
-            rows = spark.read.schema(declared).parquet(file).withColumns(
-                {"_source_file": F.lit(file), "_loaded_at": F.lit(now).cast("timestamp_ntz")}
+        files = [f for f in spark.read.parquet(feed_path(source_dir, feed)).inputFiles() if f not in landed]
+        valid = []
+        for file, schema in stored_schemas(spark, files).items():
+            problems = "; ".join(schema_problems(schema, declared))
+            if not problems:
+                valid.append(file)
+            elif (file, problems) not in rejected:
+                reject_rows.append((feed, file, problems, now))
+        if valid:
+            rows = spark.read.schema(declared).parquet(*map(unquote, valid)).withColumns(
+                {"_source_file": F.input_file_name(), "_loaded_at": F.lit(now).cast("timestamp_ntz")}
             )
             path = wh.write_version(rows, f"landed/{feed}")
-            count = spark.read.parquet(path).count()
-            manifest_rows.append((feed, file, count, path, now))
+            counts = dict(spark.read.parquet(path).groupBy("_source_file").count().collect())
+            manifest_rows += [(feed, file, counts.get(file, 0), path, now) for file in valid]
     if reject_rows:
         spark.createDataFrame(reject_rows, REJECT_DDL).coalesce(1).write.mode("append").parquet(rejects_path)
     if manifest_rows:
         spark.createDataFrame(manifest_rows, MANIFEST_DDL).coalesce(1).write.mode("append").parquet(manifest_path)
 
-    manifest = _read_log(spark, manifest_path, MANIFEST_DDL)
+    manifest = read_log(spark, manifest_path, MANIFEST_DDL)
     out = None
     for feed in feeds:
-        paths = [r["landed_path"] for r in manifest.where(F.col("feed") == feed).select("landed_path").collect()]
+        paths = [r["landed_path"] for r in manifest.where(F.col("feed") == feed).select("landed_path").distinct().collect()]
         # A feed without any accepted file is listed with no rows.
         rows = spark.read.parquet(*paths) if paths else spark.createDataFrame([], struct(FEED_DDL[feed]))
         summary = rows.agg(
@@ -143,4 +136,4 @@ def ingest_raw_feeds(spark: SparkSession, source_dir: str, wh: Warehouse | None
 
 def landing_rejects(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Files rejected by :func:`ingest_raw_feeds`, with the reason."""
-    return _read_log(spark, f"{wh.root}/_landing/rejects", REJECT_DDL)
+    return read_log(spark, f"{wh.root}/_landing/rejects", REJECT_DDL)

@@ -8,11 +8,21 @@ silently widened or renamed column flow into the star schema.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridlens.schemas import FEED_DDL, STAR_FEEDS, struct
 
+#: Footer entry in which Spark keeps the types that parquet itself lacks.
+SPARK_TYPES = b"org.apache.spark.sql.parquet.row.metadata"
+
 
 class FeedSchemaError(ValueError):
     """A feed's stored columns or types differ from its declared schema."""
@@ -42,12 +52,45 @@ def check_schema(actual: T.StructType, name: str, where: str) -> None:
         raise FeedSchemaError(f"{where}: " + "; ".join(problems))
 
 
+def _schema_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Beside each file a digest of the schema in its footer, or of its own path where pyarrow can't open it."""
+    for batch in batches:
+        files, digests = batch.column(0).to_pylist(), []
+        for file in files:
+            try:
+                system, path = FileSystem.from_uri(file)
+                with system.open_input_file(path) as opened:
+                    footer = pq.read_metadata(opened)
+                # The first line is the object's address.
+                kind = f"{str(footer.schema).partition(chr(10))[2]} {(footer.metadata or {}).get(SPARK_TYPES)}"
+            except (pa.ArrowException, OSError):
+                kind = file
+            digests.append(hashlib.sha256(kind.encode()).hexdigest())
+        yield pa.RecordBatch.from_pydict({"file": files, "digest": digests})
+
+
+def stored_schemas(spark: SparkSession, files: list[str]) -> dict[str, T.StructType]:
+    """The stored schema of every file, given as in ``DataFrame.inputFiles``.
+
+    One job reads all footers in parallel.  Spark itself then reads the schema of one
+    file of each kind found, so types are always those that Spark sees.
+    """
+    if len(files) > 1:
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+        kinds = dict(listed.mapInArrow(_schema_digests, "file string, digest string").collect())
+    else:
+        kinds = {file: file for file in files}
+    schemas = {kind: spark.read.parquet(unquote(file)).schema for kind, file in {k: f for f, k in kinds.items()}.items()}
+    return {file: schemas[kinds[file]] for file in files}
+
+
 def check_files(spark: SparkSession, name: str, path: str) -> None:
     """Check the stored schema of every file of a feed, as a folder's files can differ."""
     frame = spark.read.parquet(path)
     files = frame.inputFiles()
-    for file in files if len(files) > 1 else []:
-        check_schema(spark.read.parquet(file).schema, name, file)
+    if len(files) > 1:
+        for file, schema in stored_schemas(spark, files).items():
+            check_schema(schema, name, file)
     check_schema(frame.schema, name, path)
 
 

@@ -2,9 +2,10 @@
 
 Parquet folders have no transactions, so a table here is a sequence of
 immutable versions.  Replacing a table writes a new version folder and then
-appends one row to a commit log; readers follow the newest commit.  A run that
-fails half way therefore leaves the previous version readable, and nothing is
-ever overwritten or deleted in place.
+appends one row to the commit log; readers follow the newest commit.  Tables
+that are published together share one file of the log, so readers see all of
+them or none.  A run that fails half way therefore leaves the previous versions
+readable, and nothing is ever overwritten or deleted in place.
 
 The root folder comes from ``gridlens.warehouse.dir`` or, failing that, from
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -70,6 +71,16 @@ def new_version() -> str:
     return f"v{now}-{uuid.uuid4().hex[:8]}"
 
 
+def read_log(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Rows of a log that is appended to, none if nothing was written yet."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
 class Warehouse:
     """Named, versioned parquet tables under one root folder."""
 
@@ -83,9 +94,10 @@ class Warehouse:
     def for_session(cls, spark: SparkSession, run_id: str | None = None) -> Warehouse:
         return cls(spark, shared_root(spark) + "/warehouse", run_id)
 
-    def commit_log(self, name: str) -> str:
-        """Each table keeps its own append-only log of committed versions."""
-        return f"{self.root}/_commits/{name.replace('/', '__')}"
+    @property
+    def commit_log(self) -> str:
+        """The append-only log of committed versions of all tables."""
+        return f"{self.root}/_commits"
 
     def version_path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
@@ -107,15 +119,14 @@ class Warehouse:
     def commit_many(self, tables: list[tuple[str, list[str]]]) -> None:
         """Publish several tables after all of them were written.
 
-        Every table is written before the first commit, so a failure while
-        writing leaves all tables at their previous versions.
+        All commits stand in one file, which appears whole or not at all, so a
+        failure at any point leaves every table at its previous version.
         """
         if not tables:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        for name, paths in tables:
-            row = [(name, paths[0].rstrip("/").rsplit("/", 1)[-1], paths, now, self.run_id)]
-            self.spark.createDataFrame(row, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commit_log(name))
+        rows = [(name, paths[0].rstrip("/").rsplit("/", 1)[-1], paths, now, self.run_id) for name, paths in tables]
+        self.spark.createDataFrame(rows, COMMIT_DDL).coalesce(1).write.mode("append").parquet(self.commit_log)
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write a new version without publishing it; :meth:`publish` commits all staged tables.
@@ -138,10 +149,7 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def commits(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_DDL).parquet(self.commit_log(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_DDL)
+        return read_log(self.spark, self.commit_log, COMMIT_DDL).where(F.col("table_name") == name)
 
     def current_paths(self, name: str) -> list[str] | None:
         """Folders of the newest committed version, or None if never committed."""

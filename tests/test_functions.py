@@ -107,3 +107,36 @@ def test_a_rejected_file_is_landed_once_it_is_corrected(spark, tmp_path):
         loaded.append(ingest_raw_feeds(spark, str(tmp_path), wh, ("zone_loads",)).first()["rows_loaded"])
     assert loaded == [0, 0, 1, 1]
     assert landing_rejects(spark, wh).count() == 1
+
+
+def test_many_files_are_landed_by_one_write(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    folder = tmp_path / "zone_loads.parquet"
+    folder.mkdir()
+    good = pa.table({
+        "objectid": [1, 2],
+        "datetime": pa.array([dt.datetime(2024, 1, 1)] * 2, pa.timestamp("us")),
+        "rtload": pa.array([Decimal(5), None], pa.decimal128(18, 4)),
+    })
+    for name in ("a b", "c%20d", "\u00e9", "plain"):
+        pq.write_table(good, folder / f"{name}.parquet")
+    pq.write_table(good.slice(0, 0), folder / "empty.parquet")
+    pq.write_table(good.drop_columns("rtload"), folder / "short.parquet")
+    pq.write_table(good.set_column(0, "objectid", pa.array(["1", "2"])), folder / "text.parquet")
+    for _ in range(2):
+        assert ingest_raw_feeds(spark, str(tmp_path), wh, ("zone_loads",)).first()["rows_loaded"] == 8
+    manifest = spark.read.parquet(f"{wh.root}/_landing/manifest").collect()
+    assert sorted(r["rows"] for r in manifest) == [0, 2, 2, 2, 2] and len({r["landed_path"] for r in manifest}) == 1
+    problems = {r["source_file"].rsplit("/", 1)[1]: r["problems"] for r in landing_rejects(spark, wh).collect()}
+    assert problems == {"short.parquet": "missing column rtload", "text.parquet": "column objectid is string, expected bigint"}
+
+
+def test_tables_published_together_appear_together(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for rows in (2, 3):
+        for name in ("prices", "landed/nodes"):
+            wh.stage(spark.range(rows), name)
+        assert wh.exists("prices") == wh.exists("landed/nodes") == (rows == 3)
+        wh.publish()
+        assert wh.read("prices").count() == wh.read("landed/nodes").count() == rows
+    assert len([f for f in (tmp_path / "wh" / "_commits").iterdir() if f.suffix == ".parquet"]) == 2
