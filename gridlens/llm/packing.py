@@ -137,11 +137,14 @@ def pack(pieces: DataFrame, *, capacity: int = 1024, nearly: float = 0.99, lengt
 
     Offsets leave no gaps. Pieces must not be longer than `capacity`. All other columns pass unchanged, but
     columns already called `sequence_id` or `offset` are replaced. An empty table stays empty. The rounds are
-    kept in `spark.checkpoint.dir`, so a lost executor repeats none of them.
+    kept in `spark.checkpoint.dir`, so a lost executor repeats none of them. Underfull bins are merged until all of
+    them were in one group, or until a round saves less than a twentieth of them.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
+    # The caller's columns travel in one, so their names can't clash with those used here.
     pieces = pieces.drop("sequence_id", "offset")
-    placed = _packed(pieces, length, ("_bin", "_at", "_fill"), capacity, 0).checkpoint()
+    pieces = pieces.select(F.struct(*(pieces[f"`{c}`"] for c in pieces.columns)).alias("_piece"), F.col(length).alias("_size"))
+    placed = _packed(pieces, "_size", ("_bin", "_at", "_fill"), capacity, 0).checkpoint()
     open_bins = placed.where((F.col("_at") == 0) & (F.col("_fill") < capacity * nearly)).select(F.col("_bin").alias("_open"), "_fill")
     moves = None
     count, level = open_bins.count(), 1
@@ -164,9 +167,8 @@ def pack(pieces: DataFrame, *, capacity: int = 1024, nearly: float = 0.99, lengt
         if groups == 1 or count > 0.95 * before:
             break
     if moves is None:
-        return placed.withColumnsRenamed({"_bin": "sequence_id", "_at": "offset"}).drop("_fill")
+        return placed.select("_piece.*", F.col("_bin").alias("sequence_id"), F.col("_at").alias("offset"))
     joined = placed.join(moves, placed["_bin"] == moves["_open"], "left")
-    kept = [placed[c] for c in pieces.columns]
     return joined.select(
-        *kept, F.coalesce("_to", "_bin").alias("sequence_id"), (F.col("_at") + F.coalesce("_shift", F.lit(0))).alias("offset")
+        "_piece.*", F.coalesce("_to", "_bin").alias("sequence_id"), (F.col("_at") + F.coalesce("_shift", F.lit(0))).alias("offset")
     )

@@ -45,6 +45,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     `changed` if both have an ETag, or else a Last-Modified, and they differ. Only resolved rows have a payload.
     Without common validators a revisit counts as resolved. Of responses at the same time the greatest id is
     taken; rows that repeat exactly count once. Records without URL or time resolve to nothing.
+    Other columns are ignored.
     """
     full = (F.col("kind") == "response") & (F.col("status") == 200)
     rows = records.withColumns({"_url": canonical_url("url"), "_at": F.unix_micros(F.col("fetched_at").cast("timestamp"))})
@@ -59,7 +60,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     slices = slices.withColumn("_far", F.max("_last").over(before)).select("_url", "_slice", "_far")
     matched = inside.join(slices, ["_url", "_slice"], "left").select(F.col("record_id").alias("_revisit"), F.coalesce("_near", "_far")["record_id"].alias("response_id"))
 
-    asked = rows.where("kind = 'revisit'").withColumn("_own", _entries("headers")).drop("headers", "payload", "kind", "status")
+    asked = rows.where("kind = 'revisit'").select("record_id", "url", "fetched_at", _entries("headers").alias("_own"))
     asked = asked.distinct().join(matched.distinct(), F.col("record_id") == F.col("_revisit"), "left")
     stored = rows.where(full).select(F.col("record_id").alias("_id"), _entries("headers").alias("_theirs"), F.col("payload").alias("_payload"))
     joined = asked.join(stored.dropDuplicates(["_id"]), F.col("response_id") == F.col("_id"), "left")

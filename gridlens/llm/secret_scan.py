@@ -142,7 +142,9 @@ def redact(docs: DataFrame, *, key: str = "doc_id", text: str = "text", mask: st
     values = live.groupBy(key, "_print").agg(F.collect_set("value").alias("_values"))
     longest_first = F.array_sort("_values", lambda x, y: F.length(y) - F.length(x))
     suspect = F.coalesce(F.col(text).rlike("|".join(p for _, p, *_ in PATTERNS[1:]) + "|" + PATTERNS[0][1]), F.lit(False))
-    joined = docs.where(suspect).withColumn("_print", _print(text)).alias("a").join(values.alias("b"), _same_row(key), "left")
-    masked = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col(f"a.{text}"), lambda t, v: F.replace(t, v, F.lit(mask)))
-    columns = [masked.alias(text) if c == text else F.col(f"a.`{c}`") for c in docs.columns]
+    # The caller's columns travel in one, so their names can't clash with those used here.
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document")
+    joined = docs.where(suspect).select(whole, key, _print(text).alias("_print")).alias("a").join(values.alias("b"), _same_row(key), "left")
+    masked = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col("_document")[text], lambda t, v: F.replace(t, v, F.lit(mask)))
+    columns = [masked.alias(text) if c == text else F.col("_document")[c].alias(c) for c in docs.columns]
     return docs.where(~suspect).unionByName(joined.select(*columns))
