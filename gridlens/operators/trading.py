@@ -22,7 +22,10 @@ def trailing_median_sum(days: DataFrame, key: str, day: str, values: str, length
     """
     number = F.datediff(F.col(day), F.lit("1970-01-01").cast("date"))
     before = Window.partitionBy(key).orderBy(number).rangeBetween(-length, -1)
-    past = days.withColumn("_past", F.sort_array(F.flatten(F.collect_list(values).over(before))))
+    # Each use of a plain column would sort the values again; inline gives them as a row that is made once.
+    past = days.withColumn("_days", F.collect_list(values).over(before)).select(
+        *days.columns, F.inline(F.array(F.struct(F.sort_array(F.flatten("_days")).alias("_past"))))
+    )
     last = F.size("_past") - 1
     middle = F.get("_past", F.floor(last / 2).cast("int")) + F.get("_past", F.ceil(last / 2).cast("int"))
     return past.withColumn("middle", F.when(last >= 0, middle)).drop("_past")
@@ -37,7 +40,9 @@ def price_spike_days(latest: DataFrame, times: DataFrame, multiple: float = 5, h
     positive, nothing counts as a spike.
     """
     priced = main_market(latest, cfg).where(F.col("rtlmp").isNotNull()).join(market_days(times, cfg), "datetime")
-    daily = priced.groupBy("objectid", "marketday").agg(F.collect_list("rtlmp").alias("prices"))
+    # In whole ten-thousandths, the last digit of a price, since Spark sorts arrays of integers much faster than decimals.
+    whole = (F.col("rtlmp") * 10_000).cast("bigint")
+    daily = priced.groupBy("objectid", "marketday").agg(F.collect_list(whole).alias("prices"))
     known = trailing_median_sum(daily, "objectid", "marketday", "prices", history_days).where(F.col("middle") > 0)
     limit = F.lit(Decimal(str(multiple))) * F.col("middle")
     spikes = known.withColumn("spikes", F.filter("prices", lambda p: 2 * p > limit)).where(F.size("spikes") > 0)
@@ -45,7 +50,7 @@ def price_spike_days(latest: DataFrame, times: DataFrame, multiple: float = 5, h
     return spikes.groupBy("marketday").agg(
         F.count(F.lit(1)).alias("nodes"),
         F.sum(F.size("spikes")).alias("spikes"),
-        highest["price"].alias("max_rtlmp"),
+        (highest["price"].cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).cast("decimal(18,4)").alias("max_rtlmp"),
         (-highest["node"]).alias("max_objectid"),
     )
 

@@ -59,6 +59,11 @@ def test_spikes_equal_plain_medians(spark):
     assert expected
 
 
+def test_spikes_sort_each_history_once(spark):
+    found = trading.price_spike_days(prices(spark, [(1, 0, 1, 1, 2)]), calendar(spark, 2, 1))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 1
+
+
 def test_arbitrage_equals_the_best_of_all_pairs(spark):
     rng = random.Random(2)
     rows = [(node, day, hour, rng.choice([None, -2, 0, 1, 1, 5]), 1) for node in (1, 2) for day in range(40) for hour in range(1, 6)]
