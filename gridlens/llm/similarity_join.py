@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.arrow import text_bytes, text_slices
@@ -156,24 +156,29 @@ class SimilarityJoin:
         return self._map(each, f"key {kind}, row long, n long, id long, grp long")
 
     def prefixes(self, marks: np.ndarray | None = None) -> DataFrame:
-        """A row (`token`, `grp`) for each prefix shingle of each group, or only for those that `marks` has."""
+        """A row (`token`, `grp`) for each prefix shingle of each group, and its place `at` there, or only for those that `marks` has."""
         percent, wanted = self.percent, None if marks is None else self.spark.sparkContext.broadcast(marks)
 
         def each(_: pa.RecordBatch, sets: list[np.ndarray], seen: set[int]) -> pa.RecordBatch:
-            tokens, groups = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            tokens, groups, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for s in sets:
                 first = _prefix(s, percent)
                 if len(s) and (group := _identity(first, len(s))) not in seen:
                     seen.add(group)
-                    first = first if wanted is None else first[_marked(wanted.value, first)]
-                    tokens.append(first)
-                    groups.append(np.full(len(first), group, np.int64))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(groups))], names=["token", "grp"])
+                    at = np.arange(len(first)) if wanted is None else np.flatnonzero(_marked(wanted.value, first))
+                    tokens.append(first[at])
+                    groups.append(np.full(len(at), group, np.int64))
+                    places.append(at)
+            columns = np.concatenate(tokens).view(np.int64), np.concatenate(groups), np.concatenate(places)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "grp", "at"])
 
-        return self._map(each, "token long, grp long")
+        return self._map(each, "token long, grp long, at long")
 
     def links(self, pairs: DataFrame, holders: DataFrame) -> DataFrame:
-        """Those pairs of sets (`a`, `b`) that are similar enough, compared in full. `holders` names a `row` for each `id`."""
+        """Similar pairs among `pairs` of sets (`a`, `b`), compared in full: enough of them to connect all that are connected.
+
+        `holders` names a `row` for each `id`.
+        """
         pairs = kept(pairs)
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         wanted = kept(holders.join(ids, "id").select("row", "n"))
@@ -189,12 +194,23 @@ class SimilarityJoin:
 
         def compare(_: tuple, pairs: pa.Table, sets: pa.Table) -> pa.Table:
             stored = {i: _restored(s.as_buffer()) for i, s in zip(sets.column("id").to_pylist(), sets.column("shingles"), strict=True)}
-            similar = []
+            above = {i: i for i in stored}
+
+            def top(i: int) -> int:
+                while above[i] != i:
+                    above[i] = i = above[above[i]]
+                return i
+
+            linked = []
             for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
-                both = np.sort(np.concatenate([stored[a], stored[b]]))
-                shared = int((both[1:] == both[:-1]).sum())
-                similar.append(100 * shared >= percent * (len(both) - shared))
-            return pairs.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+                one, other = top(a), top(b)
+                if one != other:
+                    both = np.sort(np.concatenate([stored[a], stored[b]]))
+                    shared = int((both[1:] == both[:-1]).sum())
+                    if 100 * shared >= percent * (len(both) - shared):
+                        above[one] = other
+                        linked.append((a, b))
+            return pa.table([pa.array([pair[side] for pair in linked], pa.int64()) for side in (0, 1)], names=["a", "b"])
 
         # Sets meet in pairs of blocks, so one that has many partners is sent once per block and not once per partner.
         blocks = -(-(wanted.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES)
@@ -228,8 +244,13 @@ def _needed(percent: int, one: F.Column, other: F.Column) -> F.Column:
 
 
 def _with_hubs(holders: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Pairs of a set with the few sets that stand for all holders of its shingles."""
-    turn = F.struct(F.xxhash64("id", F.pmod("token", F.lit(hubs))), "id", "n")
+    """Pairs of a set with the few sets that stand for all holders of its shingles.
+
+    For half of the shingles that is the holder with the fewest rarer ones before it. In a family it has the fewest
+    changes of its own, so most members are similar to it. For the others it is one of some holders taken by hash.
+    """
+    turn = F.pmod("token", F.lit(hubs))
+    turn = F.struct(F.when(turn < hubs // 2, F.col("at")).otherwise(0), F.xxhash64("id", turn), "id", "n")
     chosen = holders.groupBy("token").agg(F.min(turn).alias("hub")).select("token", F.col("hub.id").alias("a"), F.col("hub.n").alias("n_a"))
     around = holders.withColumnsRenamed({"id": "b", "n": "n_b"}).join(chosen, "token").where((F.col("a") != F.col("b")) & _fits(percent))
     shared = around.groupBy("a", "b", "n_a", "n_b").agg(F.sum("weight").alias("shared"))
@@ -239,26 +260,22 @@ def _with_hubs(holders: DataFrame, hubs: int, percent: int) -> DataFrame:
 def _apart(holders: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets that may be similar, as far as their prefixes tell, but are in different parts.
 
-    Similar sets share a least number of shingles. So of the shingles that a set shares with a part's members
-    of about one size, the most frequent ones can be left out, just fewer than that number: a similar member
-    still holds one of the others, and a large family is not paired over and over for what all its members have.
+    Of the shingles that two similar sets share, the first one has all others behind it in both. So `room`, what a set
+    has from that shingle on, must hold as many as sets of these sizes share at least:
+    `percent` * (n_a + n_b) / (100 + `percent`). Frequent shingles come last and have little room, so they give few
+    pairs. Sets first meet parts, by their members of about one size, and then the members of those that have room.
     """
-    holders = holders.withColumn("band", F.floor(F.log("n") * 20))
-    held = holders.groupBy("token", "part", "band").agg(F.count("id").alias("held"), F.min("n").alias("low"), F.max("n").alias("high"))
-    split = held.groupBy("token").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("token")
+    room = 100 * F.col("n") - (100 + percent) * F.col("at")
+    holders = holders.select("token", "part", "id", "n", room.alias("room"), F.floor(F.log("n") * 20).alias("band"))
+    held = holders.groupBy("token", "part", "band").agg(F.min("n").alias("low"), F.max("room").alias("most"))
+    split = held.groupBy("token").agg(F.min("part").alias("least"), F.max("part").alias("last")).where("least < last").select("token")
     held = held.join(split, "token").withColumnRenamed("part", "other")
-    mine = holders.select("token", "weight", "part", F.col("id").alias("b"), F.col("n").alias("n_b"))
-    fitting = (100 * F.col("high") >= percent * F.col("n_b")) & (percent * F.col("low") <= 100 * F.col("n_b"))
-    reach = mine.join(held, "token").where((F.col("other") < F.col("part")) & fitting)
-    # Above `n_b` the number falls with the size but for rounding, so a size before `high` can need one less.
-    rounding = (F.col("high") > F.col("n_b")).cast("int")
-    least = F.least(_needed(percent, F.col("low"), F.col("n_b")), _needed(percent, F.col("high"), F.col("n_b")) - rounding)
-    of_part = Window.partitionBy("b", "other", "band")
-    frequent_first = of_part.orderBy(F.desc("held"), "token").rowsBetween(Window.unboundedPreceding, 0)
-    reach = reach.withColumn("needed", F.min(least).over(of_part)).withColumn("passed", F.sum("weight").over(frequent_first))
-    reach = reach.where("passed >= greatest(needed, 1)").select("token", "other", "band", "b", "n_b")
-    theirs = holders.select("token", F.col("part").alias("other"), "band", F.col("id").alias("a"), F.col("n").alias("n_a"))
-    return reach.join(theirs, ["token", "other", "band"]).where(_fits(percent)).select("a", "b").distinct()
+    mine = holders.select("token", "part", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("room").alias("room_b"))
+    fitting = (percent * F.col("n_b") <= F.col("most")) & (percent * F.col("low") <= F.col("room_b"))
+    reach = mine.join(held, "token").where((F.col("other") < F.col("part")) & fitting).select("token", "other", "band", "b", "n_b", "room_b")
+    theirs = holders.select("token", F.col("part").alias("other"), "band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("room").alias("room_a"))
+    both = (percent * F.col("n_b") <= F.col("room_a")) & (percent * F.col("n_a") <= F.col("room_b"))
+    return reach.join(theirs, ["token", "other", "band"]).where(both).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = 75, rows: bool = False) -> DataFrame:
@@ -285,8 +302,8 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     crowded = groups.where("sets > 1").select("grp")
     tokens = [shared.where("held > 2"), *(shared.join(crowded, shared[end] == crowded["grp"], "left_semi") for end in ("low", "high"))]
     wide = join.prefixes(_marks(reduce(DataFrame.union, (t.select("token") for t in tokens)))).distinct().withColumn("weight", F.lit(1))
-    alike = crowded.select(F.col("grp").alias("token"), "grp", F.lit(1 << 40).alias("weight"))
-    holders = kept(wide.union(alike).join(sets.drop("row"), "grp").select("token", "weight", "id", "n"))
+    alike = crowded.select(F.col("grp").alias("token"), "grp", F.lit(0).alias("at"), F.lit(1 << 40).alias("weight"))
+    holders = kept(wide.union(alike).join(sets.drop("row"), "grp").select("token", "weight", "at", "id", "n"))
 
     # A shingle of two single sets gives their pair. The others first compare each set with hubs among the holders.
     low, high = (groups.select(F.col("grp").alias(g), F.col("id").alias(i), F.col("n").alias(f"n_{i}")) for g, i in (("low", "a"), ("high", "b")))
@@ -295,7 +312,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     labels = kept(components(found))
 
     # Then all that share a shingle but no component are compared with each other.
-    parted = kept(holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "id", "n", F.coalesce("label", "id").alias("part")))
+    parted = kept(holders.join(labels, F.col("id") == F.col("node"), "left").select("token", "weight", "at", "id", "n", F.coalesce("label", "id").alias("part")))
     labels = components(found.union(join.links(_apart(parted, percent), sets)))
 
     placed = signed.join(labels, signed["id"] == labels["node"], "left").select("key", "row", "n", F.when(F.col("n") > 0, F.coalesce("label", "id")).alias("label"))
