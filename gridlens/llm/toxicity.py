@@ -118,8 +118,14 @@ def _grams(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     """N-gram buckets at every byte of all texts by size (-1 where none counts), start and end of all passages,
     each text's first passage, and the number of texts that hold each n-gram."""
     coded = [np.frombuffer(t.encode(), np.uint8) for t in texts]
-    spelt, offsets = bordered(np.concatenate(coded), np.cumsum([0, *map(len, coded)]))
-    grams = np.stack([np.where(within, bucket.astype(np.int32), -1) for bucket, within in subwords(spelt, offsets, bits)], 1)
+    places = np.cumsum([0, *map(len, coded)])
+    offsets = places + 2 * np.arange(len(places))
+    grams = np.full((offsets[-1], len(SIZES)), -1, np.int32)
+    # N-grams never cross texts, so a slice of them at a time gives the same and takes little memory.
+    for first, last in row_slices(places, SLICE):
+        spelt, rows = bordered(np.concatenate(coded[first:last]), places[first : last + 1] - places[first])
+        for column, (bucket, within) in enumerate(subwords(spelt, rows, bits)):
+            grams[offsets[first] : offsets[last], column][within] = bucket[within]
     texts_with = np.zeros(1 << bits, np.int32)
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         found = np.unique(grams[start:end])
@@ -156,7 +162,10 @@ def fit(
         column[:] = place[column]
     per_text = np.diff(np.append(firsts, len(starts)))
     label = np.repeat(labels, per_text)
-    counted = np.append(0, np.cumsum((grams <= len(known)).sum(1)))
+    counted = np.zeros(len(grams) + 1, np.int32)
+    for column in grams.T:
+        counted[1:] += column <= len(known)
+    np.cumsum(counted, out=counted)
     sizes_of = counted[ends] - counted[starts]
     rng = np.random.default_rng(seed)
     spare = rng.random(len(labels)) < 0.25  # not trained on, but used to set the range of the scores
@@ -171,7 +180,7 @@ def fit(
         weights, total = np.append(vectors @ softmax * scale, np.float32(0)), np.zeros(len(grams) + 1)
         for column in grams.T:
             total[1:] += weights[column]
-        total = np.cumsum(total)
+        np.cumsum(total, out=total)
         mean = (total[ends] - total[starts]) / np.maximum(sizes_of, LEAST_NGRAMS)
         best = np.array([f + mean[f : f + n].argmax() for f, n in zip(firsts, per_text, strict=True)])
         return best, mean[best]
