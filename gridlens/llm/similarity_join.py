@@ -94,6 +94,34 @@ def _restored(stored: pa.Buffer) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """For each part of the hash range whether an odd number of shingles is there, as bits: two to four for each shingle."""
+    size = max(2 << len(shingles).bit_length(), 8)
+    places = mixed(shingles) >> np.uint64(64 - size.bit_length() + 1)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=size) & 1).tobytes() if len(shingles) else b""
+
+
+def _differing(one: pa.Buffer, other: pa.Buffer) -> int:
+    """A number of shingles that two sets differ in at least, from their parities: each odd part holds one of them."""
+    one, other = sorted((np.unpackbits(np.frombuffer(b, np.uint8)) for b in (one, other)), key=len)
+    return int((one ^ np.bitwise_xor.reduce(other.reshape(len(one), -1), 1)).sum())
+
+
+def _hopeful(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """`pairs` without those whose parities already show that they differ too much."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("parities").alias(f"of_{side}")), side)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            apart = np.array([_differing(a.as_buffer(), b.as_buffer()) for a, b in zip(batch.column(4), batch.column(5), strict=True)], np.int64)
+            # Of `total` shingles in both sets, `apart` are in one only: the others are counted twice.
+            yield batch.select([0, 1]).filter(pa.array(100 * (total - apart) >= percent * (total + apart), pa.bool_()))
+
+    return pairs.select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(run, "a long, b long")
+
+
 def _prefix(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set: one of them at least is in every set that is similar enough."""
     return shingles[: len(shingles) - -(-len(shingles) * percent // 100) + 1]
@@ -145,15 +173,16 @@ class SimilarityJoin:
         return _summed(self.docs.mapInArrow(run, "chunk int, part binary"), 1 << COUNT_BITS, np.uint32)
 
     def signatures(self) -> DataFrame:
-        """Each document's key and `row` hash, number of shingles `n`, hash `id` of its set, and hash `grp` of its size and prefix."""
+        """Each document's key and `row` hash, and of its set the size `n`, a hash `id`, the `parities`, and a hash `grp` of size and prefix."""
         kind, percent = self.docs.schema["key"].dataType.simpleString(), self.percent
 
         def each(part: pa.RecordBatch, sets: list[np.ndarray], _: set[int]) -> pa.RecordBatch:
             ids = np.array([_identity(s) for s in sets], np.int64)
             groups = np.array([_identity(_prefix(s, percent), len(s)) if len(s) else 0 for s in sets], np.int64)
-            return pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids), pa.array(groups)], names=["key", "row", "n", "id", "grp"])
+            columns = [part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids), pa.array(groups), pa.array([_parities(s) for s in sets], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=["key", "row", "n", "id", "grp", "parities"])
 
-        return self._map(each, f"key {kind}, row long, n long, id long, grp long")
+        return self._map(each, f"key {kind}, row long, n long, id long, grp long, parities binary")
 
     def prefixes(self, marks: np.ndarray | None = None) -> DataFrame:
         """A row (`token`, `grp`) for each prefix shingle of each group, and its place `at` there, or only for those that `marks` has."""
@@ -177,9 +206,9 @@ class SimilarityJoin:
     def links(self, pairs: DataFrame, holders: DataFrame) -> DataFrame:
         """Similar pairs among `pairs` of sets (`a`, `b`), compared in full: enough of them to connect all that are connected.
 
-        `holders` names a `row` for each `id`.
+        `holders` names a `row` and the `parities` for each `id`.
         """
-        pairs = kept(pairs)
+        pairs = kept(_hopeful(pairs, holders, self.percent))
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         wanted = kept(holders.join(ids, "id").select("row", "n"))
         rows = self.spark.sparkContext.broadcast(_marks(wanted.select("row")))
@@ -294,7 +323,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     ensure_checkpoint_dir(docs.sparkSession)
     join = SimilarityJoin(docs, key=key, text=text, words=words, percent=percent)
     signed = kept(join.signatures())
-    sets = kept(signed.where("n > 0").groupBy("id", "grp", "n").agg(F.min("row").alias("row")))
+    sets = kept(signed.where("n > 0").groupBy("id", "grp", "n").agg(F.min("row").alias("row"), F.min("parities").alias("parities")))
     groups = sets.groupBy("grp", "n").agg(F.min("id").alias("id"), F.count("id").alias("sets"))
     shared = kept(join.prefixes().groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), F.count("grp").alias("held")).where("low < high"))
 
@@ -303,7 +332,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     tokens = [shared.where("held > 2"), *(shared.join(crowded, shared[end] == crowded["grp"], "left_semi") for end in ("low", "high"))]
     wide = join.prefixes(_marks(reduce(DataFrame.union, (t.select("token") for t in tokens)))).distinct().withColumn("weight", F.lit(1))
     alike = crowded.select(F.col("grp").alias("token"), "grp", F.lit(0).alias("at"), F.lit(1 << 40).alias("weight"))
-    holders = kept(wide.union(alike).join(sets.drop("row"), "grp").select("token", "weight", "at", "id", "n"))
+    holders = kept(wide.union(alike).join(sets.drop("row", "parities"), "grp").select("token", "weight", "at", "id", "n"))
 
     # A shingle of two single sets gives their pair. The others first compare each set with hubs among the holders.
     low, high = (groups.select(F.col("grp").alias(g), F.col("id").alias(i), F.col("n").alias(f"n_{i}")) for g, i in (("low", "a"), ("high", "b")))
