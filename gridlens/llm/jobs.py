@@ -14,7 +14,7 @@ from gridlens.llm.clustering import cluster
 from gridlens.llm.labelled import in_fold, training_sample
 from gridlens.llm.licences import scan_licences
 from gridlens.llm.neighbours import nearest
-from gridlens.llm.packing import pack, token_pieces
+from gridlens.llm.packing import pack_texts
 from gridlens.llm.ranking import search
 from gridlens.llm.secret_scan import BASE, secret_report
 from gridlens.llm.similarity_join import near_duplicates
@@ -94,8 +94,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 1,024 tokens."""
-    pieces = token_pieces(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_texts(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
 def _listed(spans: Column) -> Column:

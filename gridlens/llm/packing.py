@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.llm.arrow import text_slices
+from gridlens.llm.steps import kept
 from gridlens.llm.vocabulary import encoding
 from gridlens.sources.warehouse import ensure_checkpoint_dir
 
@@ -172,3 +173,13 @@ def pack(pieces: DataFrame, *, capacity: int = 1024, nearly: float = 0.99, lengt
     return joined.select(
         "_piece.*", F.coalesce("_to", "_bin").alias("sequence_id"), (F.col("_at") + F.coalesce("_shift", F.lit(0))).alias("offset")
     )
+
+
+def pack_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Place of every text's token pieces in sequences of 1,024 tokens, with a checksum `ids_crc32` of each piece's ids.
+
+    The pieces' sizes are stored before they are packed. Otherwise each task would need two Python workers at once, and
+    executors keep those, with their memory, for all later work.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    return pack(kept(token_pieces(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids")).drop("ids")))

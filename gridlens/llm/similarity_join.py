@@ -122,6 +122,12 @@ def _hopeful(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "n_a", "n_b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
+def _ordered(shingles: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """A set of shingles, rare ones first: the class of its count comes first in a shingle's number."""
+    first = classes[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
+    return np.unique(first | (shingles >> np.uint64(8)))
+
+
 def _prefix(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of a set: one of them at least is in every set that is similar enough."""
     return shingles[: len(shingles) - -(-len(shingles) * percent // 100) + 1]
@@ -139,22 +145,20 @@ class SimilarityJoin:
         self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), row_hash(key, text).alias("row"))
         self.words, self.percent = words, percent
         self.spark = docs.sparkSession
-        self.counts = self.spark.sparkContext.broadcast(self._counts())
+        # One byte for each part of the hash range is all that a task needs to know of the counts.
+        self.classes = self.spark.sparkContext.broadcast(np.minimum(8 * np.log2(self._counts() + 1.0), 255).astype(np.uint8))
 
     def _map(self, each: Callable[[pa.RecordBatch, list[np.ndarray], set[int]], pa.RecordBatch], schema: str, rows: Broadcast | None = None) -> DataFrame:
         """Rows that `each` makes of parts of the documents, or of those marked in `rows`, and their ordered shingle sets."""
-        words, counts = self.words, self.counts
+        words, classes = self.words, self.classes
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            classes = np.minimum(8 * np.log2(counts.value + 1.0), 255).astype(np.uint64) << np.uint64(56)
             seen: set[int] = set()
             for batch in batches:
-                if rows is not None:
-                    batch = batch.filter(pa.array(_marked(rows.value, batch.column(2).to_numpy().view(np.uint64)), pa.bool_()))
                 for part in text_slices(batch, "text", PART_BYTES):
-                    # The class of its count comes first in a shingle's number, so sorting puts rare ones first.
-                    sets = [np.unique(classes[(s >> np.uint64(64 - COUNT_BITS)).astype(np.int64)] | (s >> np.uint64(8))) for s in shingle_sets(*text_bytes(part.column(1)), words)]
-                    yield each(part, sets, seen)
+                    if rows is not None:
+                        part = part.filter(pa.array(_marked(rows.value, part.column(2).to_numpy().view(np.uint64)), pa.bool_()))
+                    yield each(part, [_ordered(s, classes.value) for s in shingle_sets(*text_bytes(part.column(1)), words)], seen)
 
         return self.docs.mapInArrow(run, schema)
 
@@ -166,8 +170,8 @@ class SimilarityJoin:
             counts = np.zeros(1 << COUNT_BITS, np.uint32)
             for batch in batches:
                 for part in text_slices(batch, "text", PART_BYTES):
-                    found = [s >> np.uint64(64 - COUNT_BITS) for s in shingle_sets(*text_bytes(part.column(1)), words)]
-                    counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+                    for s in shingle_sets(*text_bytes(part.column(1)), words):
+                        np.add.at(counts, (s >> np.uint64(64 - COUNT_BITS)).astype(np.int64), np.uint32(1))
             yield _chunks(counts)
 
         return _summed(self.docs.mapInArrow(run, "chunk int, part binary"), 1 << COUNT_BITS, np.uint32)

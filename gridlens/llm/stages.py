@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import quality, toxicity
 from gridlens.llm.jobs import THRESHOLD, quality_model, tokenizer, toxicity_model
-from gridlens.llm.packing import pack, token_pieces
+from gridlens.llm.packing import pack_texts
 from gridlens.llm.secret_scan import redact
 from gridlens.llm.similarity_join import near_duplicates, row_hash
 
@@ -55,5 +55,4 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place of every document's token pieces in training sequences of 1,024 tokens."""
-    pieces = token_pieces(docs, tokenizer("byte_bpe_50k.json"))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_texts(docs, tokenizer("byte_bpe_50k.json"))
