@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.llm.steps import kept
+
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
     """Edges (a, b) with the least node among a and its neighbours. Aggregated before the join, so hubs don't gather."""
@@ -12,21 +14,27 @@ def _least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.join(least, "a").withColumn("m", F.least("a", "m"))
 
 
+def _two_each(edges: DataFrame, one: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+    """Two edges (a, b) for each row, from the columns named in `one` and `other`. The rows are computed once only."""
+    return edges.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (one, other)))))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node a has one edge only, and that to a node without smaller neighbours."""
+    ends = edges.select(F.inline(F.array(*(F.struct(F.col(end).alias("node"), F.lit(end == "a").alias("larger")) for end in ("a", "b")))))
+    nodes = ends.groupBy("node").agg(F.count("node").alias("edges"), F.max("larger").alias("larger"))
+    return nodes.where("larger and edges > 1").agg(F.count("node")).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """`node` and `label`, the least node it is connected with, for every node of the edges (`a`, `b`).
 
-    Alternates two steps until nothing changes: each node's larger neighbours, then its smaller ones, are
-    linked with the least node around it. Needs a checkpoint folder. No edges give an empty table.
+    Alternates two steps until every node is linked with its label alone: each node's larger neighbours, then its
+    smaller ones, are linked with the least node around it. Edges that are so from the start need no step. Needs a
+    checkpoint folder. No edges give an empty table.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = _least_neighbour(large)
-        edges = small.select("a", F.col("m").alias("b")).union(small.select(F.col("b").alias("a"), F.col("m").alias("b"))).where("a > b").distinct().checkpoint()
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            roots = edges.select(F.col("b").alias("node")).distinct()
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(roots.select("node", F.col("node").alias("label")))
-        before = now
+    edges = kept(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    while not _are_stars(edges):
+        large = _least_neighbour(_two_each(edges, ("a", "b"), ("b", "a"))).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = kept(_two_each(_least_neighbour(large), ("a", "m"), ("b", "m")).where("a > b").distinct())
+    return _two_each(edges, ("a", "b"), ("b", "b")).distinct().toDF("node", "label")
